@@ -95,3 +95,38 @@ def valid_rating(rating: Column | str = "star_rating") -> Column:
     """The rating when it is 1 to 5, else null (nulls and out-of-range values are ignored in means)."""
     rating = F.col(rating) if isinstance(rating, str) else rating
     return F.when(rating.between(1, 5), rating)
+
+
+# A base-10 integer field of the tab-separated form.
+TSV_INTEGER = r"^[+-]?[0-9]+$"
+
+
+def tsv_fields(text: Column | str) -> Column:
+    """The tab-separated fields of a review line: one trailing ``\\n`` or ``\\r\\n`` removed, split at
+    every tab with no quoting (a double quote is an ordinary character)."""
+    from tidepool.functions.payload import strip_line_end
+
+    return F.split(strip_line_end(text), "\t", -1)
+
+
+def parse_review_tsv(df: DataFrame, text: str = "_text", keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """The 15 review columns of tab-separated lines: missing or empty fields are null, extra fields
+    dropped, the three counts integers (null unless base-10 text), everything else text as written."""
+    keep = list(keep)
+    split = df.select(*keep, tsv_fields(text).alias("_f"))
+
+    def field(i: int, name: str) -> Column:
+        raw = F.get(F.col("_f"), i)
+        v = F.when(raw != "", raw)
+        if name in TSV_INT_FIELDS:
+            return F.when(v.rlike(TSV_INTEGER), v.try_cast("int")).alias(name)
+        return v.alias(name)
+
+    return split.select(*keep, *[field(i, f.name) for i, f in enumerate(TSV_REVIEW_SCHEMA.fields)])
+
+
+def parse_review_lines(messages: DataFrame, keep: tuple[str, ...] | list[str] = ("partition_id", "msg_offset", "msg_ts")) -> DataFrame:
+    """Decode tab-separated review payloads as UTF-8 and split them into the 15 text columns."""
+    keep = list(keep)
+    texts = messages.select(*keep, decode_utf8("value").alias("_text"))
+    return parse_review_tsv(texts, "_text", keep)
