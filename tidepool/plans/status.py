@@ -40,11 +40,17 @@ def compact_date(text: Column) -> Column:
     return F.when(text.rlike(COMPACT_DATE), F.try_to_date(text, COMPACT_DATE_FORMAT))
 
 
+def data_fields(line: str) -> Column:
+    """The line's ``data`` object as a map of texts: strings as written, numbers as their JSON text
+    (read from the line itself, so ``6.0`` stays ``6.0``), null for a missing or null data object."""
+    return F.from_json(F.col(line), "data map<string,string>").getField("data")
+
+
 def parse_events(lines: DataFrame) -> DataFrame:
     """Lines that are JSON objects: ``line``, ``id`` (null unless valid), ``published_raw`` (string
     publishedAt), ``published_date`` and the raw ``status``, ``amount``, ``createdAt`` texts."""
     v = F.col("_v")
-    parsed = lines.select(F.col("value").alias("line"), F.try_parse_json("value").alias("_v"))
+    parsed = lines.select(F.col("value").alias("line"), F.try_parse_json("value").alias("_v"), data_fields("value").alias("_d"))
     objects = parsed.where(F.col("_v").isNotNull() & strip_json_whitespace("line").startswith("{"))
     id_kind = _kind(v, "$.id")
     id_text = _text(v, "$.id")
@@ -58,9 +64,9 @@ def parse_events(lines: DataFrame) -> DataFrame:
         ident.alias("id"),
         pub_raw.alias("published_raw"),
         compact_date(pub_raw).alias("published_date"),
-        _text(v, "$.data.status").alias("status"),
-        _text(v, "$.data.amount").alias("amount"),
-        _text(v, "$.data.createdAt").alias("createdAt"),
+        F.col("_d").getItem("status").alias("status"),
+        F.col("_d").getItem("amount").alias("amount"),
+        F.col("_d").getItem("createdAt").alias("createdAt"),
     )
 
 
@@ -102,10 +108,9 @@ def status_events_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per non-empty line with the data object's keys as string columns, sorted by name."""
     lines = events(spark, tables_dir).where(F.length(strip_json_whitespace("value")) > 0)
     keys = data_keys(lines)
-    v = F.try_parse_json("value")
-    is_obj = strip_json_whitespace("value").startswith("{")
-    rows = lines.select(F.when(is_obj, v).alias("_v"))
-    return rows.select(*[_text(F.col("_v"), "$.data['" + k.replace("'", "\\'") + "']").alias(k) for k in keys])
+    is_obj = strip_json_whitespace("value").startswith("{") & F.try_parse_json("value").isNotNull()
+    rows = lines.select(F.when(is_obj, data_fields("value")).alias("_d"))
+    return rows.select(*[F.col("_d").getItem(k).alias(k) for k in keys])
 
 
 def status_events_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
