@@ -1,0 +1,67 @@
+"""Bounded-memory frequency summaries: mergeable Misra-Gries counters over a word column.
+
+Each task keeps at most ``k`` counters.  Counts of a task's words are first tallied per Arrow batch
+(vectorized), added to the counters, and when more than ``k`` remain the ``(k+1)``-th largest value
+is subtracted from all of them and non-positive ones are dropped.  A word's summed counter then
+undercounts its true frequency by at most ``T / (k + 1)`` where ``T`` is the number of words, and
+every word occurring more than ``T / (k + 1)`` times keeps a counter.  Summaries of all tasks are
+summed with one Spark aggregation over at most ``k`` rows per task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Marker row carrying a task's number of words; it cannot collide with a normalized word (a-z only).
+TOTAL_KEY = "#total"
+
+
+def _prune(words: list, counts, k: int):
+    import numpy as np
+
+    if len(words) <= k:
+        return words, counts
+    cut = np.partition(counts, len(counts) - (k + 1))[len(counts) - (k + 1)]
+    keep = counts > cut
+    return [w for w, m in zip(words, keep) if m], counts[keep] - cut
+
+
+def misra_gries(words: DataFrame, column: str, k: int) -> DataFrame:
+    """Per-task Misra-Gries counters of ``column``: rows ``word, count``, plus a ``#total`` row per task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import numpy as np
+        import pyarrow.compute as pc
+
+        summary: dict[str, int] = {}
+        total = 0
+        for b in batches:
+            col = b.column(0)
+            total += len(col) - col.null_count
+            vc = pc.value_counts(col.drop_null())
+            for w, c in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
+                summary[w] = summary.get(w, 0) + c
+            if len(summary) > k:
+                ws, cs = _prune(list(summary), np.fromiter(summary.values(), dtype=np.int64, count=len(summary)), k)
+                summary = dict(zip(ws, cs.tolist()))
+        words_out = list(summary) + [TOTAL_KEY]
+        counts_out = list(summary.values()) + [total]
+        yield pa.RecordBatch.from_arrays([pa.array(words_out, pa.string()), pa.array(counts_out, pa.int64())], names=["word", "count"])
+
+    return words.select(column).mapInArrow(run, "word string, count bigint")
+
+
+def heavy_hitters(words: DataFrame, column: str, top: int, k: int = 10_000) -> DataFrame:
+    """The ``top`` words with the largest summed Misra-Gries counters: ``word, approx_n``.
+
+    ``approx_n`` is never above the true count and at most ``T / (k + 1)`` below it, ``T`` being the
+    number of words.
+    """
+    summaries = misra_gries(words, column, k)
+    merged = summaries.where(F.col("word") != TOTAL_KEY).groupBy("word").agg(F.sum("count").alias("n"))
+    ranked = merged.orderBy(F.col("n").desc(), F.col("word").asc()).limit(top)
+    return ranked.select("word", F.col("n").cast("double").alias("approx_n"))
