@@ -62,7 +62,9 @@ def parse_review_json(df: DataFrame, text: str = "_text", keep: tuple[str, ...]
     wrong-typed field (still an object) from broken text.
     """
     keep = list(keep)
-    parsed = df.select(*keep, F.col(text).alias("_text"), F.from_json(text, _PARSE_SCHEMA, JSON_OPTIONS).alias("_j"))
+    # The parse is the output of a generator: predicates on parsed fields cannot be pushed below a
+    # generator, so Catalyst never copies the JSON parse into a filter and each payload is parsed once.
+    parsed = df.select(*keep, F.inline(F.array(F.struct(F.col(text).alias("_text"), F.from_json(text, _PARSE_SCHEMA, JSON_OPTIONS).alias("_j")))))
     framed = strip_json_whitespace("_text")
     ok = (
         F.col("_j").isNotNull()
