@@ -50,7 +50,10 @@ def parse_events(lines: DataFrame) -> DataFrame:
     """Lines that are JSON objects: ``line``, ``id`` (null unless valid), ``published_raw`` (string
     publishedAt), ``published_date`` and the raw ``status``, ``amount``, ``createdAt`` texts."""
     v = F.col("_v")
-    parsed = lines.select(F.col("value").alias("line"), F.try_parse_json("value").alias("_v"), data_fields("value").alias("_d"))
+    # Parsed as a generator's output so that predicates on parsed values stay above the parse.
+    parsed = lines.select(F.inline(F.array(F.struct(
+        F.col("value").alias("line"), F.try_parse_json("value").alias("_v"), data_fields("value").alias("_d")
+    ))))
     objects = parsed.where(F.col("_v").isNotNull() & strip_json_whitespace("line").startswith("{"))
     id_kind = _kind(v, "$.id")
     id_text = _text(v, "$.id")
