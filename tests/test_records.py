@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,3 +144,67 @@ def test_registered_udf_keeps_builtin_upper(spark):
     assert spark.sql("SELECT upper('ab')").first()[0] == "AB"
     with pytest.raises(ValueError):
         register_string_udf(spark, "upper", upper_unicode)
+
+
+def test_parse_json_records_people_and_broken(spark):
+    from tidepool.operators.records import parse_json_records
+
+    lines = ['{"name": "Ana", "birth_year": 1990}', '{"name": "Bo", "birth_year": "1985"}', '{"name": ', "", None, '{"name": "Cy", "birth_year": 2000}\n']
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
+    out = {r["i"]: r["record"] for r in parse_json_records(df, "value", "name string, birth_year int", corrupt="_bad").collect()}
+    assert (out[0]["name"], out[0]["birth_year"], out[0]["_bad"]) == ("Ana", 1990, None)
+    assert out[1]["name"] == "Bo" and out[1]["birth_year"] is None
+    assert out[2]["name"] is None and out[2]["_bad"] == '{"name": '
+    assert out[3] is None and out[4] is None
+    assert out[5]["birth_year"] == 2000
+
+
+def test_parse_tsv_records_generic(spark):
+    from tidepool.operators.records import parse_tsv_records
+
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("n", T.IntegerType()), T.StructField("d", T.DateType())])
+    df = spark.createDataFrame([('"x\t7\t2026-01-02\r\n',), ("y\tseven",), ("\t\t\textra",)], "value string")
+    got = [tuple(r) for r in parse_tsv_records(df, "value", schema).collect()]
+    assert got == [('"x', 7, datetime.date(2026, 1, 2)), ("y", None, None), (None, None, None)]
+
+
+def test_parse_compact_dates(spark):
+    from tidepool.operators.records import parse_dates
+
+    df = spark.createDataFrame([("20200401",), ("20200501",), ("20260231",), ("2020-06-01",), (None,)], "dates string")
+    got = [r["dates"] for r in parse_dates(df, "dates").collect()]
+    assert got == [datetime.date(2020, 4, 1), datetime.date(2020, 5, 1), None, None, None]
+
+
+def test_scan_json_files_and_flatten(spark, scratch):
+    from tidepool.sources.json_lines import infer_json_schema, scan_json
+
+    lines = [
+        '{"data": {"amount": "42.50", "createdAt": "2026-01-01", "percentage": "50%", "status": "active"}, "id": 1, "publishedAt": "20260102"}',
+        '{"data": {"amount": "1.00", "createdAt": "2026-01-03", "percentage": "5%", "status": "pending"}, "id": 2, "publishedAt": "20260104"}',
+        '{"data": {"amount": "7", "createdAt": "2026-01-05", "percentage": "0%", "status": "deleted"}, "id": 3, "publishedAt": "20260106"}',
+    ]
+    path = f"{scratch}/events.json"
+    with open(path, "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    df = scan_json(spark, path)
+    assert dict(df.dtypes)["id"] == "bigint" and dict(df.dtypes)["publishedAt"] == "string"
+    flat = flatten_struct(df, "data")
+    assert flat.columns == ["amount", "createdAt", "percentage", "status"] and flat.count() == 3
+    texts = spark.createDataFrame([(x,) for x in lines], "value string")
+    assert "createdAt" in infer_json_schema(texts, "value")
+
+
+def test_records_udf_as_table_function(spark):
+    from tidepool.operators.udfs import apply_records_udf
+
+    ship_package(spark)
+    element = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("mail", T.StringType())])
+
+    def to_records(keys: pd.Series) -> pd.Series:
+        return keys.apply(lambda ks: [{"customer_id": str(k), "mail": f"user{k}@example.com"} for k in ks] if ks is not None else None)
+
+    df = spark.createDataFrame([(1, [3, 5]), (2, []), (3, None)], "nation int, keys array<bigint>")
+    out = apply_records_udf(spark, df, "keys", to_records, element, "test_to_records", "recs")
+    rows = sorted(tuple(r) for r in explode_records(out, "recs").collect())
+    assert rows == [("3", "user3@example.com"), ("5", "user5@example.com")]

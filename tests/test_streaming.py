@@ -206,3 +206,25 @@ def test_kafka_options():
 
     opts = kafka_options("broker:9092", "reviews", max_offsets_per_trigger=10)
     assert opts["subscribe"] == "reviews" and opts["startingOffsets"] == "earliest" and opts["maxOffsetsPerTrigger"] == "10"
+
+
+def test_enrich_by_join_equals_lookup(spark, scratch):
+    src, store = f"{scratch}/src", f"{scratch}/store"
+    _cells(store)
+    add_file(spark, src, [msg(0, review("R1", 1)), msg(1, review("R2", 2)), msg(2, review("R3", 3)), msg(3, b"{}")])
+    cells = spark.read.parquet(store)
+    q = jobs.enrich_reviews_by_join(stream_of(spark, src), cells).writeStream.format("parquet").option("path", f"{scratch}/out")
+    q = q.option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start()
+    await_done(q, 300)
+    got = sorted((r["review_id"], r["mail"]) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [("R1", " New@Example.com "), ("R2", None)]
+
+
+def test_ingest_stream_with_transform(spark, scratch):
+    src = f"{scratch}/src"
+    add_file(spark, src, [msg(0, b"x y"), msg(1, b"\xff")])
+    add_file(spark, src, [msg(2, b"z")])
+    count_words = lambda df: df.select(F.size(F.split("value", " ")).alias("n_words"))
+    await_done(jobs.ingest_stream(stream_of(spark, src), count_words, f"{scratch}/out", f"{scratch}/cp", AVAILABLE_NOW), 300)
+    got = [r["n_words"] for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert sorted(n for n in got if n is not None) == [1, 2] and got.count(None) == 1

@@ -88,3 +88,44 @@ def map_strings(c: Column, dt: T.DataType, fn: Callable[[Column], Column]) -> Co
 def transform_strings(df: DataFrame, fn: Callable[[Column], Column] = F.upper) -> DataFrame:
     """Apply a column function to every string of the table (nested structs, arrays, maps); one ``select``."""
     return df.select(*[map_strings(F.col(f.name), f.dataType, fn).alias(f.name) for f in df.schema.fields])
+
+
+def parse_json_records(df: DataFrame, column: str, schema: T.StructType | str, name: str = "record", corrupt: str | None = None) -> DataFrame:
+    """Parse a column of JSON texts into a typed struct column ``name``.
+
+    A wrong-typed, quoted or overflowing field is null on its own; broken text gives a struct of
+    nulls (with the text in ``corrupt`` when given); empty or null text gives a null struct.
+    Offset-less timestamps are read as UTC.
+    """
+    opts = {"mode": "PERMISSIVE", "timeZone": "UTC"}
+    if corrupt:
+        st = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        schema = T.StructType(st.fields + [T.StructField(corrupt, T.StringType())])
+        opts["columnNameOfCorruptRecord"] = corrupt
+    return df.withColumn(name, F.from_json(F.col(column), schema, opts))
+
+
+def parse_tsv_records(df: DataFrame, column: str, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Split tab-separated lines into the columns of ``schema``, in order, with no quoting.
+
+    One trailing line end is removed; missing and empty fields are null; extra fields are dropped;
+    integer fields hold base-10 text only, other non-string fields are cast and null when they do
+    not convert.
+    """
+    fields = F.split(F.regexp_replace(F.col(column), r"\r?\n\z", ""), "\t", -1)
+    split = df.select(*keep, fields.alias("_f"))
+    out = []
+    for i, f in enumerate(schema.fields):
+        raw = F.get(F.col("_f"), i)
+        v = F.when(raw != "", raw)
+        if isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+            v = F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast(f.dataType))
+        elif not isinstance(f.dataType, T.StringType):
+            v = v.try_cast(f.dataType)
+        out.append(v.alias(f.name))
+    return split.select(*keep, *out)
+
+
+def parse_dates(df: DataFrame, column: str, fmt: str = "yyyyMMdd", name: str | None = None) -> DataFrame:
+    """Convert date strings in ``fmt`` to dates; impossible or malformed dates are null, never errors."""
+    return df.withColumn(name or column, F.try_to_date(F.col(column), fmt))

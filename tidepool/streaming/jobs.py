@@ -65,6 +65,21 @@ def identity(df: DataFrame) -> DataFrame:
     return df
 
 
+def ingest_stream(
+    stream: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    sink: str | Callable[[DataFrame, int], None],
+    checkpoint: str,
+    trigger: str | None = INGEST_TRIGGER,
+) -> StreamingQuery:
+    """Decode message payloads to text, apply a DataFrame -> DataFrame ``transform`` and append the
+    result to a Parquet folder or hand each micro-batch to a function of (batch, batch id)."""
+    out = transform(decode_messages(stream))
+    if callable(sink):
+        return for_each_batch(out, sink, checkpoint, trigger)
+    return append_parquet(out, sink, checkpoint, trigger)
+
+
 def relay_topic(
     stream: DataFrame,
     sink: str | Callable[[DataFrame, int], None],
@@ -76,10 +91,7 @@ def relay_topic(
 
     ``sink`` is a Parquet folder or a function of (micro-batch, batch id).
     """
-    out = transform(decode_messages(stream))
-    if callable(sink):
-        return for_each_batch(out, sink, checkpoint, trigger)
-    return append_parquet(out, sink, checkpoint, trigger)
+    return ingest_stream(stream, transform, sink, checkpoint, trigger)
 
 
 def ingest_tsv(stream: DataFrame, table_path: str, checkpoint: str, trigger: str | None = INGEST_TRIGGER) -> StreamingQuery:
@@ -110,15 +122,37 @@ def enrich_reviews_stream(stream: DataFrame, store_factory: Callable[[], object]
     return lookup_by_key(ordered, "customer_id", store_factory, "mail", batch_size)
 
 
+def enrich_reviews_by_join(stream: DataFrame, cells: DataFrame) -> DataFrame:
+    """Enrichment as a stream-static join, for a store that can be scanned as a cell table.
+
+    Same output as ``enrich_reviews_stream``.  The static side holds one row per stored row key
+    with its newest mail; Spark re-reads it every micro-batch, so store changes are picked up.
+    """
+    from tidepool.sources.user_store import current_mail, store_row_keys
+
+    users = store_row_keys(cells).join(current_mail(cells), "row_key", "left")
+    reviews = typed_reviews_stream(stream).where(F.col("customer_id").isNotNull())
+    joined = reviews.join(users, F.col("customer_id").cast("string") == users["row_key"], "inner")
+    return joined.select("customer_id", *[c for c in REVIEW_FIELDS if c != "customer_id"], INGEST_TIME, "mail")
+
+
 def enrich_reviews(stream: DataFrame, store_factory: Callable[[], object], sink: str, checkpoint: str, trigger: str | None = INGEST_TRIGGER) -> StreamingQuery:
     return append_parquet(enrich_reviews_stream(stream, store_factory), sink, checkpoint, trigger)
 
 
+def collect_keys_stream(df: DataFrame, time: str, column: str, name: str | None = None, delay: str = "0 seconds") -> DataFrame:
+    """Stateful key sets: per value of ``time``, the ascending distinct non-null ``column`` values.
+
+    A watermark of ``delay`` on ``time`` closes each group; in append mode every group is emitted
+    once, when the watermark passes it, and its state is dropped.
+    """
+    grouped = bound_lateness(df.select(time, column), time, delay).groupBy(time)
+    return grouped.agg(F.array_sort(F.collect_set(column)).alias(name or column))
+
+
 def customers_per_batch_stream(stream: DataFrame) -> DataFrame:
     """Per micro-batch (its ingest time), the ascending distinct customer ids, closed by a zero-delay watermark."""
-    reviews = bound_lateness(typed_reviews_stream(stream).select("customer_id", INGEST_TIME), INGEST_TIME, "0 seconds")
-    grouped = reviews.groupBy(INGEST_TIME).agg(F.array_sort(F.collect_set("customer_id")).alias("customer_ids"))
-    return grouped
+    return collect_keys_stream(typed_reviews_stream(stream), INGEST_TIME, "customer_id", "customer_ids")
 
 
 def customers_per_batch(stream: DataFrame, table_path: str, checkpoint: str, trigger: str | None = INGEST_TRIGGER) -> StreamingQuery:

@@ -32,6 +32,11 @@ def start(writer: DataStreamWriter, trigger: str | None, checkpoint: str, name:
     return w.start()
 
 
+def run_micro_batches(writer: DataStreamWriter, checkpoint: str, every: str = "10 seconds") -> StreamingQuery:
+    """Process a stream on a fixed cadence until stopped (``query.stop()`` or ``awaitTermination``)."""
+    return start(writer, every, checkpoint)
+
+
 def await_done(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for a finite (available-now) query to finish; its failure is raised, never swallowed."""
     query.awaitTermination(timeout_s)
