@@ -11,7 +11,6 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from tidepool.session import ship_package

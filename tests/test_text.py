@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidepool.functions.text import split_tokens, split_words
 from tidepool.operators.text import count_by_key, sort_by_count, tokenize_text, word_frequency

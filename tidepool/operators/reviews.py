@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.payload import decode_utf8
 from tidepool.functions.reviews import REVIEW_FIELDS
 from tidepool.operators.aggregates import latest_by_key
 
@@ -61,8 +60,3 @@ def redelivery_groups(messages: DataFrame) -> DataFrame:
     )
     return grouped.where(F.col("n_copies") >= 2).select("partition_id", "first_offset", "n_copies")
 
-
-def review_text(messages: DataFrame) -> DataFrame:
-    """``value`` as UTF-8 text (null when not valid) with the envelope kept."""
-    cols = [F.col(c) for c in messages.columns if c != "value"]
-    return messages.select(*cols, decode_utf8("value").alias("value"))

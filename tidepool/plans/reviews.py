@@ -16,7 +16,7 @@ from tidepool.operators.aggregates import average_rating as mean_rating
 from tidepool.operators.aggregates import collect_keys, rank_top
 from tidepool.operators.partitions import partition_by_key, partition_layout
 from tidepool.operators.reviews import current_reviews, quarantine_reason, redelivery_groups
-from tidepool.operators.text import count_by_key, sort_by_count, top_words_per_group, word_frequency
+from tidepool.operators.text import count_by_key, top_words_per_group, word_frequency
 from tidepool.sources.tables import read_table, spread
 
 ENVELOPE = ("partition_id", "msg_offset", "msg_ts")
@@ -231,6 +231,3 @@ def category_partition_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = parsed(spark, tables_dir).select("product_category")
     return partition_layout(partition_by_key(p, "product_category"), "product_category")
 
-
-def most_frequent(df: DataFrame, key: str, k: int) -> DataFrame:
-    return sort_by_count(count_by_key(df, key), key, limit=k)

@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidepool.operators.partitions import map_partitions
 from tidepool.operators.udfs import apply_scalar_udf, register_string_udf, upper_unicode

@@ -15,13 +15,15 @@ _SHIPPED: set[str] = set()
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local or test session), a fresh local folder is created and set
-    as the session's checkpoint folder, so that later calls agree.
+    When a local session names none, a fresh local folder is created and set as its checkpoint
+    folder, so that later calls agree.  A cluster session must name a shared folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster before running jobs that keep work files")
         root = tempfile.mkdtemp(prefix="tidepool-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
