@@ -190,3 +190,11 @@ pairs AS (SELECT j.review_id, unnest([
   FROM j JOIN t ON j.review_id = t.review_id)
 SELECT review_id, d.field, d.json_value, d.tsv_value FROM pairs WHERE d.json_value IS DISTINCT FROM d.tsv_value
 """
+
+TOPIC_PARTITION_SUMMARY_SQL = """
+SELECT topic, partition_id, count(*) AS n_messages, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+  max(msg_offset) - min(msg_offset) + 1 - count(DISTINCT msg_offset) AS missing_offsets,
+  CAST(min(msg_ts) AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_ts, CAST(max(msg_ts) AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_ts,
+  count(*) FILTER (WHERE value IS NULL) AS n_tombstones
+FROM review_messages GROUP BY 1, 2
+"""
