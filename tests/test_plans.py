@@ -101,3 +101,20 @@ def test_lookup_requests_respect_the_batch_size(spark):
     keys = spark.createDataFrame([(str(i % 37),) for i in range(500)], "customer_id string").repartition(3)
     sizes = {int(r["mail"]) for r in lookup_by_key(keys, "customer_id", SizeEchoStore, "mail", batch_size=5).collect()}
     assert max(sizes) <= 5
+
+
+def test_bounded_topic_join_matches_and_evicts_state(spark, scratch):
+    js, ts = f"{scratch}/j", f"{scratch}/t"
+    line = lambda rid: f"US\t1\t{rid}\tP\t1\tt\tc\t5\t1\t1\tN\tY\th\tb\t2026-03-01\n".encode()
+    base = datetime.datetime(2026, 3, 1)
+    for step in range(4):
+        at = base + datetime.timedelta(hours=6 * step)
+        left = [(b"k", json.dumps({"review_id": f"R{step}-{i}"}).encode(), "reviews", 0, step * 10 + i, at, 0) for i in range(5)]
+        right = [(b"k", line(f"R{step}-{i}"), "reviews", 1, step * 10 + i, at + datetime.timedelta(minutes=10), 0) for i in range(5)]
+        spark.createDataFrame(left, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(js)
+        spark.createDataFrame(right, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(ts)
+    q = jobs.join_review_topics(read_topic_archive(spark, js, 1), read_topic_archive(spark, ts, 1), f"{scratch}/out", f"{scratch}/cp", AVAILABLE_NOW, within="1 hour")
+    await_done(q, 300)
+    assert spark.read.parquet(f"{scratch}/out").count() == 20
+    state = [p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"]]
+    assert state and state[-1] < 40
