@@ -77,5 +77,6 @@ def user_mail_lookup(spark: SparkSession, tables_dir: str, batch_size: int = 100
 
     ship_package(spark)
     keys = parsed(spark, tables_dir).where(F.col("customer_id").isNotNull()).select(_customer_text().alias("customer_id")).distinct()
+    keys = keys.sortWithinPartitions("customer_id")
     path = f"{tables_dir.rstrip('/')}/user_cells.parquet"
     return lookup_by_key(keys, "customer_id", lambda: CellFileStore(path), "mail", batch_size)

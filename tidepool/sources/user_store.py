@@ -134,7 +134,8 @@ def lookup_by_key(
             for batch in batches:
                 col = batch.column(batch.schema.get_field_index(key))
                 texts = pc.cast(col, pa.string()) if not pa.types.is_string(col.type) else col
-                distinct = [k for k in pc.unique(texts).to_pylist() if k is not None]
+                # Sorted, so each request covers a narrow key range of a store ordered by key.
+                distinct = sorted(k for k in pc.unique(texts).to_pylist() if k is not None)
                 found: dict[str, str | None] = {}
                 for chunk in _batched(distinct, batch_size):
                     got = store.get_many([k.encode("utf-8") for k in chunk])
