@@ -18,23 +18,24 @@ def collect_keys(df: DataFrame, by: str | Sequence[str], column: str, name: str
     return df.groupBy(*by).agg(F.array_sort(F.collect_set(column)).alias(name or column))
 
 
-def latest_by_key(df: DataFrame, keys: str | Sequence[str], order_by: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per key: the row with the greatest ``order_by`` tuple.
+def latest_by_key(df: DataFrame, keys: str | Sequence[str], order_by: Sequence[str], columns: Sequence[str] | None = None, keep: str = "last") -> DataFrame:
+    """One row per key: the row with the greatest ``order_by`` tuple (the smallest with ``keep="first"``).
 
-    Done as one aggregation with ``max_by`` over a struct, so partial maxima are taken before the
-    shuffle; no sort of the whole input and no per-key row lists.
+    Done as one aggregation with ``max_by`` / ``min_by`` over a struct, so partial extremes are taken
+    before the shuffle; no sort of the whole input and no per-key row lists.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     columns = [c for c in (columns or df.columns) if c not in keys]
     order = F.struct(*order_by)
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*columns), order).alias("_latest"))
+    pick = F.min_by if keep == "first" else F.max_by
+    picked = df.groupBy(*keys).agg(pick(F.struct(*columns), order).alias("_latest"))
     return picked.select(*keys, *[F.col("_latest").getField(c).alias(c) for c in columns])
 
 
-def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
-    """Keep one whole row per key: any one, or the latest by ``order_by`` when given."""
+def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None, keep: str = "last") -> DataFrame:
+    """Keep one whole row per key: any one, or the last (or ``keep="first"``) by ``order_by``."""
     if order_by:
-        return latest_by_key(df, keys, order_by)
+        return latest_by_key(df, keys, order_by, keep=keep)
     return df.dropDuplicates(list(keys))
 
 
