@@ -123,6 +123,12 @@ def test_upsert_newest_wins_and_replay_changes_nothing(spark, scratch):
     jobs.upsert_batch_rows(batch).write.mode("overwrite").parquet(f"{table}/batch_id=1")
     again = sorted((r["review_id"], r["helpful_votes"], r["updated_at"].minute) for r in jobs.read_upsert_table(spark, table).collect())
     assert again == first
+    upto = jobs.compact_upsert_table(spark, table, f"{scratch}/base")
+    add_file(spark, src, [msg(5, review("R3", 3), 40), msg(6, review("R1", 1, votes=(4, 4)), 50)])
+    await_done(jobs.upsert_reviews(stream_of(spark, src), table, cp, AVAILABLE_NOW), 300)
+    merged = sorted((r["review_id"], r["helpful_votes"]) for r in jobs.read_upsert_table(spark, table, f"{scratch}/base", upto).collect())
+    assert merged == sorted((r["review_id"], r["helpful_votes"]) for r in jobs.read_upsert_table(spark, table).collect())
+    assert merged == [("R1", 4), ("R2", 1), ("R3", 1)]
 
 
 def _cells(path):

@@ -263,9 +263,17 @@ def upsert_reviews(stream: DataFrame, table_path: str, checkpoint: str, trigger:
     return for_each_batch(stream, merge, checkpoint, trigger)
 
 
-def read_upsert_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current table: per review id, the newest row over all merged batches (15 fields + updated_at)."""
-    rows = spark.read.parquet(table_path).drop("batch_id")
+def read_upsert_table(spark: SparkSession, table_path: str, base_path: str | None = None, base_upto: int | None = None) -> DataFrame:
+    """The current table: per review id, the newest row over all merged batches (15 fields + updated_at).
+
+    With a compacted base (see ``compact_upsert_table``), only batches after ``base_upto`` are read
+    besides the base; the filter on the ``batch_id`` folder column prunes the older folders.
+    """
+    rows = spark.read.parquet(table_path)
+    if base_path is not None:
+        rows = rows.where(F.col("batch_id") > F.lit(base_upto)).drop("batch_id").unionByName(spark.read.parquet(base_path))
+    else:
+        rows = rows.drop("batch_id")
     return latest_by_key(rows, "review_id", list(UPSERT_ORDER)).select(*REVIEW_FIELDS, "updated_at")
 
 
@@ -315,7 +323,17 @@ def batch_audit(table: DataFrame) -> DataFrame:
     )
 
 
-def compact_upsert_table(spark: SparkSession, table_path: str, base_path: str) -> None:
-    """Fold all merged batches into one base folder holding one row per review."""
-    rows = spark.read.parquet(table_path).drop("batch_id")
+def compact_upsert_table(spark: SparkSession, table_path: str, base_path: str, previous_base: str | None = None, previous_upto: int | None = None) -> int:
+    """Fold the merged batches (and a previous base) into a new base folder with one row per review.
+
+    Returns the last batch id folded in; pass it as ``base_upto`` to ``read_upsert_table``.
+    """
+    rows = spark.read.parquet(table_path)
+    upto = rows.agg(F.max("batch_id")).first()[0]
+    rows = rows.where(F.col("batch_id") <= F.lit(upto))
+    if previous_base is not None:
+        rows = rows.where(F.col("batch_id") > F.lit(previous_upto)).drop("batch_id").unionByName(spark.read.parquet(previous_base))
+    else:
+        rows = rows.drop("batch_id")
     latest_by_key(rows, "review_id", list(UPSERT_ORDER)).write.mode("errorifexists").parquet(base_path)
+    return int(upto)
