@@ -1,4 +1,7 @@
-"""Review payload parsing: JSON objects with wrong-typed fields versus broken payloads, and TSV lines."""
+"""Review payload parsing: JSON objects with wrong-typed fields versus broken payloads, and TSV lines.
+
+All payloads here, the broken and non-UTF-8 ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 
