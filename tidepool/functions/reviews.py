@@ -49,22 +49,32 @@ TSV_REVIEW_SCHEMA = T.StructType(
 )
 
 _CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(REVIEW_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
 # Parsing options: keep partial records, mark broken text, read offset-less dates as UTC.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "timeZone": "UTC"}
 
 
-def parse_review_json(df: DataFrame, text: str = "_text", keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """Parse the JSON text column ``text`` into the 15 review fields plus ``parse_ok``.
+def _parse_schema(fields: list[str]) -> T.StructType:
+    wanted = set(fields)
+    return T.StructType([f for f in REVIEW_SCHEMA.fields if f.name in wanted] + [T.StructField(_CORRUPT, T.StringType())])
 
-    Output columns: ``keep`` columns, the 15 fields, ``parse_ok``.  The object check is cheap for
-    well-formed rows; only rows the JSON reader flags are parsed a second time, to tell a
-    wrong-typed field (still an object) from broken text.
+
+def parse_review_json(
+    df: DataFrame, text: str = "_text", keep: tuple[str, ...] | list[str] = (), fields: tuple[str, ...] | list[str] | None = None
+) -> DataFrame:
+    """Parse the JSON text column ``text`` into review fields plus ``parse_ok``.
+
+    Output columns: ``keep`` columns, the review ``fields`` (default all 15, in wire order),
+    ``parse_ok``.  Only the requested fields are converted, so a report that needs two small fields
+    never materializes review bodies.  The object check is cheap for well-formed rows; only rows the
+    JSON reader flags (a wrong-typed field, or broken text, which fails whatever fields are asked
+    for) are parsed a second time, to tell a wrong-typed field from broken text.
     """
     keep = list(keep)
+    wanted = [f for f in REVIEW_FIELDS if fields is None or f in set(fields)]
+    schema = _parse_schema(wanted)
     # The parse is the output of a generator: predicates on parsed fields cannot be pushed below a
     # generator, so Catalyst never copies the JSON parse into a filter and each payload is parsed once.
-    parsed = df.select(*keep, F.inline(F.array(F.struct(F.col(text).alias("_text"), F.from_json(text, _PARSE_SCHEMA, JSON_OPTIONS).alias("_j")))))
+    parsed = df.select(*keep, F.inline(F.array(F.struct(F.col(text).alias("_text"), F.from_json(text, schema, JSON_OPTIONS).alias("_j")))))
     framed = strip_json_whitespace("_text")
     ok = (
         F.col("_j").isNotNull()
@@ -75,16 +85,18 @@ def parse_review_json(df: DataFrame, text: str = "_text", keep: tuple[str, ...]
     checked = parsed.select(*keep, "_j", F.coalesce(ok, F.lit(False)).alias("parse_ok"))
     return checked.select(
         *keep,
-        *[F.when(F.col("parse_ok"), F.col("_j").getField(f)).alias(f) for f in REVIEW_FIELDS],
+        *[F.when(F.col("parse_ok"), F.col("_j").getField(f)).alias(f) for f in wanted],
         "parse_ok",
     )
 
 
-def parse_review_messages(messages: DataFrame, keep: tuple[str, ...] | list[str] = ("partition_id", "msg_offset", "msg_ts")) -> DataFrame:
+def parse_review_messages(
+    messages: DataFrame, keep: tuple[str, ...] | list[str] = ("partition_id", "msg_offset", "msg_ts"), fields: tuple[str, ...] | list[str] | None = None
+) -> DataFrame:
     """Decode binary ``value`` payloads as UTF-8 and parse them as reviews (see ``parse_review_json``)."""
     keep = list(keep)
     texts = messages.select(*keep, decode_utf8("value").alias("_text"))
-    return parse_review_json(texts, "_text", keep)
+    return parse_review_json(texts, "_text", keep, fields)
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -19,14 +19,14 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 def approx_distinct_reviewers_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct customers per product category (HyperLogLog++ sketches merged per category)."""
-    p = parsed(spark, tables_dir).where(F.col("customer_id").isNotNull())
+    p = parsed(spark, tables_dir, "customer_id", "product_category").where(F.col("customer_id").isNotNull())
     return p.groupBy("product_category").agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("approx_customers"))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, top: int = 100, counters: int = 10_000) -> DataFrame:
     """Up to ``top`` most frequent non-empty body words of all messages, each count within T/``counters``."""
     ship_package(spark)
-    bodies = parsed(spark, tables_dir).select(F.explode(split_words("review_body")).alias("word")).where(F.col("word") != "")
+    bodies = parsed(spark, tables_dir, "review_body").select(F.explode(split_words("review_body")).alias("word")).where(F.col("word") != "")
     return heavy_hitters(bodies, "word", top, counters).select("word", "approx_n")
 
 

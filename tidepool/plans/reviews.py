@@ -26,18 +26,19 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "review_messages")
 
 
-def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All messages with the 15 parsed fields and ``parse_ok``."""
-    return parse_review_messages(spread(messages(spark, tables_dir).select(*ENVELOPE, "value")), keep=ENVELOPE)
+def parsed(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """All messages with the envelope, the parsed review ``fields`` (default all 15) and ``parse_ok``."""
+    return parse_review_messages(spread(messages(spark, tables_dir).select(*ENVELOPE, "value")), keep=ENVELOPE, fields=list(fields) or None)
 
 
 def current(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    return current_reviews(parsed(spark, tables_dir), columns)
+    """The current version of every review, with the version columns and ``columns``."""
+    return current_reviews(parsed(spark, tables_dir, "review_id", *columns), columns)
 
 
 def average_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean star rating of every message (redeliveries and edits included), rounded half up to 2 decimals."""
-    return mean_rating(parsed(spark, tables_dir))
+    return mean_rating(parsed(spark, tables_dir, "star_rating"))
 
 
 def average_rating_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def reviews_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reviews_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct review ids per product over all messages; redeliveries and edits count once."""
-    p = parsed(spark, tables_dir).where(F.col("product_id").isNotNull())
+    p = parsed(spark, tables_dir, "product_id", "review_id").where(F.col("product_id").isNotNull())
     return p.groupBy("product_id").agg(F.count_distinct("review_id").alias("n_reviews"))
 
 
@@ -137,7 +138,7 @@ def product_parent_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customers_per_review_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC review day: the distinct customers of that day's messages, ascending."""
-    p = parsed(spark, tables_dir).where(F.col("review_date").isNotNull() & F.col("customer_id").isNotNull())
+    p = parsed(spark, tables_dir, "review_date", "customer_id").where(F.col("review_date").isNotNull() & F.col("customer_id").isNotNull())
     days = p.select(utc_day("review_date").alias("review_day"), "customer_id")
     return collect_keys(days, "review_day", "customer_id", "customer_ids")
 
@@ -150,14 +151,14 @@ def review_dedup_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reviews_filter_range(spark: SparkSession, tables_dir: str, min_rating: int = 2, max_total_votes: int = 4) -> DataFrame:
     """Messages with ``star_rating >= min_rating`` and ``total_votes <= max_total_votes`` (nulls fail)."""
-    p = parsed(spark, tables_dir)
+    p = parsed(spark, tables_dir, "review_id", "star_rating", "total_votes")
     kept = p.where((F.col("star_rating") >= min_rating) & (F.col("total_votes") <= max_total_votes))
     return kept.select("partition_id", "msg_offset", "review_id", "star_rating", "total_votes")
 
 
 def late_review_report(spark: SparkSession, tables_dir: str, max_lag_days: int = 30) -> DataFrame:
     """Messages whose review date lies more than ``max_lag_days`` days before the message time."""
-    p = parsed(spark, tables_dir).where(F.col("review_date").isNotNull())
+    p = parsed(spark, tables_dir, "review_id", "review_date").where(F.col("review_date").isNotNull())
     lag_us = F.unix_micros("msg_ts") - F.unix_micros("review_date")
     late = p.where(lag_us > F.lit(max_lag_days * 86_400_000_000))
     return late.select(
@@ -208,7 +209,7 @@ def message_quarantine_rows(raw: DataFrame) -> DataFrame:
 
 def review_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per parsed message and broken field rule."""
-    p = parsed(spark, tables_dir).where(F.col("parse_ok"))
+    p = parsed(spark, tables_dir, "review_id", "customer_id", "star_rating", "helpful_votes", "total_votes", "vine", "verified_purchase").where(F.col("parse_ok"))
     flags = ("Y", "N")
     rules = [
         ("missing_review_id", F.col("review_id").isNull() | (F.col("review_id") == "")),
@@ -228,6 +229,6 @@ def duplicate_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_partition_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partition messages by product category and report rows and partitions per category."""
-    p = parsed(spark, tables_dir).select("product_category")
+    p = parsed(spark, tables_dir, "product_category").select("product_category")
     return partition_layout(partition_by_key(p, "product_category"), "product_category")
 

@@ -20,7 +20,7 @@ def headline_upper_udf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message's headline upper-cased by a registered, SQL-callable vectorized function."""
     ship_package(spark)
     register_string_udf(spark, UPPER_UDF_NAME, upper_unicode)
-    p = parsed(spark, tables_dir).select("partition_id", "msg_offset", "review_headline")
+    p = parsed(spark, tables_dir, "review_headline").select("partition_id", "msg_offset", "review_headline")
     return apply_scalar_udf(p, "review_headline", UPPER_UDF_NAME, "headline_upper").select("partition_id", "msg_offset", "headline_upper")
 
 
@@ -39,5 +39,5 @@ def format_review_lines(partition_no: int, batches: Iterator[pa.RecordBatch]) ->
 def review_line_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One formatted text line per message, produced by a function run once per partition."""
     ship_package(spark)
-    p = parsed(spark, tables_dir).select("review_id", "product_category")
+    p = parsed(spark, tables_dir, "review_id", "product_category").select("review_id", "product_category")
     return map_partitions(p, format_review_lines, "line string, partition_no int")

@@ -52,7 +52,7 @@ def customer_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrichment_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per customer id that the user store does not know (plus the null id), redeliveries included."""
-    p = parsed(spark, tables_dir).select("customer_id")
+    p = parsed(spark, tables_dir, "customer_id").select("customer_id")
     per_customer = p.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_messages"))
     known = store_row_keys(cells(spark, tables_dir))
     return per_customer.join(known, _customer_text() == known["row_key"], "left_anti")
@@ -60,7 +60,7 @@ def enrichment_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reviewers_users_full_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers seen in reviews matched with store row keys, keeping both sides' unmatched keys."""
-    p = parsed(spark, tables_dir).where(F.col("customer_id").isNotNull())
+    p = parsed(spark, tables_dir, "customer_id").where(F.col("customer_id").isNotNull())
     left = p.groupBy(_customer_text().alias("review_customer_id")).agg(F.count(F.lit(1)).alias("n_reviews"))
     right = store_row_keys(cells(spark, tables_dir)).withColumnRenamed("row_key", "store_row_key")
     joined = full_outer_join(left, right, "review_customer_id", "store_row_key")
@@ -76,7 +76,7 @@ def user_mail_lookup(spark: SparkSession, tables_dir: str, batch_size: int = 100
     from tidepool.session import ship_package
 
     ship_package(spark)
-    keys = parsed(spark, tables_dir).where(F.col("customer_id").isNotNull()).select(_customer_text().alias("customer_id")).distinct()
+    keys = parsed(spark, tables_dir, "customer_id").where(F.col("customer_id").isNotNull()).select(_customer_text().alias("customer_id")).distinct()
     keys = keys.sortWithinPartitions("customer_id")
     path = f"{tables_dir.rstrip('/')}/user_cells.parquet"
     return lookup_by_key(keys, "customer_id", lambda: CellFileStore(path), "mail", batch_size)

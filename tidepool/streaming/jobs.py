@@ -152,7 +152,8 @@ def collect_keys_stream(df: DataFrame, time: str, column: str, name: str | None
 
 def customers_per_batch_stream(stream: DataFrame) -> DataFrame:
     """Per micro-batch (its ingest time), the ascending distinct customer ids, closed by a zero-delay watermark."""
-    return collect_keys_stream(typed_reviews_stream(stream), INGEST_TIME, "customer_id", "customer_ids")
+    customers = stamp_ingest_time(parse_review_messages(stream, keep=(), fields=["customer_id"]).select("customer_id"))
+    return collect_keys_stream(customers, INGEST_TIME, "customer_id", "customer_ids")
 
 
 def customers_per_batch(stream: DataFrame, table_path: str, checkpoint: str, trigger: str | None = INGEST_TRIGGER) -> StreamingQuery:
@@ -162,7 +163,7 @@ def customers_per_batch(stream: DataFrame, table_path: str, checkpoint: str, tri
 
 def rating_running_average_stream(stream: DataFrame) -> DataFrame:
     """Running count and mean (rounded half up to 2 decimals) of non-null ratings per category."""
-    reviews = parse_review_messages(stream, keep=()).where(F.col("star_rating").isNotNull())
+    reviews = parse_review_messages(stream, keep=(), fields=["product_category", "star_rating"]).where(F.col("star_rating").isNotNull())
     return reviews.groupBy("product_category").agg(
         F.count("star_rating").alias("n_ratings"), F.round(F.avg("star_rating"), 2).alias("avg_star_rating")
     )
@@ -175,7 +176,7 @@ def rating_running_average(stream: DataFrame, table_path: str, checkpoint: str,
 
 def word_counts_stream(stream: DataFrame) -> DataFrame:
     """Running counts of normalized review-body words (empty words kept)."""
-    reviews = parse_review_messages(stream, keep=())
+    reviews = parse_review_messages(stream, keep=(), fields=["review_body"])
     return reviews.select(F.explode(split_words("review_body")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -214,7 +215,7 @@ def join_review_topics_stream(json_stream: DataFrame, tsv_stream: DataFrame, wit
     ``"2 hours"``) both sides get a watermark of that delay on ``msg_ts`` and pairs must lie within
     that time of each other, so Spark can evict state.
     """
-    left = parse_review_messages(json_stream, keep=("partition_id", "msg_offset", "msg_ts")).where(F.col("review_id").isNotNull())
+    left = parse_review_messages(json_stream, keep=("partition_id", "msg_offset", "msg_ts"), fields=["review_id"]).where(F.col("review_id").isNotNull())
     left = left.select("review_id", F.col("partition_id").alias("json_partition"), F.col("msg_offset").alias("json_offset"), F.col("msg_ts").alias("json_ts"))
     right = tsv_review_ids(tsv_stream).where(F.col("review_id").isNotNull())
     right = right.select(F.col("review_id").alias("tsv_review_id"), F.col("partition_id").alias("tsv_partition"), F.col("msg_offset").alias("tsv_offset"), F.col("msg_ts").alias("tsv_ts"))
