@@ -44,18 +44,20 @@ def train_rating_model(labelled: DataFrame) -> PipelineModel:
 
 
 def rating_from_text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out current reviews with their true and predicted ratings: ``review_id, star_rating, predicted_rating``."""
+    """Every rated current review with its true and predicted rating and whether it was held out of
+    training: ``review_id, star_rating, predicted_rating, held_out``."""
     data = labelled_reviews(spark, tables_dir)
     model = train_rating_model(data)
-    scored = model.transform(data.where(F.col("held_out")))
+    scored = model.transform(data)
     return scored.select(
         "review_id",
         (F.col("label") + 1).cast("int").alias("star_rating"),
         (F.col("prediction") + 1).cast("int").alias("predicted_rating"),
+        "held_out",
     )
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     """Per true rating: held-out reviews and how many were predicted right (one row per rating)."""
     hit = (F.col("star_rating") == F.col("predicted_rating")).cast("int")
-    return predictions.groupBy("star_rating").agg(F.count(F.lit(1)).alias("n"), F.sum(hit).alias("n_right"))
+    return predictions.where(F.col("held_out")).groupBy("star_rating").agg(F.count(F.lit(1)).alias("n"), F.sum(hit).alias("n_right"))
