@@ -80,3 +80,16 @@ def test_tsv_integer_fields(spark):
     lines = ["\t".join(base + [v, "1", "1"]) for v in ["5", "+5", "-2", "5.0", " 5", "99999999999", ""]]
     out = [r["star_rating"] for r in parse_review_lines(_messages(spark, [x.encode() for x in lines])).orderBy("msg_offset").collect()]
     assert out == [5, 5, -2, None, None, None, None]
+
+
+def test_pruned_parse_still_rejects_broken_text(spark):
+    payloads = [
+        b'{"review_id": "R1", "review_body": "cut here',
+        b'{"review_id": "R2", "star_rating": "5"}',
+        b'[{"review_id": "R3"}]',
+        b'{"review_id": "R4", "extra": [1, 2, {"deep": null}]}',
+    ]
+    out = {r["msg_offset"]: r for r in parse_review_messages(_messages(spark, payloads), fields=["review_id"]).collect()}
+    assert [out[i]["parse_ok"] for i in range(4)] == [False, True, False, True]
+    assert out[0]["review_id"] is None and out[1]["review_id"] == "R2" and out[3]["review_id"] == "R4"
+    assert set(out[0].asDict()) == {"partition_id", "msg_offset", "msg_ts", "review_id", "parse_ok"}
