@@ -233,3 +233,14 @@ def test_ingest_stream_with_transform(spark, scratch):
     await_done(jobs.ingest_stream(stream_of(spark, src), count_words, f"{scratch}/out", f"{scratch}/cp", AVAILABLE_NOW), 300)
     got = [r["n_words"] for r in spark.read.parquet(f"{scratch}/out").collect()]
     assert sorted(n for n in got if n is not None) == [1, 2] and got.count(None) == 1
+
+
+def test_running_average_rating_ends_at_batch_value(spark, scratch):
+    src, out, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
+    add_file(spark, src, [msg(0, review("R1", 1, rating=5))])
+    add_file(spark, src, [msg(1, review("R2", 2, rating=1)), msg(2, b"[]")])
+    add_file(spark, src, [msg(3, review("R3", 3, rating=5))])
+    await_done(jobs.average_rating_running(stream_of(spark, src), out, cp, AVAILABLE_NOW), 300)
+    assert latest_version(spark, out).first()["avg_star_rating"] == 3.67
+    versions = sorted(r["v"] for r in spark.read.parquet(out).select("v").distinct().collect())
+    assert len(versions) == 3

@@ -161,6 +161,17 @@ def customers_per_batch(stream: DataFrame, table_path: str, checkpoint: str, tri
     return append_parquet(customers_per_batch_stream(stream), table_path, checkpoint, trigger)
 
 
+def average_rating_stream(stream: DataFrame) -> DataFrame:
+    """Running mean of all non-null ratings, rounded half up to 2 decimals (one row, complete mode)."""
+    ratings = parse_review_messages(stream, keep=(), fields=["star_rating"])
+    return ratings.agg(F.round(F.avg("star_rating"), 2).alias("avg_star_rating"))
+
+
+def average_rating_running(stream: DataFrame, table_path: str, checkpoint: str, trigger: str | None = INGEST_TRIGGER) -> StreamingQuery:
+    """Restate the running mean rating after every micro-batch; its last version equals the batch mean."""
+    return restate_table(average_rating_stream(stream), table_path, checkpoint, trigger)
+
+
 def rating_running_average_stream(stream: DataFrame) -> DataFrame:
     """Running count and mean (rounded half up to 2 decimals) of non-null ratings per category."""
     reviews = parse_review_messages(stream, keep=(), fields=["product_category", "star_rating"]).where(F.col("star_rating").isNotNull())
