@@ -80,3 +80,28 @@ def user_mail_lookup(spark: SparkSession, tables_dir: str, batch_size: int = 100
     keys = keys.sortWithinPartitions("customer_id")
     path = f"{tables_dir.rstrip('/')}/user_cells.parquet"
     return lookup_by_key(keys, "customer_id", lambda: CellFileStore(path), "mail", batch_size)
+
+
+# Row keys that a customer id written as plain decimal text can equal.
+DECIMAL_KEY = r"^(0|[1-9][0-9]*)$"
+
+
+def user_mail_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per stored row key with a mail cell and broken rule of its current mail.
+
+    Rules: ``empty`` (nothing but white space), ``padded`` (white space around the address),
+    ``upper_case`` (capital letters), ``no_domain`` (no ``@`` or nothing after the last one) and
+    ``key_not_decimal`` (the row key is not plain decimal text, so no customer id can match it).
+    """
+    m = current_mail(cells(spark, tables_dir))
+    trimmed = F.btrim(F.col("mail"), F.lit(MAIL_PADDING))
+    after = F.substring_index(trimmed, "@", -1)
+    rules = [
+        ("empty", F.length(trimmed) == 0),
+        ("padded", (F.length(trimmed) > 0) & (trimmed != F.col("mail"))),
+        ("upper_case", F.col("mail") != F.lower(F.col("mail"))),
+        ("no_domain", (F.length(trimmed) > 0) & ((F.instr(trimmed, "@") == 0) | (F.length(after) == 0))),
+        ("key_not_decimal", ~F.col("row_key").rlike(DECIMAL_KEY)),
+    ]
+    broken = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
+    return m.select("row_key", F.explode(broken).alias("rule"))

@@ -42,3 +42,15 @@ FROM (SELECT DISTINCT CAST(customer_id AS VARCHAR) AS customer_id FROM ({PARSED_
 JOIN ({_KEYS}) r ON k.customer_id = r.row_key
 LEFT JOIN ({USER_MAIL_LATEST_SQL}) m ON k.customer_id = m.row_key
 """
+
+USER_MAIL_QUALITY_SQL = f"""
+SELECT row_key, rule FROM (
+  SELECT row_key, unnest([
+    CASE WHEN length(t) = 0 THEN 'empty' END,
+    CASE WHEN length(t) > 0 AND t <> mail THEN 'padded' END,
+    CASE WHEN mail <> lower(mail) THEN 'upper_case' END,
+    CASE WHEN length(t) > 0 AND (NOT contains(t, '@') OR list_last(string_split(t, '@')) = '') THEN 'no_domain' END,
+    CASE WHEN NOT regexp_full_match(row_key, '0|[1-9][0-9]*') THEN 'key_not_decimal' END]) AS rule
+  FROM (SELECT row_key, mail, trim(mail, ' ' || chr(9) || chr(13) || chr(10)) AS t FROM ({USER_MAIL_LATEST_SQL})))
+WHERE rule IS NOT NULL
+"""
