@@ -55,3 +55,57 @@ def test_work_dirs_live_under_the_checkpoint_root(spark):
     root = checkpoint_root(spark)
     a, b = work_dir(spark, "job"), work_dir(spark, "job")
     assert a != b and a.startswith(root + "/job-") and b.startswith(root + "/job-")
+
+
+class _RecordingReader:
+    """Stands in for spark.read: records the options of every load, made up for the test."""
+
+    def __init__(self, log, bounds):
+        self.log, self.bounds, self.opts = log, bounds, {}
+
+    def format(self, name):
+        self.opts["format"] = name
+        return self
+
+    def options(self, **kw):
+        self.opts.update(kw)
+        return self
+
+    def option(self, k, v):
+        self.opts[k] = v
+        return self
+
+    def load(self):
+        self.log.append(dict(self.opts))
+        return self
+
+    def first(self):
+        return {"lo": self.bounds[0], "hi": self.bounds[1]}
+
+
+class _RecordingSession:
+    def __init__(self, bounds):
+        self.log, self.bounds = [], bounds
+
+    @property
+    def read(self):
+        return _RecordingReader(self.log, self.bounds)
+
+
+def test_jdbc_read_splits_key_range():
+    from tidepool.sources.jdbc import read_jdbc_table
+
+    session = _RecordingSession((10001, 10300))
+    read_jdbc_table(session, jdbc_options("jdbc:h2:mem:x", "employees", user="u", password="p"), "emp_no", 4)
+    bounds_query, ranged = session.log
+    assert bounds_query["query"] == "SELECT MIN(emp_no) AS lo, MAX(emp_no) AS hi FROM employees" and "dbtable" not in bounds_query
+    assert ranged["partitionColumn"] == "emp_no" and ranged["lowerBound"] == "10001" and ranged["upperBound"] == "10301"
+    assert ranged["numPartitions"] == "4" and ranged["dbtable"] == "employees" and ranged["user"] == "u"
+
+
+def test_jdbc_read_of_empty_table_is_one_plain_read():
+    from tidepool.sources.jdbc import read_jdbc_table
+
+    session = _RecordingSession((None, None))
+    read_jdbc_table(session, jdbc_options("jdbc:h2:mem:x", "employees"), "emp_no", 4)
+    assert "partitionColumn" not in session.log[-1]
