@@ -208,3 +208,13 @@ def test_records_udf_as_table_function(spark):
     out = apply_records_udf(spark, df, "keys", to_records, element, "test_to_records", "recs")
     rows = sorted(tuple(r) for r in explode_records(out, "recs").collect())
     assert rows == [("3", "user3@example.com"), ("5", "user5@example.com")]
+
+
+def test_inferred_json_lines_widen_mixed_types_to_text(spark):
+    from tidepool.sources.json_lines import parse_json_lines
+
+    lines = ['{"id": 1, "data": {"amount": "4.50"}}', '{"id": "2", "data": {"amount": 7.25}}', "not json", '{"id": 3, "data": null}']
+    out = parse_json_lines(spark.createDataFrame([(x,) for x in lines], "value string"), "value")
+    assert "variant" not in out.schema.simpleString()
+    got = [(r["id"], r["data"]["amount"] if r["data"] else None) for r in out.collect()]
+    assert got == [("1", "4.50"), ("2", "7.25"), (None, None), ("3", None)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,10 +34,10 @@ def infer_json_schema(df: DataFrame, column: str) -> str:
 def parse_json_lines(df: DataFrame, column: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``column`` with a schema inferred from the data itself; the parsed fields become columns.
 
-    A field whose JSON type differs between lines is read as a variant.  Lines that are not JSON
-    objects give a row of nulls.
+    A field whose JSON type differs between lines is read as text (its JSON text for numbers), as
+    Spark's JSON reader widens conflicting types.  Lines that are not JSON objects give a row of nulls.
     """
-    ddl = infer_json_schema(df, column).replace("OBJECT<", "STRUCT<")
+    ddl = re.sub(r"\bVARIANT\b", "STRING", infer_json_schema(df, column).replace("OBJECT<", "STRUCT<"))
     if not ddl.upper().startswith("STRUCT<"):
         return df.select(*keep, F.col(column))
     parsed = df.select(*keep, F.from_json(F.col(column), ddl, {"mode": "PERMISSIVE"}).alias("_j"))
