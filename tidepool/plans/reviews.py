@@ -232,3 +232,28 @@ def category_partition_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = parsed(spark, tables_dir, "product_category").select("product_category")
     return partition_layout(partition_by_key(p, "product_category"), "product_category")
 
+
+
+def review_edit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews edited after first publication: versions (distinct message times), messages, first and
+    last message time, and helpful/total votes of the first and of the current version.
+
+    Redeliveries of a version share its message time, so they count as one version.  One
+    aggregation keyed by review id, with ``min_by`` / ``max_by`` picking the first and current version.
+    """
+    p = parsed(spark, tables_dir, "review_id", "helpful_votes", "total_votes").where(F.col("parse_ok") & F.col("review_id").isNotNull())
+    order = F.struct("msg_ts", "partition_id", "msg_offset")
+    votes = F.struct("helpful_votes", "total_votes")
+    agg = p.groupBy("review_id").agg(
+        F.count_distinct("msg_ts").alias("n_versions"),
+        F.count(F.lit(1)).alias("n_messages"),
+        F.min("msg_ts").alias("first_ts"),
+        F.max("msg_ts").alias("last_ts"),
+        F.min_by(votes, order).alias("_first"),
+        F.max_by(votes, order).alias("_last"),
+    )
+    return agg.where(F.col("n_versions") > 1).select(
+        "review_id", "n_versions", "n_messages", "first_ts", "last_ts",
+        F.col("_first.helpful_votes").alias("first_helpful_votes"), F.col("_first.total_votes").alias("first_total_votes"),
+        F.col("_last.helpful_votes").alias("helpful_votes"), F.col("_last.total_votes").alias("total_votes"),
+    )
