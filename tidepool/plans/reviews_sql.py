@@ -200,10 +200,9 @@ FROM review_messages GROUP BY 1, 2
 """
 
 REVIEW_EDIT_HISTORY_SQL = f"""
-SELECT review_id, count(DISTINCT msg_ts) AS n_versions, count(*) AS n_messages, min(msg_ts) AS first_ts, max(msg_ts) AS last_ts,
-  arg_min(helpful_votes, (msg_ts, partition_id, msg_offset)) AS first_helpful_votes,
-  arg_min(total_votes, (msg_ts, partition_id, msg_offset)) AS first_total_votes,
-  arg_max(helpful_votes, (msg_ts, partition_id, msg_offset)) AS helpful_votes,
-  arg_max(total_votes, (msg_ts, partition_id, msg_offset)) AS total_votes
-FROM {_P} WHERE parse_ok AND review_id IS NOT NULL GROUP BY review_id HAVING count(DISTINCT msg_ts) > 1
+SELECT review_id, n_versions, n_messages, first_ts, last_ts, f.h AS first_helpful_votes, f.t AS first_total_votes, l.h AS helpful_votes, l.t AS total_votes
+FROM (SELECT review_id, count(DISTINCT msg_ts) AS n_versions, count(*) AS n_messages, min(msg_ts) AS first_ts, max(msg_ts) AS last_ts,
+        arg_min({{'h': helpful_votes, 't': total_votes}}, (msg_ts, partition_id, msg_offset)) AS f,
+        arg_max({{'h': helpful_votes, 't': total_votes}}, (msg_ts, partition_id, msg_offset)) AS l
+      FROM {_P} WHERE parse_ok AND review_id IS NOT NULL GROUP BY review_id HAVING count(DISTINCT msg_ts) > 1)
 """
