@@ -244,3 +244,18 @@ def test_running_average_rating_ends_at_batch_value(spark, scratch):
     assert latest_version(spark, out).first()["avg_star_rating"] == 3.67
     versions = sorted(r["v"] for r in spark.read.parquet(out).select("v").distinct().collect())
     assert len(versions) == 3
+
+
+def test_state_partitions_fixed_for_the_query_and_setting_restored(spark, scratch):
+    from tidepool.streaming.sinks import state_partitions
+
+    src = f"{scratch}/src"
+    add_file(spark, src, [msg(0, review("R1", 1)), msg(1, review("R2", 2))])
+    add_file(spark, src, [msg(2, review("R3", 3))])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with state_partitions(spark, 3):
+        q = jobs.customers_per_batch(stream_of(spark, src), f"{scratch}/out", f"{scratch}/cp", AVAILABLE_NOW)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    await_done(q, 300)
+    ops = [p["stateOperators"][0] for p in q.recentProgress if p["stateOperators"]]
+    assert ops and all(op["numShufflePartitions"] == 3 for op in ops)

@@ -7,7 +7,8 @@ takes a checkpoint folder; a query restarted on the same checkpoint continues wh
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 AVAILABLE_NOW = "available-now"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int) -> Iterator[None]:
+    """Start streaming queries inside this block with ``n`` shuffle (and state) partitions.
+
+    A stateful query fixes its number of state partitions when it first starts and keeps it in
+    its checkpoint; size it for the expected state.  The session's own setting is restored on exit;
+    queries started inside keep ``n``.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     if trigger == AVAILABLE_NOW:
         return writer.trigger(availableNow=True)
