@@ -118,3 +118,22 @@ def test_bounded_topic_join_matches_and_evicts_state(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out").count() == 20
     state = [p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"]]
     assert state and state[-1] < 40
+
+
+def test_join_streams_operator_on_event_streams(spark, scratch):
+    from tidepool.operators.joins import join_streams
+
+    clicks, buys = f"{scratch}/clicks", f"{scratch}/buys"
+    base = datetime.datetime(2026, 3, 1)
+    for step in range(3):
+        at = base + datetime.timedelta(hours=4 * step)
+        spark.createDataFrame([(u, at) for u in range(5)], "user_id bigint, click_ts timestamp").coalesce(1).write.mode("append").parquet(clicks)
+        spark.createDataFrame([(u, at + datetime.timedelta(minutes=20)) for u in range(0, 5, 2)], "user_id bigint, buy_ts timestamp").coalesce(1).write.mode("append").parquet(buys)
+    left = spark.readStream.schema("user_id bigint, click_ts timestamp").option("maxFilesPerTrigger", 1).parquet(clicks)
+    right = spark.readStream.schema("user_id bigint, buy_ts timestamp").option("maxFilesPerTrigger", 1).parquet(buys)
+    joined = join_streams(left, right, "user_id", within="1 hour", left_time="click_ts", right_time="buy_ts")
+    q = (joined.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/cp")
+         .trigger(availableNow=True).start())
+    await_done(q, 300)
+    out = spark.read.parquet(f"{scratch}/out")
+    assert out.count() == 9 and out.columns[0] == "user_id"

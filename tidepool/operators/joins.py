@@ -31,13 +31,14 @@ def join_streams(
     """Stateful equi-join of two streams (or tables) on ``key``, one key column in the output.
 
     Without ``within`` rows match across all micro-batches and the join state grows with the
-    streams.  With ``within`` (such as ``"1 hour"``) both sides need watermarked time columns and
-    the time-range condition lets Spark drop state older than the bound.
+    streams.  With ``within`` (such as ``"1 hour"``) both time columns get a watermark of that
+    delay and rows match only within that time of each other, which lets Spark drop older state.
+    On batch tables the watermarks change nothing.
     """
     if within is None:
         return left.join(right, key, how)
-    lk = left.alias("l")
-    rk = right.alias("r")
+    lk = left.withWatermark(left_time, within).alias("l")
+    rk = right.withWatermark(right_time, within).alias("r")
     cond: Column = (F.col(f"l.{key}") == F.col(f"r.{key}")) & F.col(f"r.{right_time}").between(
         F.col(f"l.{left_time}") - F.expr(f"INTERVAL {within}"), F.col(f"l.{left_time}") + F.expr(f"INTERVAL {within}")
     )
