@@ -62,6 +62,7 @@ def ingest_reviews_by_batch(stream: DataFrame, table_path: str, checkpoint: str,
 
 
 def identity(df: DataFrame) -> DataFrame:
+    """The default relay transform: rows pass unchanged."""
     return df
 
 
