@@ -14,3 +14,8 @@ WORD_FREQUENCY_SQL = f"SELECT word, count(*) AS n FROM ({words_sql('corpus_lines
 CORPUS_TOKENS_SQL = _TOKENS
 
 CORPUS_TOKENS_NORMALIZED_SQL = f"SELECT file_name, line_no, pos, regexp_replace(lower(token), '[^a-z]', '', 'g') AS word FROM ({_TOKENS})"
+
+CORPUS_WORD_FREQUENCY_BY_FILE_SQL = f"""
+SELECT file_name, word, n, n / sum(n) OVER (PARTITION BY file_name) AS share
+FROM (SELECT file_name, word, count(*) AS n FROM ({words_sql('corpus_lines', 'value', 'file_name')}) GROUP BY 1, 2)
+"""
