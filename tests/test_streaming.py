@@ -259,3 +259,14 @@ def test_state_partitions_fixed_for_the_query_and_setting_restored(spark, scratc
     await_done(q, 300)
     ops = [p["stateOperators"][0] for p in q.recentProgress if p["stateOperators"]]
     assert ops and all(op["numShufflePartitions"] == 3 for op in ops)
+
+
+def test_tsv_ingest_restart_loses_and_repeats_nothing(spark, scratch):
+    src, out, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
+    line = lambda rid, stars: f"US\t1\t{rid}\tP1\t7\tt\tBooks\t{stars}\t1\t2\tN\tY\th\tb\t2026-02-11\r\n".encode()
+    add_file(spark, src, [msg(0, line("R1", "5")), msg(1, None)])
+    await_done(jobs.ingest_tsv(stream_of(spark, src), out, cp, AVAILABLE_NOW), 300)
+    add_file(spark, src, [msg(2, line("R2", "x")), msg(3, line("R1", "4"))])
+    await_done(jobs.ingest_tsv(stream_of(spark, src), out, cp, AVAILABLE_NOW), 300)
+    rows = sorted((r["review_id"] or "", r["star_rating"]) for r in spark.read.parquet(out).collect())
+    assert rows == [("", None), ("R1", 4), ("R1", 5), ("R2", None)]
