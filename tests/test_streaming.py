@@ -270,3 +270,19 @@ def test_tsv_ingest_restart_loses_and_repeats_nothing(spark, scratch):
     await_done(jobs.ingest_tsv(stream_of(spark, src), out, cp, AVAILABLE_NOW), 300)
     rows = sorted((r["review_id"] or "", r["star_rating"]) for r in spark.read.parquet(out).collect())
     assert rows == [("", None), ("R1", 4), ("R1", 5), ("R2", None)]
+
+
+def test_lookup_cache_size_does_not_change_answers(spark, scratch):
+    from tidepool.sources.user_store import lookup_by_key
+
+    ship_package(spark)
+    store = f"{scratch}/store"
+    _cells(store)
+    rows = [(str(k),) for k in [1, 2, 3, 1, 1, 2, 3, 3, 1, 2] * 30]
+    keys = spark.createDataFrame(rows, "customer_id string").repartition(2)
+    runs = []
+    for size in (1, 2, 100_000):
+        got = lookup_by_key(keys, "customer_id", lambda: CellFileStore(store), "mail", batch_size=2, cache_size=size)
+        runs.append(sorted((r["customer_id"], r["mail"] or "") for r in got.collect()))
+    # Keys 1 and 2 have rows (7 of every 10 rows), key 3 has none.
+    assert runs[0] == runs[1] == runs[2] and len(runs[0]) == 210

@@ -116,19 +116,27 @@ def lookup_by_key(
     value_name: str = "mail",
     batch_size: int = 1000,
     keep_misses: bool = False,
+    cache_size: int = 100_000,
 ) -> DataFrame:
     """Attach the stored value for ``key`` (text or integer column) by batched multi-key reads.
 
     Each task opens one client, looks up the distinct non-null keys of every Arrow batch in
     requests of at most ``batch_size`` keys, and closes the client when its partition is done.
-    Rows whose key has no stored row are dropped unless ``keep_misses``.  No shuffle is needed, so
-    a key that dominates the input costs one request per batch, not one per row.
+    Answers are kept for the rest of the task in a cache of at most ``cache_size`` keys (oldest
+    dropped first), so a key that dominates the input is requested once per task, not once per
+    batch or row.  Rows whose key has no stored row are dropped unless ``keep_misses``.  No shuffle
+    is needed.
     """
     out_schema = T.StructType(df.schema.fields + [T.StructField(value_name, T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow.compute as pc
 
+        from collections import OrderedDict
+
+        missing = object()
+        # Answers of this task: key -> value, None for a row without the cell, ``missing`` for no row.
+        cache: OrderedDict[str, object] = OrderedDict()
         store = store_factory().open()
         try:
             for batch in batches:
@@ -136,14 +144,17 @@ def lookup_by_key(
                 texts = pc.cast(col, pa.string()) if not pa.types.is_string(col.type) else col
                 # Sorted, so each request covers a narrow key range of a store ordered by key.
                 distinct = sorted(k for k in pc.unique(texts).to_pylist() if k is not None)
-                found: dict[str, str | None] = {}
-                for chunk in _batched(distinct, batch_size):
+                for k in distinct:
+                    if k in cache:
+                        cache.move_to_end(k)
+                for chunk in _batched([k for k in distinct if k not in cache], batch_size):
                     got = store.get_many([k.encode("utf-8") for k in chunk])
                     for k in chunk:
-                        kb = k.encode("utf-8")
-                        if kb in got:
-                            v = got[kb]
-                            found[k] = v.decode("utf-8", errors="replace") if v is not None else None
+                        v = got.get(k.encode("utf-8"), missing)
+                        cache[k] = v.decode("utf-8", errors="replace") if isinstance(v, bytes) else v
+                found = {k: cache[k] for k in distinct if cache[k] is not missing}
+                while len(cache) > cache_size:
+                    cache.popitem(last=False)
                 keys_list = texts.to_pylist()
                 if keep_misses:
                     idx = list(range(len(keys_list)))
