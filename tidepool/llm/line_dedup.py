@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.batches import append_columns
+from tidepool.llm.batches import append_columns, settle
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -62,12 +62,9 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 5, min_chars: int =
         append_columns(docs.select(F.col(id_col).alias("holder"), F.col(text_col).alias("text")).where("holder is not null"), ["text"], "keys array<binary>", lambda: _find_keys(min_chars))
         .select("holder", F.explode("keys").alias("key"))
     )
-    shared = (
-        lines.groupBy("key")
-        .agg(F.count_distinct("holder").alias("n"), F.max("holder").alias("keeper"))
-        .where(F.col("n") >= min_documents)
-        .select("key", "keeper")
-    )
+    counted = lines.groupBy("key").agg(F.count_distinct("holder").alias("n"), F.max("holder").alias("keeper"))
+    # Settled, the shared keys are shuffled anew for the join, which lets Spark split a key that very many documents hold.
+    shared = settle(counted.where(F.col("n") >= min_documents).select("key", "keeper"))
     dropped = (
         lines.join(shared, "key")
         .where("holder <> keeper")
