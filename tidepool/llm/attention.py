@@ -2,89 +2,107 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 
 WINDOW = 64
 OVERLAP = 16
 DIMS = 16
+BLOCKS = PLACES = 16
 _WINDOWS_AT_ONCE = 32
-_BLOCKED = np.triu(np.ones((WINDOW, WINDOW), bool), 1)
-_OPEN = (~_BLOCKED).astype(np.float32)
+_OPEN = np.tril(np.ones((WINDOW, WINDOW), np.float32))
+_ONES = np.ones(WINDOW, np.float32)
+_SCALE = np.float32(DIMS**-0.5)
 
 
 @dataclass
 class AttentionModel:
     """Predicts the next symbol from the current one and from what attention reads in the earlier ones.
 
-    ``following`` holds the log probability of each symbol after each other one; attention adds to it.
-    The remaining tables are trained.
+    A symbol is predicted in two steps, first its block of 16 and then its place in the block, so that
+    few exponentials are needed for each.  ``next_block`` and ``next_place`` hold the log probability
+    of both after each symbol; attention adds to them.  The ``tables`` are trained.
     """
 
-    following: np.ndarray
-    tables: dict[str, np.ndarray] = field(default_factory=dict)
+    next_block: np.ndarray
+    next_place: np.ndarray
+    tables: dict[str, np.ndarray]
 
     @classmethod
     def untrained(cls, pair_counts: np.ndarray, seed: int = 3) -> AttentionModel:
         """A model that knows pairs of symbols only; pairs are smoothed with the symbols' own counts."""
         random, symbols = np.random.default_rng(seed), len(pair_counts)
         own = (pair_counts.sum(axis=0) + 0.5) / (pair_counts.sum() + 0.5 * symbols)
-        following = np.log((pair_counts + 5 * own) / (pair_counts.sum(axis=1, keepdims=True) + 5))
+        chances = np.full((symbols, BLOCKS * PLACES), 1e-9)
+        chances[:, :symbols] = (pair_counts + 5 * own) / (pair_counts.sum(axis=1, keepdims=True) + 5)
+        chances = chances.reshape(symbols, BLOCKS, PLACES)
+        blocks = chances.sum(axis=2)
         shapes = {"query": (symbols, DIMS), "key": (symbols, DIMS), "value": (symbols, DIMS), "query_place": (WINDOW, DIMS), "key_place": (WINDOW, DIMS)}
         tables = {name: random.normal(0, 0.3, shape).astype(np.float32) for name, shape in shapes.items()}
-        return cls(following.astype(np.float32), tables | {"output": np.zeros((DIMS, symbols), np.float32)})
+        tables |= {"to_block": np.zeros((DIMS, BLOCKS), np.float32), "to_place": np.zeros((DIMS, BLOCKS * PLACES), np.float32)}
+        return cls(np.log(blocks / blocks.sum(axis=1, keepdims=True)).astype(np.float32), np.log(chances / blocks[:, :, None]).astype(np.float32), tables)
 
     def _read(self, given: np.ndarray) -> tuple[np.ndarray, ...]:
         """Queries, keys, values, attention weights and what they read, for windows of symbols."""
         t = self.tables
-        query = t["query"].take(given, axis=0) + t["query_place"]
+        query = (t["query"] * _SCALE).take(given, axis=0) + t["query_place"] * _SCALE
         key = t["key"].take(given, axis=0) + t["key_place"]
         value = t["value"].take(given, axis=0)
         weights = query @ key.transpose(0, 2, 1)
-        weights *= np.float32(DIMS**-0.5)
-        np.exp(np.minimum(weights, 30, out=weights), out=weights)
+        np.exp(weights, out=weights)
         weights *= _OPEN
-        weights /= (weights @ np.ones(WINDOW, np.float32))[:, :, None]
-        return query, key, value, weights, weights @ value
+        total = (weights @ _ONES)[:, :, None]
+        return query, key, value, weights, total, weights @ value / total
+
+    def _predict(self, given: np.ndarray, wanted: np.ndarray, read: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Scores of all blocks and of the places in the wanted one, as exponentials, and the wanted ones' log probability."""
+        each, block, place = np.arange(len(wanted)), wanted // PLACES, wanted % PLACES
+        blocks = read @ self.tables["to_block"] + self.next_block.take(given, axis=0)
+        places = (read @ self.tables["to_place"]).reshape(-1, PLACES).take(each * BLOCKS + block, axis=0)
+        places += self.next_place.reshape(-1, PLACES).take(given.astype(np.int64) * BLOCKS + block, axis=0)
+        own = blocks[each, block] + places[each, place]
+        np.exp(blocks, out=blocks)
+        np.exp(places, out=places)
+        return blocks, places, own - np.log((blocks @ _ONES[:BLOCKS]) * (places @ _ONES[:PLACES]))
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """For rows of ``WINDOW + 1`` symbols, the natural log probability of each but the first, given those before."""
         found = np.empty((len(windows), WINDOW), np.float32)
-        ones = np.ones(len(self.following), np.float32)
         for at in range(0, len(windows), _WINDOWS_AT_ONCE):
             part = windows[at : at + _WINDOWS_AT_ONCE]
             given, wanted = part[:, :-1], part[:, 1:].ravel()
-            logits = self._read(given)[-1].reshape(-1, DIMS) @ self.tables["output"]
-            logits += self.following.take(given.ravel(), axis=0)
-            own = logits[np.arange(len(logits)), wanted]
-            found[at : at + len(part)] = (own - np.log(np.exp(logits, out=logits) @ ones)).reshape(-1, WINDOW)
+            found[at : at + len(part)] = self._predict(given.ravel(), wanted, self._read(given)[-1].reshape(-1, DIMS))[-1].reshape(-1, WINDOW)
         return found
 
     def train(self, windows: np.ndarray, rate: float, seed: int) -> None:
         """One pass of gradient steps over ``windows``, with rates that fall for each parameter as it is changed."""
-        t, symbols = self.tables, len(self.following)
+        t, symbols = self.tables, len(self.next_block)
         squares = {name: np.full_like(table, 1e-6) for name, table in t.items()}
         order = np.random.default_rng(seed).permutation(len(windows))
         for at in range(0, len(order), _WINDOWS_AT_ONCE):
             part = windows[order[at : at + _WINDOWS_AT_ONCE]]
             given, wanted = part[:, :-1], part[:, 1:].ravel()
-            query, key, value, weights, read = self._read(given)
-            flat = read.reshape(-1, DIMS)
-            chances = np.exp(flat @ t["output"] + self.following[given.ravel()])
-            chances /= chances.sum(axis=1, keepdims=True)
-            chances[np.arange(len(chances)), wanted] -= 1
-            chances /= len(chances)
-            to_read = (chances @ t["output"].T).reshape(read.shape)
+            query, key, value, weights, total, read = self._read(given)
+            weights /= total
+            flat, each = read.reshape(-1, DIMS), np.arange(len(wanted))
+            blocks, places, _ = self._predict(given.ravel(), wanted, flat)
+            blocks /= blocks.sum(axis=1, keepdims=True)
+            places /= places.sum(axis=1, keepdims=True)
+            blocks[each, wanted // PLACES] -= 1
+            places[each, wanted % PLACES] -= 1
+            wide = np.zeros((len(each), BLOCKS, PLACES), np.float32)
+            wide[each, wanted // PLACES] = places
+            wide = wide.reshape(len(each), -1)
+            to_read = ((blocks @ t["to_block"].T + wide @ t["to_place"].T) / len(each)).reshape(read.shape)
             to_weights = to_read @ value.transpose(0, 2, 1)
-            to_scores = weights * (to_weights - (to_weights * weights).sum(axis=2, keepdims=True)) * np.float32(DIMS**-0.5)
-            to_query, to_key, to_value = to_scores @ key, to_scores.transpose(0, 2, 1) @ query, weights.transpose(0, 2, 1) @ to_read
+            to_scores = weights * (to_weights - (to_weights * weights).sum(axis=2, keepdims=True))
+            to_query, to_key, to_value = to_scores @ key * _SCALE, to_scores.transpose(0, 2, 1) @ query, weights.transpose(0, 2, 1) @ to_read
             which = np.zeros((given.size, symbols), np.float32)
-            which[np.arange(given.size), given.ravel()] = 1
-            slopes = {
-                "query": which.T @ to_query.reshape(-1, DIMS), "key": which.T @ to_key.reshape(-1, DIMS), "value": which.T @ to_value.reshape(-1, DIMS),
-                "query_place": to_query.sum(axis=0), "key_place": to_key.sum(axis=0), "output": flat.T @ chances,
-            }
+            which[each, given.ravel()] = 1
+            by_symbol = which.T @ np.concatenate([to_query, to_key, to_value], axis=2).reshape(-1, 3 * DIMS)
+            slopes = dict(zip(("query", "key", "value"), np.split(by_symbol, 3, axis=1), strict=True))
+            slopes |= {"query_place": to_query.sum(axis=0), "key_place": to_key.sum(axis=0), "to_block": flat.T @ blocks / len(each), "to_place": flat.T @ wide / len(each)}
             for name, slope in slopes.items():
                 squares[name] += slope**2
                 t[name] -= np.float32(rate) * slope / np.sqrt(squares[name])

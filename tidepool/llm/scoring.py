@@ -6,7 +6,6 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -16,7 +15,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.attention import WINDOW, AttentionModel, cut_windows
+from tidepool.llm.attention import BLOCKS, WINDOW, AttentionModel, cut_windows
 from tidepool.llm.batches import append_columns, settle
 from tidepool.llm.tokens import text_encoder
 from tidepool.session import ship_package
@@ -26,10 +25,12 @@ _COMMON_WORDS = 200_000
 _OWN_SYMBOLS, _GROUPS = 222, 32
 _SYMBOLS = _OWN_SYMBOLS + _GROUPS + 1
 _END = _SYMBOLS - 1
-_ROUNDS, _RATE = 3, 0.05
-_TRAINED_SHARE = 12
+_ROUNDS, _RATE = 2, 0.05
+_TRAINED_SHARE, _WORDS_PER_WINDOW = 12, 26
 _MERGERS = 64
 _TOKENS_AT_ONCE = 1_000_000
+_MARK = 1 << 24
+_REMEMBERED_WORDS = 500_000
 _SMOOTHING = 5
 _WORD, _SUBWORD, _PAIR, _MEMBER, _TOTAL = range(5)
 
@@ -39,7 +40,21 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-@dataclass
+class _WordTable(dict):
+    """For each word, packed in 32-bit integers: its number, marked, and the ids of a blank and the word."""
+
+    def __init__(self, numbers: dict[bytes, int], rank_file: str):
+        super().__init__()
+        self.numbers, self.encoding = numbers, text_encoder(rank_file).encoding
+
+    def __missing__(self, word: bytes) -> bytes:
+        packed = np.array([_MARK + self.numbers.get(word, 0), *self.encoding.encode_ordinary(" " + word.decode())], "<u4").tobytes()
+        if len(self) < _REMEMBERED_WORDS:
+            self[word] = packed
+        return packed
+
+
+@dataclass(eq=False)
 class Vocabulary:
     """Where frequent words are counted, and the symbol that stands for each subword id.
 
@@ -57,12 +72,11 @@ class Vocabulary:
     def members(self) -> int:
         return int(self.member_of.max()) + 1
 
-    def word_numbers(self, words: list[bytes]) -> np.ndarray:
-        """The number of each word, 0 for a rare one."""
-        return np.fromiter(map(self.words.get, words, repeat(0)), np.int64, len(words))
-
-    def subwords(self, words: list[bytes]) -> np.ndarray:
-        return text_encoder(self.rank_file).encode_words(words)
+    def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each word, 0 for a rare one, and the subword ids of all."""
+        packed = np.frombuffer(b"".join(map(_word_table(self).__getitem__, words)), "<u4")
+        numbered = packed >= _MARK
+        return packed[numbered] - _MARK, packed[~numbered]
 
     def symbols(self, subwords: np.ndarray) -> np.ndarray:
         """A text's symbols between two ends."""
@@ -71,6 +85,11 @@ class Vocabulary:
         return found
 
 
+@lru_cache(maxsize=1)
+def _word_table(vocabulary: Vocabulary) -> _WordTable:
+    return _WordTable(vocabulary.words, vocabulary.rank_file)
+
+
 def group_by_context(contexts: np.ndarray, groups: int, seed: int = 1) -> np.ndarray:
     """A group for each row of counts, by k-means on the rows' directions."""
     roots = np.sqrt(contexts / np.maximum(contexts.sum(axis=1, keepdims=True), 1))
@@ -87,25 +106,27 @@ def choose_vocabulary(texts: list[str | None], rank_file: str) -> Vocabulary:
     """Frequent words, symbols and groups of ids as a sample of texts shows them."""
     split = [split_words(text) for text in texts]
     words = Counter(word for own in split for word in own)
-    encoder = text_encoder(rank_file)
-    n_ids = encoder.encoding.n_vocab
-    ids = [encoder.encode_words(own) for own in split]
-    joined = np.concatenate([np.zeros(0, np.uint32), *ids])
+    numbers = {word: i + 1 for i, (word, _) in enumerate(words.most_common(_COMMON_WORDS))}
+    n_ids = text_encoder(rank_file).encoding.n_vocab
+    table = _WordTable(numbers, rank_file)
+    joined = np.frombuffer(b"".join(table[word] for own in split for word in own), "<u4")
+    joined = joined[joined < _MARK]
     counts = np.bincount(joined, minlength=n_ids)
-    own = np.argsort(-counts, kind="stable")[:_OWN_SYMBOLS]
+    seen = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    own, others = seen[:_OWN_SYMBOLS], seen[_OWN_SYMBOLS:]
     symbol_of = (np.arange(n_ids) % _GROUPS + _OWN_SYMBOLS).astype(np.uint8)
-    others = np.setdiff1d(np.flatnonzero(counts), own)
     member_of = np.zeros(n_ids, np.int64)
     member_of[others] = np.arange(len(others)) + 1
+    place = np.full(n_ids, len(seen))
+    place[seen] = np.arange(len(seen))
+    contexts = np.zeros((len(seen), _OWN_SYMBOLS + 1))
+    np.add.at(contexts, (place[joined[1:]], np.minimum(place[joined[:-1]], _OWN_SYMBOLS)), 1)
     if len(others) > _GROUPS:
-        before = np.full(n_ids, _OWN_SYMBOLS)
-        before[own] = np.arange(len(own))
-        contexts = np.zeros((len(others), _OWN_SYMBOLS + 1))
-        member = member_of[joined[1:]]
-        np.add.at(contexts, (member[member > 0] - 1, before[joined[:-1]][member > 0]), 1)
-        symbol_of[others] = group_by_context(contexts, _GROUPS) + _OWN_SYMBOLS
+        symbol_of[others] = group_by_context(contexts[_OWN_SYMBOLS:], _GROUPS) + _OWN_SYMBOLS
+    if len(own) == _OWN_SYMBOLS:  # alike ones side by side, as the model predicts blocks of neighbours first
+        own = own[np.argsort(group_by_context(contexts[:_OWN_SYMBOLS], BLOCKS), kind="stable")]
     symbol_of[own] = np.arange(len(own))
-    return Vocabulary(rank_file, {word: i + 1 for i, (word, _) in enumerate(words.most_common(_COMMON_WORDS))}, symbol_of, member_of)
+    return Vocabulary(rank_file, numbers, symbol_of, member_of)
 
 
 def _count(vocabulary: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -123,9 +144,9 @@ def _count(vocabulary: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterat
         for batch in batches:
             for text in batch.column(0):
                 words = split_words(text.as_py())
-                subwords = own.subwords(words)
+                numbers, subwords = own.read(words)
                 symbols = own.symbols(subwords).astype(np.int64)
-                waiting.append((own.word_numbers(words), subwords, symbols[:-1] * _SYMBOLS + symbols[1:], symbols[:-2] * own.members + own.member_of[subwords]))
+                waiting.append((numbers, subwords, symbols[:-1] * _SYMBOLS + symbols[1:], symbols[:-2] * own.members + own.member_of[subwords]))
                 counts[_TOTAL] += len(words), 1
                 size += len(subwords)
                 if size > _TOKENS_AT_ONCE:
@@ -145,8 +166,10 @@ def _training_windows(vocabulary: Broadcast) -> Callable[[Iterator[pa.RecordBatc
         for batch in batches:
             taken: list[bytes] = []
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                windows = cut_windows(own.symbols(own.subwords(split_words(text.as_py()))))[0]
-                taken += [window.tobytes() for window in windows[row % _TRAINED_SHARE :: _TRAINED_SHARE]]
+                words = split_words(text.as_py())
+                for start in range(row * _WORDS_PER_WINDOW, len(words), _TRAINED_SHARE * _WORDS_PER_WINDOW):
+                    symbols = own.symbols(own.read(words[start : start + 2 * _WORDS_PER_WINDOW])[1])
+                    taken.append(cut_windows(symbols[start > 0 :])[0][0].tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(taken, pa.binary())], names=["symbols"])
 
     return run
@@ -239,12 +262,11 @@ def _weigh_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 @dataclass
 class CorpusModel:
-    """What scoring needs: the vocabulary, log10 counts of frequent words, the attention model, and how often ids follow symbols.
+    """What scoring needs besides the vocabulary: log10 counts of frequent words, the attention model, and how often ids follow symbols.
 
     An id's share of its symbol is counted after the symbol before it, and smoothed with its share anywhere.
     """
 
-    vocabulary: Vocabulary
     known: np.ndarray
     word_logs: np.ndarray
     attention: AttentionModel
@@ -252,21 +274,16 @@ class CorpusModel:
     after: np.ndarray
     pairs: np.ndarray
 
-    def share_log(self, subwords: np.ndarray, symbols: np.ndarray) -> float:
+    def share_log(self, members: np.ndarray, subwords: np.ndarray, symbols: np.ndarray) -> float:
         """The log probability of a text's ids when its ``symbols`` (with both ends) are known."""
         grouped = np.flatnonzero(symbols[1:-1] >= _OWN_SYMBOLS)
         ids, before, own = subwords[grouped], symbols[grouped], symbols[grouped + 1]
-        counts = self.after[before, self.vocabulary.member_of[ids]] + _SMOOTHING * self.shares[ids]
+        counts = self.after[before, members[ids]] + _SMOOTHING * self.shares[ids]
         return float(np.log(counts / (self.pairs[before, own] + _SMOOTHING)).sum())
 
 
-@lru_cache(maxsize=1)
-def _loaded(model: Broadcast) -> CorpusModel:
-    return model.value
-
-
-def _score(model: Broadcast) -> Callable[[list], tuple]:
-    own = _loaded(model)
+def _score(vocabulary: Broadcast, model: Broadcast) -> Callable[[list], tuple]:
+    own, known_words = model.value, vocabulary.value
 
     def step(texts: list) -> tuple:
         n_tokens, known, logs, scores = [], [], [], np.zeros(len(texts))
@@ -282,13 +299,12 @@ def _score(model: Broadcast) -> Callable[[list], tuple]:
         size = 0
         for i, text in enumerate(texts):
             words = split_words(text)
-            numbers = own.vocabulary.word_numbers(words)
+            numbers, subwords = known_words.read(words)
             n_tokens.append(len(words) + 1)
             known.append(int(own.known[numbers].sum()))
             logs.append(float(own.word_logs[numbers].sum()))
-            subwords = own.vocabulary.subwords(words)
-            symbols = own.vocabulary.symbols(subwords)
-            scores[i] += own.share_log(subwords, symbols)
+            symbols = known_words.symbols(subwords)
+            scores[i] += own.share_log(known_words.member_of, subwords, symbols)
             waiting.append((i, *cut_windows(symbols)))
             size += len(subwords)
             if size > _TOKENS_AT_ONCE // 10:
@@ -347,9 +363,9 @@ def score_texts(docs: DataFrame, learned: Column, rank_file: str, text_col: str
     rare_sums = settle(weighed.groupBy(F.col("row").alias("_row")).agg(*(F.sum(name).alias(f"_rare_{name}") for name in ("known", "logs", "copies", "words"))))
     distinct = int(known.sum()) + (ends > 0) + (rare_sums.agg(F.sum("_rare_words")).first()[0] or 0)
 
-    model = spark.sparkContext.broadcast(CorpusModel(vocabulary, known, word_logs, attention, shares, after, pairs))
+    model = spark.sparkContext.broadcast(CorpusModel(known, word_logs, attention, shares, after, pairs))
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    scored = append_columns(docs.withColumn("_row", row), [text_col], "n_tokens bigint, _known bigint, _logs double, score double", lambda: _score(model))
+    scored = append_columns(docs.withColumn("_row", row), [text_col], "n_tokens bigint, _known bigint, _logs double, score double", lambda: _score(shared, model))
     end_log = float(np.log10(ends + 0.5))
     all_log = float(np.log10(train_tokens + 0.5 * (distinct + 1)))
     return scored.join(rare_sums, "_row").select(

@@ -15,15 +15,14 @@ _SPACE_RUN = re.compile(r"\s\s|^\s|\s$")
 
 
 class _Pieces(dict):
-    """Packed ids of text pieces (or their UTF-8 bytes) that follow a blank; remembers up to ``limit`` of them."""
+    """Packed ids of text pieces that follow a blank; remembers up to ``limit`` of them."""
 
     def __init__(self, encoding: tiktoken.Encoding, limit: int):
         super().__init__()
         self.encoding, self.limit = encoding, limit
 
-    def __missing__(self, piece: str | bytes) -> bytes:
-        text = piece.decode() if isinstance(piece, bytes) else piece
-        ids = np.array(self.encoding.encode_ordinary(" " + text), "<u4").tobytes()
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(self.encoding.encode_ordinary(" " + piece), "<u4").tobytes()
         if len(self) < self.limit:
             self[piece] = ids
         return ids
@@ -36,7 +35,7 @@ class TextEncoder:
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.pieces, self.words = _Pieces(self.encoding, remembered), _Pieces(self.encoding, remembered)
+        self.pieces = _Pieces(self.encoding, remembered)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``.
@@ -49,10 +48,6 @@ class TextEncoder:
         first, *rest = text.split(" ")
         return np.array(self.encoding.encode_ordinary(first), "<u4").tobytes() + b"".join(map(self.pieces.__getitem__, rest))
 
-    def encode_words(self, words: list[bytes]) -> np.ndarray:
-        """The ids of UTF-8 words, each with a blank before it."""
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
-
 
 @lru_cache(maxsize=2)
 def text_encoder(rank_file: str) -> TextEncoder:
