@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -178,7 +178,7 @@ def _training_windows(vocabulary: Broadcast) -> Callable[[Iterator[pa.RecordBatc
 def _train(model: Broadcast, turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        own = AttentionModel(model.value.following, {name: table.copy() for name, table in model.value.tables.items()})
+        own = replace(model.value, tables={name: table.copy() for name, table in model.value.tables.items()})
         seen = 0
         for batch in batches:
             windows = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(-1, WINDOW + 1)
@@ -213,7 +213,7 @@ def train_attention(model: AttentionModel, windows: DataFrame) -> AttentionModel
         for name, table in model.tables.items():
             tables[name] = flat[at : at + table.size].reshape(table.shape).copy()
             at += table.size
-        model = AttentionModel(model.following, tables)
+        model = replace(model, tables=tables)
     return model
 
 
