@@ -31,7 +31,8 @@ def test_word_count_plans_have_no_python_and_combine_partially(spark, sf001):
 def test_each_payload_is_parsed_once(spark, sf001):
     for df in (reviews.review_body_word_frequency(spark, sf001), reviews.review_dedup_latest(spark, sf001)):
         assert len(re.findall(r"from_json\(", plan_of(df))) == 1
-    assert len(re.findall(r"parseJson\(", plan_of(status.status_amount_by_status(spark, sf001)))) == 1
+    # An event line is read once for its own fields and once, with numbers as texts, for its data.
+    assert len(re.findall(r"from_json\(", plan_of(status.status_amount_by_status(spark, sf001)))) == 2
 
 
 def test_scans_read_only_needed_columns_and_push_filters(spark, sf001):
@@ -137,3 +138,9 @@ def test_join_streams_operator_on_event_streams(spark, scratch):
     await_done(q, 300)
     out = spark.read.parquet(f"{scratch}/out")
     assert out.count() == 9 and out.columns[0] == "user_id"
+
+
+def test_current_reviews_are_sorted_once(spark, sf001):
+    plan = plan_of(reviews.review_dedup_latest(spark, sf001))
+    assert len(re.findall(r"Sort \[review_id", plan)) == 1
+    assert len(re.findall(r"hashpartitioning\(review_id", plan)) == 1

@@ -33,9 +33,10 @@ def test_flatten_and_select_fields(spark):
 
 
 def test_filter_rows_inclusive_and_null(spark):
-    df = spark.createDataFrame([(1, 2, "a"), (2, 4, "b"), (3, 6, "c"), (None, 1, "d")], "col_a int, col_b int, col_c string")
-    out = filter_rows(df, F.col("col_a") >= 2, F.col("col_b") <= 4).collect()
-    assert [r["col_c"] for r in out] == ["b"]
+    reviews = [("low", 3, 0), ("kept", 4, 12), ("busy", 5, 13), ("unrated", None, 1), ("unvoted", 5, None)]
+    df = spark.createDataFrame(reviews, "review_id string, star_rating int, total_votes int")
+    found = filter_rows(df, F.col("star_rating") >= 4, F.col("total_votes") <= 12).collect()
+    assert [row["review_id"] for row in found] == ["kept"]
 
 
 def test_array_flag_and_when(spark):
@@ -70,13 +71,12 @@ def test_transform_strings_nested(spark):
 
 
 def test_full_outer_join_keeps_both_keys(spark):
-    left = spark.createDataFrame([("a1", "b1"), ("a2", "b2"), ("a3", "b3"), (None, "bn")], "ColumnA string, ColumnB string")
-    right = spark.createDataFrame([("a1", "c1"), ("a2", "c2"), ("a4", "c4")], "ColumnA string, ColumnC string")
-    out = full_outer_join(left, right, "ColumnA")
-    assert out.columns == ["ColumnA", "ColumnB", "ColumnA_right", "ColumnC"]
-    got = sorted((tuple(r) for r in out.collect()), key=str)
-    assert len(got) == 5
-    assert ("a3", "b3", None, None) in got and (None, None, "a4", "c4") in got and (None, "bn", None, None) in got
+    reviewers = spark.createDataFrame([(7000007, 40), (81, 1), (None, 3)], "customer_id long, n_reviews int")
+    users = spark.createDataFrame([(7000007, "hot@example.org"), (99, "idle@example.org")], "customer_id long, mail string")
+    out = full_outer_join(reviewers, users, "customer_id")
+    assert out.columns == ["customer_id", "n_reviews", "customer_id_right", "mail"]
+    expected = {(7000007, 40, 7000007, "hot@example.org"), (81, 1, None, None), (None, 3, None, None), (None, None, 99, "idle@example.org")}
+    assert {tuple(row) for row in out.collect()} == expected
 
 
 def test_join_streams_batch_equivalent(spark):
@@ -89,12 +89,13 @@ def test_join_streams_batch_equivalent(spark):
 
 
 def test_dedup_and_latest(spark):
-    df = spark.createDataFrame([("r1", "A", 1), ("r2", "B", 2), ("r3", "A", 3)], "row string, code string, t int")
-    assert dedup_by_key(df, ["code"]).count() == 2
-    latest = {r["code"]: r["row"] for r in dedup_by_key(df, ["code"], order_by=["t"]).collect()}
-    assert latest == {"A": "r3", "B": "r2"}
-    ties = spark.createDataFrame([("k", 1, 1, "x"), ("k", 1, 2, "y")], "k string, a int, b int, v string")
-    assert latest_by_key(ties, "k", ["a", "b"]).first()["v"] == "y"
+    cells = [("42", "mail", 10, "old@example.org"), ("42", "mail", 30, "new@example.org"), ("42", "name", 20, "Ann"), ("43", "mail", 5, None)]
+    df = spark.createDataFrame(cells, "row_key string, qualifier string, cell_ts int, cell_value string")
+    assert dedup_by_key(df, ["row_key", "qualifier"]).count() == 3
+    newest = dedup_by_key(df, ["row_key", "qualifier"], order_by=["cell_ts"]).where("qualifier = 'mail'")
+    assert {row["row_key"]: row["cell_value"] for row in newest.collect()} == {"42": "new@example.org", "43": None}
+    resent = spark.createDataFrame([("R1", 8, 1, "first"), ("R1", 8, 2, "second")], "review_id string, msg_ts int, msg_offset int, body string")
+    assert latest_by_key(resent, "review_id", ["msg_ts", "msg_offset"]).first()["body"] == "second"
 
 
 def test_collect_keys_sorted_distinct(spark):
@@ -171,9 +172,9 @@ def test_parse_tsv_records_generic(spark):
 def test_parse_compact_dates(spark):
     from tidepool.operators.records import parse_dates
 
-    df = spark.createDataFrame([("20200401",), ("20200501",), ("20260231",), ("2020-06-01",), (None,)], "dates string")
-    got = [r["dates"] for r in parse_dates(df, "dates").collect()]
-    assert got == [datetime.date(2020, 4, 1), datetime.date(2020, 5, 1), None, None, None]
+    published = [("20240229", datetime.date(2024, 2, 29)), ("20230229", None), ("2026-03-31", None), ("", None), (None, None)]
+    df = spark.createDataFrame([(text,) for text, _ in published], "published string")
+    assert [row["published"] for row in parse_dates(df, "published").collect()] == [date for _, date in published]
 
 
 def test_scan_json_files_and_flatten(spark, scratch):

@@ -32,3 +32,31 @@ def strip_json_whitespace(text: Column | str) -> Column:
 def strip_line_end(text: Column | str) -> Column:
     """Remove one trailing ``\\n`` or ``\\r\\n`` from a line."""
     return F.regexp_replace(_as_col(text), r"\r?\n\z", "")
+
+
+def parse_object(text: Column | str, fields: dict[str, str]) -> Column:
+    """The ``fields`` (name to type) of a text that is exactly one JSON object, else null.
+
+    White space may surround the object; unknown fields are ignored and of repeated ones the last
+    counts.  The text is parsed once, as the first of two elements of an array whose second is a
+    mark, so text after the object, a second object or text that closes the array gives no object.
+    Declare fields as ``variant`` unless a value of another JSON type makes the whole text invalid.
+    """
+    inner = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
+    wrapped = F.concat(F.lit('{"_objects":['), _as_col(text), F.lit(',{"_last":true}]}'))
+    schema = f"_objects array<struct<{inner}, _last boolean>>, _corrupt_record string"
+    options = {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    framed = strip_json_whitespace(text)
+
+    def first(parsed: Column) -> Column:
+        objects = parsed["_objects"]
+        whole = parsed["_corrupt_record"].isNull() & (F.size(objects) == 2) & F.get(objects, F.lit(1))["_last"]
+        return F.when(whole, F.get(objects, F.lit(0)))
+
+    parsed = F.when(framed.startswith("{") & framed.endswith("}"), F.from_json(wrapped, schema, options))
+    return F.get(F.transform(F.array(parsed), first), F.lit(0))
+
+
+def json_kind(value: Column) -> Column:
+    """The JSON type of a variant, such as ``BIGINT`` or ``STRING``; null for none."""
+    return F.schema_of_variant(value)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.functions.payload import decode_utf8, strip_json_whitespace
+from tidepool.functions.payload import decode_utf8, json_kind, parse_object, strip_line_end
 
 # The review fields in wire order, with their types in the JSON form.
 REVIEW_SCHEMA = T.StructType(
@@ -48,14 +48,19 @@ TSV_REVIEW_SCHEMA = T.StructType(
     ]
 )
 
-_CORRUPT = "_corrupt_record"
-# Parsing options: keep partial records, mark broken text, read offset-less dates as UTC.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "timeZone": "UTC"}
+# A date, or a date-time with its offset from UTC.
+REVIEW_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}:?[0-9]{2}))?\z"
 
 
-def _parse_schema(fields: list[str]) -> T.StructType:
-    wanted = set(fields)
-    return T.StructType([f for f in REVIEW_SCHEMA.fields if f.name in wanted] + [T.StructField(_CORRUPT, T.StringType())])
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A field's variant as its declared type; null if it is of another JSON type or out of range."""
+    if isinstance(kind, (T.IntegerType, T.LongType)):
+        return F.when(json_kind(value) == "BIGINT", F.try_variant_get(value, "$", kind.simpleString()))
+    text = F.when(json_kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    if isinstance(kind, T.StringType):
+        return text
+    instant = F.when(F.char_length(text) == 10, F.concat(text, F.lit("T00:00:00Z"))).otherwise(text)
+    return F.when(text.rlike(REVIEW_DATE), instant.try_cast(kind))
 
 
 def parse_review_json(
@@ -65,29 +70,15 @@ def parse_review_json(
 
     Output columns: ``keep`` columns, the review ``fields`` (default all 15, in wire order),
     ``parse_ok``.  Only the requested fields are converted, so a report that needs two small fields
-    never materializes review bodies.  The object check is cheap for well-formed rows; only rows the
-    JSON reader flags (a wrong-typed field, or broken text, which fails whatever fields are asked
-    for) are parsed a second time, to tell a wrong-typed field from broken text.
+    never materializes review bodies.  Every payload is parsed once.
     """
     keep = list(keep)
-    wanted = [f for f in REVIEW_FIELDS if fields is None or f in set(fields)]
-    schema = _parse_schema(wanted)
+    wanted = [f for f in REVIEW_SCHEMA.fields if fields is None or f.name in set(fields)]
     # The parse is the output of a generator: predicates on parsed fields cannot be pushed below a
     # generator, so Catalyst never copies the JSON parse into a filter and each payload is parsed once.
-    parsed = df.select(*keep, F.inline(F.array(F.struct(F.col(text).alias("_text"), F.from_json(text, schema, JSON_OPTIONS).alias("_j")))))
-    framed = strip_json_whitespace("_text")
-    ok = (
-        F.col("_j").isNotNull()
-        & framed.startswith("{")
-        & framed.endswith("}")
-        & (F.col("_j").getField(_CORRUPT).isNull() | F.try_parse_json("_text").isNotNull())
-    )
-    checked = parsed.select(*keep, "_j", F.coalesce(ok, F.lit(False)).alias("parse_ok"))
-    return checked.select(
-        *keep,
-        *[F.when(F.col("parse_ok"), F.col("_j").getField(f)).alias(f) for f in wanted],
-        "parse_ok",
-    )
+    review = parse_object(text, {f.name: "variant" for f in wanted})
+    parsed = df.select(*keep, F.inline(F.array(F.struct(review.alias("_j")))))
+    return parsed.select(*keep, *[_typed(F.col("_j")[f.name], f.dataType).alias(f.name) for f in wanted], F.col("_j").isNotNull().alias("parse_ok"))
 
 
 def parse_review_messages(
@@ -112,14 +103,12 @@ def valid_rating(rating: Column | str = "star_rating") -> Column:
 
 
 # A base-10 integer field of the tab-separated form.
-TSV_INTEGER = r"^[+-]?[0-9]+$"
+TSV_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def tsv_fields(text: Column | str) -> Column:
     """The tab-separated fields of a review line: one trailing ``\\n`` or ``\\r\\n`` removed, split at
     every tab with no quoting (a double quote is an ordinary character)."""
-    from tidepool.functions.payload import strip_line_end
-
     return F.split(strip_line_end(text), "\t", -1)
 
 

@@ -22,7 +22,7 @@ def latest_by_key(df: DataFrame, keys: str | Sequence[str], order_by: Sequence[s
     """One row per key: the row with the greatest ``order_by`` tuple (the smallest with ``keep="first"``).
 
     Done as one aggregation with ``max_by`` / ``min_by`` over a struct, so partial extremes are taken
-    before the shuffle; no sort of the whole input and no per-key row lists.
+    before the shuffle and no per-key row lists are built.  Rows are sorted by key within tasks.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     columns = [c for c in (columns or df.columns) if c not in keys]

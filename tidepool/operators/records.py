@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.functions.reviews import TSV_INTEGER
+
 
 def flatten_struct(df: DataFrame, column: str) -> DataFrame:
     """Promote one struct column's fields to top-level columns (one level); siblings are dropped."""
@@ -119,7 +121,7 @@ def parse_tsv_records(df: DataFrame, column: str, schema: T.StructType, keep: Se
         raw = F.get(F.col("_f"), i)
         v = F.when(raw != "", raw)
         if isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-            v = F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast(f.dataType))
+            v = F.when(v.rlike(TSV_INTEGER), v.try_cast(f.dataType))
         elif not isinstance(f.dataType, T.StringType):
             v = v.try_cast(f.dataType)
         out.append(v.alias(f.name))

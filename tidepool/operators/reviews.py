@@ -24,7 +24,8 @@ def current_reviews(parsed: DataFrame, columns: Sequence[str] = REVIEW_FIELDS) -
     wanted = [c for c in columns if c != "review_id"]
     extra = [c for c in VERSION_ORDER if c not in wanted]
     ok = parsed.where(F.col("parse_ok") & F.col("review_id").isNotNull()).select("review_id", *extra, *wanted)
-    return latest_by_key(ok, "review_id", list(VERSION_ORDER), columns=extra + wanted)
+    # Few reviews have versions to merge before the shuffle; partitioned first, the rows are sorted once.
+    return latest_by_key(ok.repartition("review_id"), "review_id", list(VERSION_ORDER), columns=extra + wanted)
 
 
 def quarantine_reason(value: Column | str = "value", parse_ok: Column | str = "parse_ok") -> Column:

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import split_words
-from tidepool.operators.sketches import heavy_hitters
 from tidepool.plans.reviews import current, parsed
-from tidepool.session import ship_package
 
 # Relative standard deviation of the distinct-count sketch; the report promises 5% at most.
 DISTINCT_RSD = 0.01
@@ -25,9 +23,9 @@ def approx_distinct_reviewers_by_category(spark: SparkSession, tables_dir: str)
 
 def approx_top_words(spark: SparkSession, tables_dir: str, top: int = 100, counters: int = 10_000) -> DataFrame:
     """Up to ``top`` most frequent non-empty body words of all messages, each count within T/``counters``."""
-    ship_package(spark)
     bodies = parsed(spark, tables_dir, "review_body").select(F.explode(split_words("review_body")).alias("word")).where(F.col("word") != "")
-    return heavy_hitters(bodies, "word", top, counters).select("word", "approx_n")
+    found = bodies.agg(F.expr(f"approx_top_k(word, {int(top)}, {int(counters)})").alias("top")).select(F.inline("top"))
+    return found.select(F.col("item").alias("word"), F.col("count").cast("double").alias("approx_n"))
 
 
 def approx_body_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

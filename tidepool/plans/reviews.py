@@ -17,7 +17,7 @@ from tidepool.operators.aggregates import collect_keys, rank_top
 from tidepool.operators.partitions import partition_by_key, partition_layout
 from tidepool.operators.reviews import current_reviews, quarantine_reason, redelivery_groups
 from tidepool.operators.text import count_by_key, top_words_per_group, word_frequency
-from tidepool.sources.tables import read_table, spread
+from tidepool.sources.tables import read_table
 
 ENVELOPE = ("partition_id", "msg_offset", "msg_ts")
 
@@ -28,7 +28,7 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parsed(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
     """All messages with the envelope, the parsed review ``fields`` (default all 15) and ``parse_ok``."""
-    return parse_review_messages(spread(messages(spark, tables_dir).select(*ENVELOPE, "value")), keep=ENVELOPE, fields=list(fields) or None)
+    return parse_review_messages(messages(spark, tables_dir).select(*ENVELOPE, "value"), keep=ENVELOPE, fields=list(fields) or None)
 
 
 def current(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:

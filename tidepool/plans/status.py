@@ -11,60 +11,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.payload import strip_json_whitespace
+from tidepool.functions.payload import json_kind, parse_object, strip_json_whitespace
 from tidepool.operators.aggregates import latest_by_key
 from tidepool.sources.json_lines import parse_json_lines
 from tidepool.sources.tables import read_table
 
 # Compact publication dates: exactly eight digits, read as year, month, day.
-COMPACT_DATE = r"^[0-9]{8}$"
+COMPACT_DATE = r"\A[0-9]{8}\z"
 COMPACT_DATE_FORMAT = "yyyyMMdd"
-CREATED_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+CREATED_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "status_events")
 
 
-def _kind(v: Column, path: str) -> Column:
-    """The JSON type of the value at ``path`` (such as ``BIGINT`` or ``STRING``), null when absent."""
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
-
-
-def _text(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, path, "string")
-
-
 def compact_date(text: Column) -> Column:
     """``yyyyMMdd`` text to a date; null for anything else, impossible dates included."""
     return F.when(text.rlike(COMPACT_DATE), F.try_to_date(text, COMPACT_DATE_FORMAT))
 
 
+# A JSON text up to its next number outside strings, and that number.
+BARE_NUMBER = r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
 def data_fields(line: str) -> Column:
-    """The line's ``data`` object as a map of texts: strings as written, numbers as their JSON text
-    (read from the line itself, so ``6.0`` stays ``6.0``), null for a missing or null data object."""
-    return F.from_json(F.col(line), "data map<string,string>").getField("data")
+    """The line's ``data`` object as a map of texts: strings as they are, numbers as written, null for
+    a missing or null data object."""
+    quoted = F.regexp_replace(F.col(line), BARE_NUMBER, '$1"$2"')
+    return F.from_json(quoted, "data map<string,string>").getField("data")
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
     """Lines that are JSON objects: ``line``, ``id`` (null unless valid), ``published_raw`` (string
     publishedAt), ``published_date`` and the raw ``status``, ``amount``, ``createdAt`` texts."""
-    v = F.col("_v")
+    event = parse_object("value", {"id": "variant", "publishedAt": "variant"})
     # Parsed as a generator's output so that predicates on parsed values stay above the parse.
-    parsed = lines.select(F.inline(F.array(F.struct(
-        F.col("value").alias("line"), F.try_parse_json("value").alias("_v"), data_fields("value").alias("_d")
-    ))))
-    objects = parsed.where(F.col("_v").isNotNull() & strip_json_whitespace("line").startswith("{"))
-    id_kind = _kind(v, "$.id")
-    id_text = _text(v, "$.id")
-    ident = (
-        F.when(id_kind == "BIGINT", F.try_variant_get(v, "$.id", "bigint"))
-        .when((id_kind == "STRING") & id_text.rlike("^[0-9]+$"), id_text.try_cast("bigint"))
-    )
-    pub_raw = F.when(_kind(v, "$.publishedAt") == "STRING", _text(v, "$.publishedAt"))
-    return objects.select(
+    parsed = lines.select(F.inline(F.array(F.struct(F.col("value").alias("line"), event.alias("_e"), data_fields("value").alias("_d")))))
+    ident, published = F.col("_e.id"), F.col("_e.publishedAt")
+    id_text = F.try_variant_get(ident, "$", "string")
+    valid_id = (json_kind(ident) == "BIGINT") | ((json_kind(ident) == "STRING") & id_text.rlike(r"\A[0-9]+\z"))
+    pub_raw = F.when(json_kind(published) == "STRING", F.try_variant_get(published, "$", "string"))
+    return parsed.where(F.col("_e").isNotNull()).select(
         "line",
-        ident.alias("id"),
+        F.when(valid_id, id_text.try_cast("bigint")).alias("id"),
         pub_raw.alias("published_raw"),
         compact_date(pub_raw).alias("published_date"),
         F.col("_d").getItem("status").alias("status"),
@@ -95,7 +85,7 @@ def status_amount_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = latest_events(events(spark, tables_dir))
     status = F.lower(F.trim(F.col("status")))
     created = F.when(F.col("createdAt").rlike(CREATED_DATE), F.try_to_date(F.col("createdAt"), "yyyy-MM-dd"))
-    amount = F.col("amount").try_cast("decimal(20,2)")
+    amount = F.col("amount").try_cast("decimal(28,10)")
     rows = kept.select(status.alias("status"), created.alias("created_day"), amount.alias("amount"))
     agg = rows.groupBy("status", "created_day").agg(F.count(F.lit(1)).alias("n_events"), F.sum("amount").alias("total_amount"))
     return agg.select("status", "created_day", "n_events", F.col("total_amount").cast("decimal(20,2)"))
@@ -111,8 +101,7 @@ def status_events_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per non-empty line with the data object's keys as string columns, sorted by name."""
     lines = events(spark, tables_dir).where(F.length(strip_json_whitespace("value")) > 0)
     keys = data_keys(lines)
-    is_obj = strip_json_whitespace("value").startswith("{") & F.try_parse_json("value").isNotNull()
-    rows = lines.select(F.when(is_obj, data_fields("value")).alias("_d"))
+    rows = lines.select(F.when(parse_object("value", {"id": "variant"}).isNotNull(), data_fields("value")).alias("_d"))
     return rows.select(*[F.col("_d").getItem(k).alias(k) for k in keys])
 
 

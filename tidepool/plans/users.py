@@ -83,7 +83,7 @@ def user_mail_lookup(spark: SparkSession, tables_dir: str, batch_size: int = 100
 
 
 # Row keys that a customer id written as plain decimal text can equal.
-DECIMAL_KEY = r"^(0|[1-9][0-9]*)$"
+DECIMAL_KEY = r"\A(0|[1-9][0-9]*)\z"
 
 
 def user_mail_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,16 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` of ``tables_dir``; Catalyst prunes its columns and pushes filters into the scan."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots before heavy per-row work when it has fewer splits than slots.
-
-    A table stored as a few large row groups scans as a few tasks; parsing every payload in one task
-    would leave the cluster idle.  A large table already scans as many splits, so it is returned as
-    is and no shuffle is added.  Only the split count of the planned scan is consulted, no data.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)

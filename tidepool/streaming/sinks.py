@@ -7,6 +7,7 @@ takes a checkpoint folder; a query restarted on the same checkpoint continues wh
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -67,6 +68,14 @@ def await_done(query: StreamingQuery, timeout_s: float | None = None) -> Streami
     return query
 
 
+def fail_if_late(query: StreamingQuery) -> StreamingQuery:
+    """Raise if the reported micro-batches of ``query`` dropped rows behind the watermark."""
+    late = sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress for state in json.loads(progress.json)["stateOperators"])
+    if late:
+        raise ValueError(f"{late} rows came later than the watermark allows; choose a longer delay")
+    return query
+
+
 def append_parquet(df: DataFrame, path: str, checkpoint: str, trigger: str | None, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
     """Append each micro-batch's new rows to a Parquet folder.
 
