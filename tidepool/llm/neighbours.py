@@ -67,7 +67,9 @@ def _search_block(k: int, trees: int, share: float):
             asked = np.stack(queries["vector"]).astype(np.float64)
             asked_lengths = np.sqrt((asked * asked).sum(axis=1))
             forest = HashForest(units, trees)
-            matches = forest.candidates(asked / asked_lengths[:, None], int(np.ceil(share * trees * len(units))))
+            # A tree holds each row once, so this many matches are over k different rows.
+            wanted = trees * max(k + 1, int(np.ceil(share * len(units))))
+            matches = forest.candidates(asked / asked_lengths[:, None], wanted)
             for own, vector, length, rows in zip(queries["id"], asked, asked_lengths, matches, strict=True):
                 rows = rows[ids[rows] != own]
                 near = units[rows] @ (vector / length)
@@ -86,7 +88,7 @@ def usable(vector: str) -> Column:
     return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
 
 
-def nearest_neighbours(points: DataFrame, queries: DataFrame, k: int = 5, trees: int = 16, share: float = 0.06, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def nearest_neighbours(points: DataFrame, queries: DataFrame, k: int = 5, trees: int = 16, share: float = 0.12, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` rows of ``points`` with the largest cosine to each row of ``queries``.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact cosine; ties go to the
