@@ -8,6 +8,9 @@ from __future__ import annotations
 import datetime
 import json
 import os
+import shutil
+import zlib
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tidepool.session import ship_package
 from tidepool.sources.topic import TOPIC_SCHEMA, archive_topic, read_topic_archive
-from tidepool.sources.user_store import CellFileStore
+from tidepool.sources.user_store import write_keyed_store
 from tidepool.streaming import jobs
-from tidepool.streaming.sinks import AVAILABLE_NOW, await_done, latest_version
+from tidepool.streaming.sinks import AVAILABLE_NOW, await_done, latest_version, run_micro_batches
 
 T0 = datetime.datetime(2026, 3, 1, 0, 0)
 
@@ -145,13 +148,35 @@ def _cells(path):
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema), f"{path}/cells.parquet")
 
 
+def _user_store(spark, scratch, keys_per_bucket=1):
+    _cells(f"{scratch}/cells")
+    return write_keyed_store(spark.read.parquet(f"{scratch}/cells"), f"{scratch}/store", keys_per_bucket=keys_per_bucket)
+
+
+def test_store_request_reads_only_the_buckets_of_its_keys(spark, scratch):
+    store = _user_store(spark, scratch)
+    wanted = {b"1": b" New@Example.com ", b"2": None, b"03": b"zero@example.com"}
+    assert store.open().get_many([*wanted, b"3"]) == wanted
+    bucket = {key: zlib.crc32(key) % store.buckets for key in wanted}
+    assert len(set(bucket.values())) > 1
+    for key, value in wanted.items():
+        # A copy of the store where reading any other bucket fails.
+        alone = f"{scratch}/only-{key.decode()}"
+        shutil.copytree(f"{scratch}/store/bucket={bucket[key]}", f"{alone}/bucket={bucket[key]}")
+        for other in set(range(store.buckets)) - {bucket[key]}:
+            os.makedirs(f"{alone}/bucket={other}")
+            with open(f"{alone}/bucket={other}/part.parquet", "w") as broken:
+                broken.write("made up: not a Parquet file")
+        assert replace(store, path=f"file://{alone}").get_many([key]) == {key: value}
+
+
 def test_enrich_one_row_per_message(spark, scratch):
     ship_package(spark)
-    src, out, cp, store = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp", f"{scratch}/store"
-    _cells(store)
+    src, out, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
+    store = _user_store(spark, scratch)
     add_file(spark, src, [msg(0, review("R1", 1)), msg(1, review("R2", 2)), msg(2, review("R3", 3))])
     add_file(spark, src, [msg(3, review("R4", 1)), msg(4, review("R5", 1)), msg(5, b"{}")])
-    await_done(jobs.enrich_reviews(stream_of(spark, src), lambda: CellFileStore(store), out, cp, AVAILABLE_NOW), 300)
+    await_done(jobs.enrich_reviews(stream_of(spark, src), lambda: store, out, cp, AVAILABLE_NOW), 300)
     df = spark.read.parquet(out)
     assert df.columns[0] == "customer_id" and df.columns[-2:] == ["current_tsp", "mail"] and len(df.columns) == 17
     got = sorted((r["review_id"], r["mail"]) for r in df.collect())
@@ -162,11 +187,10 @@ def test_lookup_does_not_depend_on_batch_size(spark, scratch):
     from tidepool.sources.user_store import lookup_by_key
 
     ship_package(spark)
-    store = f"{scratch}/store"
-    _cells(store)
+    store = _user_store(spark, scratch)
     keys = spark.createDataFrame([("1",), ("2",), ("3",), ("03",), (None,)], "customer_id string").repartition(3)
     for size in (1, 2, 100):
-        got = sorted((r["customer_id"], r["mail"]) for r in lookup_by_key(keys, "customer_id", lambda: CellFileStore(store), "mail", size).collect())
+        got = sorted((r["customer_id"], r["mail"]) for r in lookup_by_key(keys, "customer_id", lambda: store, "mail", size).collect())
         assert got == [("03", "zero@example.com"), ("1", " New@Example.com "), ("2", None)]
 
 
@@ -276,13 +300,37 @@ def test_lookup_cache_size_does_not_change_answers(spark, scratch):
     from tidepool.sources.user_store import lookup_by_key
 
     ship_package(spark)
-    store = f"{scratch}/store"
-    _cells(store)
+    store = _user_store(spark, scratch)
     rows = [(str(k),) for k in [1, 2, 3, 1, 1, 2, 3, 3, 1, 2] * 30]
     keys = spark.createDataFrame(rows, "customer_id string").repartition(2)
     runs = []
     for size in (1, 2, 100_000):
-        got = lookup_by_key(keys, "customer_id", lambda: CellFileStore(store), "mail", batch_size=2, cache_size=size)
+        got = lookup_by_key(keys, "customer_id", lambda: store, "mail", batch_size=2, cache_size=size)
         runs.append(sorted((r["customer_id"], r["mail"] or "") for r in got.collect()))
     # Keys 1 and 2 have rows (7 of every 10 rows), key 3 has none.
     assert runs[0] == runs[1] == runs[2] and len(runs[0]) == 210
+
+
+def test_micro_batches_run_on_a_cadence_until_stopped(spark, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    add_file(spark, src, [msg(0, review("R1", 1))])
+    writer = stream_of(spark, src).select("msg_offset").writeStream.format("parquet").option("path", out)
+    query = run_micro_batches(writer, f"{scratch}/cp", every="1 second")
+    try:
+        query.processAllAvailable()
+        add_file(spark, src, [msg(1, review("R2", 2))])
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert sorted(row[0] for row in spark.read.parquet(out).collect()) == [0, 1]
+
+
+def test_word_counts_write_changed_words_only(spark, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    add_file(spark, src, [msg(0, review("R1", 1, body="good thing"))])
+    add_file(spark, src, [msg(1, review("R2", 1, body="good day"))])
+    await_done(jobs.word_counts(stream_of(spark, src), out, f"{scratch}/cp", AVAILABLE_NOW))
+    written = sorted((row["batch_id"], row["word"], row["n"]) for row in spark.read.parquet(out).collect())
+    assert written == [(0, "good", 1), (0, "thing", 1), (1, "day", 1), (1, "good", 2)]
+    assert sorted(map(tuple, jobs.read_word_counts(spark, out).collect())) == [("day", 1), ("good", 2), ("thing", 1)]

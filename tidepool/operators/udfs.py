@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Built-in SQL function names a user function must not shadow (doing so replaces them session-wide).
-_PROTECTED = {"upper", "lower", "trim", "length", "concat", "substring", "replace", "split"}
+
+def _refuse_builtin(spark: SparkSession, name: str) -> None:
+    if name.lower() in {row[0] for row in spark.sql("SHOW SYSTEM FUNCTIONS").collect()}:
+        raise ValueError(f"{name!r} would replace a built-in SQL function; choose another name")
 
 
 def register_string_udf(spark: SparkSession, name: str, fn: Callable[[pd.Series], pd.Series]):
@@ -19,8 +21,7 @@ def register_string_udf(spark: SparkSession, name: str, fn: Callable[[pd.Series]
     The function gets whole Arrow batches as pandas Series.  Names of built-in functions are refused
     so a registration never changes what existing SQL means.
     """
-    if name.lower() in _PROTECTED:
-        raise ValueError(f"{name!r} would replace a built-in SQL function; choose another name")
+    _refuse_builtin(spark, name)
     vectorized = F.pandas_udf(fn, T.StringType())
     return spark.udf.register(name, vectorized)
 
@@ -40,6 +41,7 @@ def apply_records_udf(
     out: str,
 ) -> DataFrame:
     """Register ``fn`` (array -> array of structs, vectorized) as ``sql_name`` and apply it to ``column``."""
+    _refuse_builtin(spark, sql_name)
     vectorized = F.pandas_udf(fn, T.ArrayType(element_schema))
     spark.udf.register(sql_name, vectorized)
     return df.withColumn(out, F.call_function(sql_name, F.col(column)))

@@ -21,3 +21,10 @@ TAG_MATCH_COUNTS_SQL = """
 SELECT parameter_type, count(*) AS n_sets, count(*) FILTER (WHERE coalesce(list_contains(column_match, 'aa'), false)) AS n_match
 FROM tag_sets GROUP BY 1
 """
+
+TAG_CODE_REPEATS_SQL = """
+SELECT tag_set_id, code, CAST(count(*) AS INTEGER) AS n, CAST(min(pos) AS INTEGER) AS first_pos
+FROM (SELECT line, tag_set_id, generate_subscripts(codes, 1) - 1 AS pos, unnest(codes) AS code
+      FROM (SELECT row_number() OVER () AS line, tag_set_id, codes FROM tag_sets))
+GROUP BY line, tag_set_id, code
+"""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tidepool.functions.reviews import valid_rating
 from tidepool.operators.joins import full_outer_join
 from tidepool.plans.reviews import current, parsed
+from tidepool.session import ship_package, work_dir
 from tidepool.sources.tables import read_table
-from tidepool.sources.user_store import CellFileStore, current_mail, lookup_by_key, store_row_keys
+from tidepool.sources.user_store import bucket_of, current_mail, lookup_by_key, store_row_keys, write_keyed_store
 
 # White space removed around a stored mail address before its domain is taken.
 MAIL_PADDING = " \t\r\n"
@@ -70,16 +71,15 @@ def reviewers_users_full_join(spark: SparkSession, tables_dir: str) -> DataFrame
 def user_mail_lookup(spark: SparkSession, tables_dir: str, batch_size: int = 1000) -> DataFrame:
     """Mail of every distinct customer id in the topic, fetched by batched multi-key store reads.
 
-    The distinct ids are spread over tasks; each task opens one store client, reads its ids in
-    requests of ``batch_size`` keys and closes the client.
+    The distinct ids are dealt to tasks as the store deals its keys to buckets, so that a request of
+    ``batch_size`` keys opens few of them; each task opens one store client and closes it at the end.
     """
-    from tidepool.session import ship_package
-
     ship_package(spark)
     keys = parsed(spark, tables_dir, "customer_id").where(F.col("customer_id").isNotNull()).select(_customer_text().alias("customer_id")).distinct()
-    keys = keys.sortWithinPartitions("customer_id")
-    path = f"{tables_dir.rstrip('/')}/user_cells.parquet"
-    return lookup_by_key(keys, "customer_id", lambda: CellFileStore(path), "mail", batch_size)
+    store = write_keyed_store(cells(spark, tables_dir), work_dir(spark, "user-store"))
+    bucket = bucket_of(F.col("customer_id"), store.buckets)
+    dealt = keys.repartition(bucket).sortWithinPartitions(bucket, "customer_id")
+    return lookup_by_key(dealt, "customer_id", lambda: store, "mail", batch_size)
 
 
 # Row keys that a customer id written as plain decimal text can equal.

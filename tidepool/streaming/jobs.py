@@ -19,7 +19,7 @@ from tidepool.functions.reviews import REVIEW_FIELDS, REVIEW_SCHEMA, parse_revie
 from tidepool.functions.text import split_words
 from tidepool.operators.aggregates import latest_by_key
 from tidepool.operators.reviews import VERSION_ORDER
-from tidepool.sources.user_store import lookup_by_key
+from tidepool.sources.user_store import lookup_by_key, stored_values
 from tidepool.streaming.sinks import append_by_batch, append_parquet, for_each_batch, restate_table
 
 INGEST_TRIGGER = "10 seconds"
@@ -129,9 +129,7 @@ def enrich_reviews_by_join(stream: DataFrame, cells: DataFrame) -> DataFrame:
     Same output as ``enrich_reviews_stream``.  The static side holds one row per stored row key
     with its newest mail; Spark re-reads it every micro-batch, so store changes are picked up.
     """
-    from tidepool.sources.user_store import current_mail, store_row_keys
-
-    users = store_row_keys(cells).join(current_mail(cells), "row_key", "left")
+    users = stored_values(cells).select(F.col("row_key").cast("string").alias("row_key"), F.col("cell_value").cast("string").alias("mail"))
     reviews = typed_reviews_stream(stream).where(F.col("customer_id").isNotNull())
     joined = reviews.join(users, F.col("customer_id").cast("string") == users["row_key"], "inner")
     return joined.select("customer_id", *[c for c in REVIEW_FIELDS if c != "customer_id"], INGEST_TIME, "mail")
@@ -193,7 +191,13 @@ def word_counts_stream(stream: DataFrame) -> DataFrame:
 
 
 def word_counts(stream: DataFrame, table_path: str, checkpoint: str, trigger: str | None = INGEST_TRIGGER) -> StreamingQuery:
-    return restate_table(word_counts_stream(stream), table_path, checkpoint, trigger)
+    """Write the words whose count changed after every micro-batch; ``read_word_counts`` gives the current counts."""
+    return append_by_batch(word_counts_stream(stream), table_path, checkpoint, trigger, mode="update")
+
+
+def read_word_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest count of every word that ``word_counts`` wrote."""
+    return spark.read.parquet(table_path).groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
 
 
 def drop_redeliveries_stream(stream: DataFrame, delay: str) -> DataFrame:

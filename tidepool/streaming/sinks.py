@@ -88,7 +88,7 @@ def append_parquet(df: DataFrame, path: str, checkpoint: str, trigger: str | Non
     return start(w, trigger, checkpoint)
 
 
-def append_by_batch(df: DataFrame, path: str, checkpoint: str, trigger: str | None, batch_column: str = "batch_id") -> StreamingQuery:
+def append_by_batch(df: DataFrame, path: str, checkpoint: str, trigger: str | None, batch_column: str = "batch_id", mode: str = "append") -> StreamingQuery:
     """Append each micro-batch to ``path/<batch_column>=<id>``, so every row carries its batch id.
 
     A batch re-run after a failure overwrites its own folder only, which keeps the output
@@ -98,26 +98,27 @@ def append_by_batch(df: DataFrame, path: str, checkpoint: str, trigger: str | No
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/{batch_column}={batch_id}")
 
-    return start(df.writeStream.outputMode("append").foreachBatch(write), trigger, checkpoint)
+    return start(df.writeStream.outputMode(mode).foreachBatch(write), trigger, checkpoint)
 
 
 def restate_table(df: DataFrame, path: str, checkpoint: str, trigger: str | None, mode: str = "complete") -> StreamingQuery:
     """Rewrite ``path`` with the full result after every micro-batch (complete output mode).
 
-    Each batch writes a new version folder ``path/v=<batch id>``; ``latest_version`` reads the
-    newest one, so a reader never sees a half-written table.
+    Each batch writes a new version folder ``path/v=<batch id>`` and then notes in ``path-finished``
+    that it is complete; ``latest_version`` reads the newest complete one.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/v={batch_id:012d}")
+        batch.sparkSession.range(batch_id, batch_id + 1, numPartitions=1).write.mode("append").parquet(f"{path}-finished")
 
     return start(df.writeStream.outputMode(mode).foreachBatch(write), trigger, checkpoint)
 
 
 def latest_version(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version written by ``restate_table``."""
-    versions = spark.read.parquet(path).select(F.max("v").alias("v")).first()["v"]
-    return spark.read.parquet(f"{path}/v={int(versions):012d}")
+    newest = spark.read.parquet(f"{path}-finished").agg(F.max("id")).first()[0]
+    return spark.read.parquet(f"{path}/v={newest:012d}")
 
 
 def for_each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, trigger: str | None, mode: str = "append") -> StreamingQuery:
