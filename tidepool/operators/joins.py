@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def full_outer_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:
     """Equi-join keeping unmatched rows of both sides; both key columns survive, null keys never match.
 
-    If both sides name the key alike, the right key is renamed ``<key>_right``.  Spark plans a
-    sort-merge join on the key; adaptive execution splits a skewed key's partition.
+    If both sides name the key alike, the right key is renamed ``<key>_right``.  Spark does not
+    split a skewed key of a full outer join, so aggregate each side by its key first where rows repeat.
     """
     right_key = right_key or left_key
     if right_key == left_key:
