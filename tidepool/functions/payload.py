@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,29 +36,66 @@ def strip_line_end(text: Column | str) -> Column:
     return F.regexp_replace(_as_col(text), r"\r?\n\z", "")
 
 
-def parse_object(text: Column | str, fields: dict[str, str]) -> Column:
-    """The ``fields`` (name to type) of a text that is exactly one JSON object, else null.
+def _parse_framed(text: Column | str, element: str, is_last: Callable[[Column], Column]) -> Column:
+    """The text's one JSON object as type ``element``, else null.
 
-    White space may surround the object; unknown fields are ignored and of repeated ones the last
-    counts.  The text is parsed once, as the first of two elements of an array whose second is a
-    mark, so text after the object, a second object or text that closes the array gives no object.
-    Declare fields as ``variant`` unless a value of another JSON type makes the whole text invalid.
+    The text is parsed once, as the first of two elements of an array whose second is a mark
+    (``is_last``), so text after the object, a second object or text that closes the array gives
+    no object.
     """
-    inner = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
     wrapped = F.concat(F.lit('{"_objects":['), _as_col(text), F.lit(',{"_last":true}]}'))
-    schema = f"_objects array<struct<{inner}, _last boolean>>, _corrupt_record string"
+    schema = f"_objects array<{element}>, _corrupt_record string"
     options = {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     framed = strip_json_whitespace(text)
 
     def first(parsed: Column) -> Column:
         objects = parsed["_objects"]
-        whole = parsed["_corrupt_record"].isNull() & (F.size(objects) == 2) & F.get(objects, F.lit(1))["_last"]
+        whole = parsed["_corrupt_record"].isNull() & (F.size(objects) == 2) & is_last(F.get(objects, F.lit(1)))
         return F.when(whole, F.get(objects, F.lit(0)))
 
     parsed = F.when(framed.startswith("{") & framed.endswith("}"), F.from_json(wrapped, schema, options))
     return F.get(F.transform(F.array(parsed), first), F.lit(0))
 
 
+def parse_object(text: Column | str, fields: dict[str, str]) -> Column:
+    """The ``fields`` (name to type) of a text that is exactly one JSON object, else null.
+
+    White space may surround the object; unknown fields are ignored and of repeated ones the last
+    counts.  Declare fields as ``variant`` unless a value of another JSON type makes the whole text
+    invalid.
+    """
+    inner = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
+    return _parse_framed(text, f"struct<{inner}, _last boolean>", lambda mark: mark["_last"])
+
+
+def parse_any_object(text: Column | str) -> Column:
+    """All fields of a text that is exactly one JSON object, as an array of (key, variant value), else null.
+
+    Of a repeated field only the last value is kept.
+    """
+    entries = F.map_entries(_parse_framed(text, "map<string, variant>", lambda mark: F.array_contains(F.map_keys(mark), "_last")))
+
+    def last_of_each(entries: Column) -> Column:
+        names = F.transform(entries, lambda e: e["key"])
+        later = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(later)
+
+    return F.get(F.transform(F.array(entries), last_of_each), F.lit(0))
+
+
 def json_kind(value: Column) -> Column:
     """The JSON type of a variant, such as ``BIGINT`` or ``STRING``; null for none."""
     return F.schema_of_variant(value)
+
+
+def json_type(value: Column) -> Column:
+    """A variant's type by its JSON name: string, number, boolean, object, array or null."""
+    kind = json_kind(value)
+    return (
+        F.when(kind.isNull() | (kind == "VOID"), "null")
+        .when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind.startswith("OBJECT"), "object")
+        .when(kind.startswith("ARRAY"), "array")
+        .otherwise("number")
+    )

@@ -52,7 +52,7 @@ TSV_REVIEW_SCHEMA = T.StructType(
 REVIEW_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}:?[0-9]{2}))?\z"
 
 
-def _typed(value: Column, kind: T.DataType) -> Column:
+def typed_value(value: Column, kind: T.DataType) -> Column:
     """A field's variant as its declared type; null if it is of another JSON type or out of range."""
     if isinstance(kind, (T.IntegerType, T.LongType)):
         return F.when(json_kind(value) == "BIGINT", F.try_variant_get(value, "$", kind.simpleString()))
@@ -78,7 +78,7 @@ def parse_review_json(
     # generator, so Catalyst never copies the JSON parse into a filter and each payload is parsed once.
     review = parse_object(text, {f.name: "variant" for f in wanted})
     parsed = df.select(*keep, F.inline(F.array(F.struct(review.alias("_j")))))
-    return parsed.select(*keep, *[_typed(F.col("_j")[f.name], f.dataType).alias(f.name) for f in wanted], F.col("_j").isNotNull().alias("parse_ok"))
+    return parsed.select(*keep, *[typed_value(F.col("_j")[f.name], f.dataType).alias(f.name) for f in wanted], F.col("_j").isNotNull().alias("parse_ok"))
 
 
 def parse_review_messages(

@@ -206,3 +206,41 @@ FROM (SELECT review_id, count(DISTINCT msg_ts) AS n_versions, count(*) AS n_mess
         arg_max({{'h': helpful_votes, 't': total_votes}}, (msg_ts, partition_id, msg_offset)) AS l
       FROM {_P} WHERE parse_ok AND review_id IS NOT NULL GROUP BY review_id HAVING count(DISTINCT msg_ts) > 1)
 """
+
+_FIELDS = """marketplace, customer_id, review_id, product_id, product_parent, product_title, product_category, star_rating, helpful_votes,
+  total_votes, vine, verified_purchase, review_headline, review_body, review_date"""
+
+
+def _line_integer(i: int, kind: str) -> str:
+    return f"CASE WHEN regexp_full_match(f[{i}], '-?[0-9]+') THEN TRY_CAST(f[{i}] AS {kind}) END"
+
+
+# The newest version of every review over both topics.
+REVIEW_MASTER_TABLE_SQL = f"""
+SELECT {_FIELDS}, msg_ts AS updated_at, source FROM (
+  SELECT {_FIELDS}, msg_ts, partition_id, msg_offset, 'json' AS source FROM {_P} WHERE parse_ok
+  UNION ALL
+  SELECT nullif(f[1], ''), {_line_integer(2, "BIGINT")}, nullif(f[3], ''), nullif(f[4], ''), {_line_integer(5, "INTEGER")}, nullif(f[6], ''),
+    nullif(f[7], ''), {_line_integer(8, "INTEGER")}, {_line_integer(9, "INTEGER")}, {_line_integer(10, "INTEGER")}, nullif(f[11], ''),
+    nullif(f[12], ''), nullif(f[13], ''), nullif(f[14], ''),
+    CASE WHEN regexp_full_match(f[15], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(TRY_CAST(f[15] AS DATE) AS TIMESTAMP) END,
+    msg_ts, partition_id, msg_offset, 'tsv'
+  FROM ({TSV_LINES_SQL}) WHERE len(f) >= 15)
+WHERE review_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY msg_ts DESC, source, partition_id DESC, msg_offset DESC) = 1
+"""
+
+_KEPT = ", ".join(f"{{'field': '{name.strip()}', 'kept': {name.strip()} IS NOT NULL}}" for name in _FIELDS.split(","))
+
+# Fields by JSON type, from each payload's own keys and the declared fields it lacks.
+REVIEW_FIELD_TYPES_SQL = f"""
+WITH p AS (SELECT *, CAST(decode(value) AS JSON) AS js, [{_KEPT}] AS declared FROM {_P} WHERE parse_ok),
+present AS (SELECT *, unnest(json_keys(js)) AS field FROM p),
+typed AS (SELECT msg_ts, field, json_type(js, '$."' || field || '"') AS kind,
+            coalesce(list_filter(declared, lambda d: d.field = present.field)[1].kept, false) AS kept FROM present
+          UNION ALL
+          SELECT msg_ts, d.field, 'missing', true FROM (SELECT msg_ts, js, unnest(declared) AS d FROM p) WHERE NOT list_contains(json_keys(js), d.field))
+SELECT field, CASE WHEN kind IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN 'number' WHEN kind = 'VARCHAR' THEN 'string' ELSE lower(kind) END AS json_type,
+  count(*) AS n_messages, count(*) FILTER (WHERE kind <> 'NULL' AND NOT kept) AS n_lost, min(msg_ts) AS first_ts, max(msg_ts) AS last_ts
+FROM typed GROUP BY 1, 2
+"""

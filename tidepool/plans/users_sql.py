@@ -54,3 +54,22 @@ SELECT row_key, rule FROM (
   FROM (SELECT row_key, mail, trim(mail, ' ' || chr(9) || chr(13) || chr(10)) AS t FROM ({USER_MAIL_LATEST_SQL})))
 WHERE rule IS NOT NULL
 """
+
+_MESSAGE_COLUMNS = """p.partition_id, p.msg_offset, p.msg_ts, p.marketplace, p.customer_id, p.review_id, p.product_id, p.product_parent, p.product_title,
+  p.product_category, p.star_rating, p.helpful_votes, p.total_votes, p.vine, p.verified_purchase, p.review_headline, p.review_body, p.review_date"""
+
+REVIEW_ENRICH_AS_OF_SQL = f"""
+SELECT {_MESSAGE_COLUMNS}, TRY(decode(v.cell_value)) AS mail, v.since AS mail_since
+FROM (SELECT *, CAST(customer_id AS VARCHAR) AS key FROM ({PARSED_REVIEWS_SQL})) p
+ASOF LEFT JOIN (SELECT DISTINCT decode(row_key) AS key, CAST(cell_ts AT TIME ZONE 'UTC' AS TIMESTAMP) AS since, cell_value
+                FROM user_cells WHERE family = 'f1' AND qualifier = 'mail') v
+ON p.key = v.key AND p.msg_ts >= v.since
+WHERE p.key IN ({_KEYS})
+"""
+
+PRODUCT_CONTACT_LIST_SQL = f"""
+SELECT p.product_id, p.customer_id, m.mail
+FROM (SELECT DISTINCT product_id, CAST(customer_id AS VARCHAR) AS customer_id FROM ({PARSED_REVIEWS_SQL}) WHERE product_id IS NOT NULL) p
+LEFT JOIN ({USER_MAIL_LATEST_SQL}) m ON p.customer_id = m.row_key
+WHERE p.customer_id IN ({_KEYS})
+"""

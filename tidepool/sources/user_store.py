@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,6 +49,18 @@ def stored_values(cells: DataFrame, family: str = MAIL_FAMILY, qualifier: str =
     return cells.groupBy("row_key").agg(F.max_by("cell_value", F.when(wanted, F.col("cell_ts"))).alias("cell_value"))
 
 
+def value_periods(cells: DataFrame, family: str = MAIL_FAMILY, qualifier: str = MAIL_QUALIFIER) -> DataFrame:
+    """When each value of one cell held: ``row_key``, ``cell_value``, ``since`` and ``until`` (exclusive).
+
+    The periods of a row cover all time without overlap: the first has no ``since`` and no value, the
+    last has no ``until``.  A row without the cell has one period without a value.
+    """
+    versions = cells.where((F.col("family") == family) & (F.col("qualifier") == qualifier)).select("row_key", F.col("cell_ts").alias("since"), "cell_value")
+    before = cells.select("row_key", F.lit(None).cast("timestamp").alias("since"), F.lit(None).cast("binary").alias("cell_value"))
+    starts = before.unionByName(versions).dropDuplicates(["row_key", "since"])
+    return starts.withColumn("until", F.lead("since").over(Window.partitionBy("row_key").orderBy("since")))
+
+
 def bucket_of(key: Column, buckets: int) -> Column:
     """The bucket that a key (text or bytes) is stored in."""
     return (F.crc32(key) % buckets).cast("int")
