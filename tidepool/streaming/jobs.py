@@ -19,7 +19,7 @@ from tidepool.functions.reviews import REVIEW_FIELDS, REVIEW_SCHEMA, parse_revie
 from tidepool.functions.text import split_words
 from tidepool.operators.aggregates import latest_by_key
 from tidepool.operators.reviews import VERSION_ORDER
-from tidepool.sources.user_store import lookup_by_key, stored_values
+from tidepool.sources.user_store import MAIL_FAMILY, MAIL_QUALIFIER, lookup_by_key, stored_values
 from tidepool.streaming.sinks import append_by_batch, append_parquet, for_each_batch, restate_table
 
 INGEST_TRIGGER = "10 seconds"
@@ -354,3 +354,43 @@ def compact_upsert_table(spark: SparkSession, table_path: str, base_path: str, p
         rows = rows.drop("batch_id")
     latest_by_key(rows, "review_id", list(UPSERT_ORDER)).write.mode("errorifexists").parquet(base_path)
     return int(upto)
+
+
+def traffic_by_hour_stream(stream: DataFrame) -> DataFrame:
+    """Messages, payloads that are not one JSON object and payload bytes per UTC hour of ``msg_ts``.
+
+    State is one row per hour.  There is no watermark, so a message counts in its own hour however
+    late it comes.
+    """
+    us = F.unix_micros("msg_ts")
+    hour = F.timestamp_micros(us - F.pmod(us, F.lit(3_600_000_000)))
+    sized = stream.select(hour.alias("hour"), F.coalesce(F.octet_length("value"), F.lit(0)).alias("_bytes"), "value")
+    parsed = parse_review_messages(sized, keep=("hour", "_bytes"), fields=["review_id"])
+    return parsed.groupBy("hour").agg(F.count(F.lit(1)).alias("n_messages"), F.count_if(~F.col("parse_ok")).alias("n_broken"), F.sum("_bytes").alias("n_bytes"))
+
+
+def traffic_by_hour(stream: DataFrame, table_path: str, checkpoint: str, trigger: str | None = INGEST_TRIGGER) -> StreamingQuery:
+    """Write the hours that changed after every micro-batch; ``read_traffic`` gives the current figures."""
+    return append_by_batch(traffic_by_hour_stream(stream), table_path, checkpoint, trigger, mode="update")
+
+
+def read_traffic(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest figures of every hour that ``traffic_by_hour`` wrote."""
+    return latest_by_key(spark.read.parquet(table_path), "hour", ["batch_id"], columns=["n_messages", "n_broken", "n_bytes"])
+
+
+def current_mail_stream(updates: DataFrame) -> DataFrame:
+    """The newest mail cell of every row key in a stream of store updates; state is one cell per user."""
+    mails = updates.where((F.col("family") == MAIL_FAMILY) & (F.col("qualifier") == MAIL_QUALIFIER))
+    newest = mails.groupBy("row_key").agg(F.max_by("cell_value", "cell_ts").alias("_value"), F.max("cell_ts").alias("cell_ts"))
+    return newest.select("row_key", decode_utf8("_value").alias("mail"), "cell_ts")
+
+
+def follow_user_store(updates: DataFrame, table_path: str, checkpoint: str, trigger: str | None = INGEST_TRIGGER) -> StreamingQuery:
+    """Write the users that updates touched after every micro-batch; ``read_current_mail`` gives all users."""
+    return append_by_batch(current_mail_stream(updates), table_path, checkpoint, trigger, mode="update")
+
+
+def read_current_mail(spark: SparkSession, table_path: str) -> DataFrame:
+    """Every user's newest mail so far, for enrichment to join with while updates go on."""
+    return latest_by_key(spark.read.parquet(table_path), "row_key", ["cell_ts"], columns=["mail", "cell_ts"])
