@@ -71,7 +71,8 @@ def parse_object(text: Column | str, fields: dict[str, str]) -> Column:
 def parse_any_object(text: Column | str) -> Column:
     """All fields of a text that is exactly one JSON object, as an array of (key, variant value), else null.
 
-    Of a repeated field only the last value is kept.
+    Of a repeated field only the last value is kept.  An object inside a field that repeats a key makes
+    the text invalid unless ``spark.sql.variant.allowDuplicateKeys`` is set.
     """
     entries = F.map_entries(_parse_framed(text, "map<string, variant>", lambda mark: F.array_contains(F.map_keys(mark), "_last")))
 
