@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool.llm import scoring
 from tidepool.llm.attention import WINDOW, AttentionModel, cut_windows
 from tidepool.llm.language import identify_languages, learn_languages
 from tidepool.llm.neighbours import nearest_neighbours
@@ -130,3 +131,18 @@ def test_token_counts_and_base_scores(spark, data_root):
         base = sum(math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for token in own)
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(token in counts for token in own), total)
         assert row.base_score == pytest.approx(base) and row.score < 0
+
+
+def test_every_id_is_counted_in_context(spark, monkeypatch):
+    # Made-up texts in which each word is always followed by the same one.
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abdeilmnorstu", k=6)) for _ in range(400)]
+    rows = [(i, " ".join((words + words)[start : start + 60])) for i, start in enumerate(rng.choices(range(400), k=300))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def scores():
+        return [row.score for row in score_texts(docs, F.col("doc_id") % 5 != 0, rank_file()).orderBy("doc_id").collect()]
+
+    expected = scores()
+    monkeypatch.setattr(scoring, "_SAMPLE_DOCS", 0)
+    assert scores() == pytest.approx(expected, rel=0.01)

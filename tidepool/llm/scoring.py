@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
@@ -32,7 +32,7 @@ _TOKENS_AT_ONCE = 1_000_000
 _MARK = 1 << 24
 _REMEMBERED_WORDS = 500_000
 _SMOOTHING = 5
-_WORD, _SUBWORD, _PAIR, _MEMBER, _TOTAL = range(5)
+_WORD, _SUBWORD, _TOTAL = range(3)
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -56,33 +56,24 @@ class _WordTable(dict):
 
 @dataclass(eq=False)
 class Vocabulary:
-    """Where frequent words are counted, and the symbol that stands for each subword id.
-
-    The most frequent ids are symbols of their own; the others share ``_GROUPS`` symbols, by what
-    they tend to follow, and ``member_of`` numbers those that the sample holds from 1.  Which words and ids are held frequent affects speed and the model's grain,
-    not what is counted.
-    """
+    """Where frequent words are counted.  Which words are held frequent affects speed only, not what is counted."""
 
     rank_file: str
     words: dict[bytes, int]
-    symbol_of: np.ndarray
-    member_of: np.ndarray
 
     @property
-    def members(self) -> int:
-        return int(self.member_of.max()) + 1
+    def end(self) -> int:
+        """The id that stands for both ends of a text, one more than the largest subword id."""
+        return text_encoder(self.rank_file).encoding.n_vocab
 
     def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each word, 0 for a rare one, and the subword ids of all."""
+        """The number of each word, 0 for a rare one, and the subword ids of all between two ends."""
         packed = np.frombuffer(b"".join(map(_word_table(self).__getitem__, words)), "<u4")
         numbered = packed >= _MARK
-        return packed[numbered] - _MARK, packed[~numbered]
-
-    def symbols(self, subwords: np.ndarray) -> np.ndarray:
-        """A text's symbols between two ends."""
-        found = np.full(len(subwords) + 2, _END, np.uint8)
-        found[1:-1] = self.symbol_of[subwords]
-        return found
+        subwords = packed[~numbered]
+        ids = np.full(len(subwords) + 2, self.end, np.min_scalar_type(self.end))
+        ids[1:-1] = subwords
+        return packed[numbered] - _MARK, ids
 
 
 @lru_cache(maxsize=1)
@@ -102,65 +93,90 @@ def group_by_context(contexts: np.ndarray, groups: int, seed: int = 1) -> np.nda
     return group
 
 
-def choose_vocabulary(texts: list[str | None], rank_file: str) -> Vocabulary:
-    """Frequent words, symbols and groups of ids as a sample of texts shows them."""
-    split = [split_words(text) for text in texts]
-    words = Counter(word for own in split for word in own)
-    numbers = {word: i + 1 for i, (word, _) in enumerate(words.most_common(_COMMON_WORDS))}
-    n_ids = text_encoder(rank_file).encoding.n_vocab
-    table = _WordTable(numbers, rank_file)
-    joined = np.frombuffer(b"".join(table[word] for own in split for word in own), "<u4")
-    joined = joined[joined < _MARK]
-    counts = np.bincount(joined, minlength=n_ids)
-    seen = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
-    own, others = seen[:_OWN_SYMBOLS], seen[_OWN_SYMBOLS:]
-    symbol_of = (np.arange(n_ids) % _GROUPS + _OWN_SYMBOLS).astype(np.uint8)
-    member_of = np.zeros(n_ids, np.int64)
-    member_of[others] = np.arange(len(others)) + 1
-    place = np.full(n_ids, len(seen))
-    place[seen] = np.arange(len(seen))
-    contexts = np.zeros((len(seen), _OWN_SYMBOLS + 1))
-    np.add.at(contexts, (place[joined[1:]], np.minimum(place[joined[:-1]], _OWN_SYMBOLS)), 1)
-    if len(others) > _GROUPS:
-        symbol_of[others] = group_by_context(contexts[_OWN_SYMBOLS:], _GROUPS) + _OWN_SYMBOLS
-    if len(own) == _OWN_SYMBOLS:  # alike ones side by side, as the model predicts blocks of neighbours first
-        own = own[np.argsort(group_by_context(contexts[:_OWN_SYMBOLS], BLOCKS), kind="stable")]
-    symbol_of[own] = np.arange(len(own))
-    return Vocabulary(rank_file, numbers, symbol_of, member_of)
+def choose_vocabulary(texts: Iterable[str | None], rank_file: str) -> Vocabulary:
+    """Frequent words as a sample of texts shows them."""
+    words = Counter(word for text in texts for word in split_words(text))
+    return Vocabulary(rank_file, {word: i + 1 for i, (word, _) in enumerate(words.most_common(_COMMON_WORDS))})
 
 
-def _count(vocabulary: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _encode(vocabulary: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The packed ids of each text; and in rows without ids, how often words and ids occur."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own: Vocabulary = vocabulary.value
-        counts = {_WORD: np.zeros(len(own.words) + 1, np.int64), _SUBWORD: np.zeros(len(own.symbol_of), np.int64), _PAIR: np.zeros(_SYMBOLS**2, np.int64), _MEMBER: np.zeros(_SYMBOLS * own.members, np.int64), _TOTAL: np.zeros(2, np.int64)}
-        waiting: list[tuple[np.ndarray, ...]] = []
+        counts = {_WORD: np.zeros(len(own.words) + 1, np.int64), _SUBWORD: np.zeros(own.end + 1, np.int64), _TOTAL: np.zeros(2, np.int64)}
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def add() -> None:
-            for kind, found in zip((_WORD, _SUBWORD, _PAIR, _MEMBER), zip(*waiting, strict=True), strict=False):
+        def add() -> pa.RecordBatch:
+            for kind, found in zip((_WORD, _SUBWORD), zip(*waiting, strict=True), strict=False):
                 counts[kind] += np.bincount(np.concatenate(found), minlength=len(counts[kind]))
+            packed = pa.array([ids.tobytes() for _, ids in waiting], pa.binary())
             waiting.clear()
+            return pa.RecordBatch.from_arrays([pa.nulls(len(packed), pa.int32()), pa.nulls(len(packed), pa.int32()), pa.nulls(len(packed), pa.int64()), packed], names=names)
 
-        size = 0
+        names, size = ["kind", "key", "n", "ids"], 0
         for batch in batches:
             for text in batch.column(0):
                 words = split_words(text.as_py())
-                numbers, subwords = own.read(words)
-                symbols = own.symbols(subwords).astype(np.int64)
-                waiting.append((numbers, subwords, symbols[:-1] * _SYMBOLS + symbols[1:], symbols[:-2] * own.members + own.member_of[subwords]))
+                waiting.append(own.read(words))
                 counts[_TOTAL] += len(words), 1
-                size += len(subwords)
+                size += len(waiting[-1][1])
                 if size > _TOKENS_AT_ONCE:
-                    add()
+                    yield add()
                     size = 0
-        add()
+        yield add()
         for kind, found in counts.items():
             used = np.flatnonzero(found)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), kind, np.int32)), pa.array(used.astype(np.int32)), pa.array(found[used])], names=["kind", "key", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), kind, np.int32)), pa.array(used.astype(np.int32)), pa.array(found[used]), pa.nulls(len(used), pa.binary())], names=names)
 
     return run
 
 
-def _training_windows(vocabulary: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count_following(symbol_of: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbols = symbol_of.value.astype(np.int64)
+        counts = np.zeros(_SYMBOLS * len(symbols), np.int32)
+        for batch in batches:
+            for packed in batch.column(0):
+                ids = np.frombuffer(packed.as_buffer(), np.min_scalar_type(len(symbols) - 1))
+                np.add.at(counts, symbols[ids[:-1]] * len(symbols) + ids[1:], 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used].astype(np.int64))], names=["key", "n"])
+
+    return run
+
+
+def count_following(encoded: DataFrame, symbol_of: np.ndarray) -> np.ndarray:
+    """How often each id (column) follows each symbol (row) in all ``encoded`` texts."""
+    shared = encoded.sparkSession.sparkContext.broadcast(symbol_of)
+    found = encoded.mapInArrow(_count_following(shared), "key int, n bigint").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(_SYMBOLS * len(symbol_of), np.float32)
+    counts[found["key"]] = found["n"]
+    return counts.reshape(_SYMBOLS, -1)
+
+
+def choose_symbols(encoded: DataFrame, counts: np.ndarray) -> np.ndarray:
+    """The symbol of each id, given how often each occurs in the ``encoded`` texts; the last id is the end.
+
+    The most frequent ids are symbols of their own; the others share ``_GROUPS`` symbols, by what they
+    follow anywhere in the texts.
+    """
+    seen = np.argsort(-counts[:-1], kind="stable")[: np.count_nonzero(counts[:-1])]
+    own, others = seen[:_OWN_SYMBOLS], seen[_OWN_SYMBOLS:]
+    place = np.full(len(counts), _OWN_SYMBOLS, np.uint8)
+    place[own] = np.arange(len(own))
+    symbol_of = (np.arange(len(counts)) % _GROUPS + _OWN_SYMBOLS).astype(np.uint8)
+    contexts = count_following(encoded, place)[: _OWN_SYMBOLS + 1].T
+    if len(others) > _GROUPS:
+        symbol_of[others] = group_by_context(contexts[others], _GROUPS) + _OWN_SYMBOLS
+    if len(own) == _OWN_SYMBOLS:  # alike ones side by side, as the model predicts blocks of neighbours first
+        own = own[np.argsort(group_by_context(contexts[own], BLOCKS), kind="stable")]
+    symbol_of[own] = np.arange(len(own))
+    symbol_of[-1] = _END
+    return symbol_of
+
+
+def _training_windows(vocabulary: Broadcast, symbol_of: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own: Vocabulary = vocabulary.value
         for batch in batches:
@@ -168,7 +184,7 @@ def _training_windows(vocabulary: Broadcast) -> Callable[[Iterator[pa.RecordBatc
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = split_words(text.as_py())
                 for start in range(row * _WORDS_PER_WINDOW, len(words), _TRAINED_SHARE * _WORDS_PER_WINDOW):
-                    symbols = own.symbols(own.read(words[start : start + 2 * _WORDS_PER_WINDOW])[1])
+                    symbols = symbol_of[own.read(words[start : start + 2 * _WORDS_PER_WINDOW])[1]]
                     taken.append(cut_windows(symbols[start > 0 :])[0][0].tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(taken, pa.binary())], names=["symbols"])
 
@@ -270,16 +286,17 @@ class CorpusModel:
     known: np.ndarray
     word_logs: np.ndarray
     attention: AttentionModel
+    symbol_of: np.ndarray
     shares: np.ndarray
     after: np.ndarray
     pairs: np.ndarray
 
-    def share_log(self, members: np.ndarray, subwords: np.ndarray, symbols: np.ndarray) -> float:
-        """The log probability of a text's ids when its ``symbols`` (with both ends) are known."""
-        grouped = np.flatnonzero(symbols[1:-1] >= _OWN_SYMBOLS)
-        ids, before, own = subwords[grouped], symbols[grouped], symbols[grouped + 1]
-        counts = self.after[before, members[ids]] + _SMOOTHING * self.shares[ids]
-        return float(np.log(counts / (self.pairs[before, own] + _SMOOTHING)).sum())
+    def share_log(self, ids: np.ndarray, symbols: np.ndarray) -> float:
+        """The log probability of a text's ``ids`` when their ``symbols`` are known (both with the ends)."""
+        grouped = np.flatnonzero((symbols[1:] >= _OWN_SYMBOLS) & (symbols[1:] < _END))
+        own, before, after = ids[grouped + 1], symbols[grouped], symbols[grouped + 1]
+        counts = self.after[before, own] + _SMOOTHING * self.shares[own]
+        return float(np.log(counts / (self.pairs[before, after] + _SMOOTHING)).sum())
 
 
 def _score(vocabulary: Broadcast, model: Broadcast) -> Callable[[list], tuple]:
@@ -299,14 +316,14 @@ def _score(vocabulary: Broadcast, model: Broadcast) -> Callable[[list], tuple]:
         size = 0
         for i, text in enumerate(texts):
             words = split_words(text)
-            numbers, subwords = known_words.read(words)
+            numbers, ids = known_words.read(words)
             n_tokens.append(len(words) + 1)
             known.append(int(own.known[numbers].sum()))
             logs.append(float(own.word_logs[numbers].sum()))
-            symbols = known_words.symbols(subwords)
-            scores[i] += own.share_log(known_words.member_of, subwords, symbols)
+            symbols = own.symbol_of[ids]
+            scores[i] += own.share_log(ids, symbols)
             waiting.append((i, *cut_windows(symbols)))
-            size += len(subwords)
+            size += len(ids)
             if size > _TOKENS_AT_ONCE // 10:
                 add()
                 size = 0
@@ -336,23 +353,25 @@ def score_texts(docs: DataFrame, learned: Column, rank_file: str, text_col: str
     taught = source.where("learned")
     n_taught = taught.count()
     sample = taught.where(F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < 1_000_000 * _SAMPLE_DOCS / max(1, n_taught))
-    vocabulary = choose_vocabulary([text for (text,) in sample.select("text").toLocalIterator()], rank_file)
+    vocabulary = choose_vocabulary((text for (text,) in sample.select("text").toLocalIterator()), rank_file)
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    counted = taught.select("text").mapInArrow(_count(shared), "kind int, key int, n bigint").groupBy("kind", "key").agg(F.sum("n").alias("n")).toPandas()
-    counts = {kind: np.zeros(size, np.int64) for kind, size in ((_WORD, len(vocabulary.words) + 1), (_SUBWORD, len(vocabulary.symbol_of)), (_PAIR, _SYMBOLS**2), (_MEMBER, _SYMBOLS * vocabulary.members), (_TOTAL, 2))}
+    learned_texts = settle(taught.select("text").mapInArrow(_encode(shared), "kind int, key int, n bigint, ids binary"))
+    counted = learned_texts.where("ids is null").groupBy("kind", "key").agg(F.sum("n").alias("n")).toPandas()
+    counts = {kind: np.zeros(size, np.int64) for kind, size in ((_WORD, len(vocabulary.words) + 1), (_SUBWORD, vocabulary.end + 1), (_TOTAL, 2))}
     for kind, found in counted.groupby("kind"):
         counts[kind][found["key"]] = found["n"]
     ends = int(counts[_TOTAL][1])
     train_tokens = int(counts[_TOTAL].sum())
 
-    windows = settle(taught.select(F.pmod("row", F.lit(_TRAINED_SHARE)).alias("row"), "text").mapInArrow(_training_windows(shared), "symbols binary"))
-    pairs = counts[_PAIR].reshape(_SYMBOLS, _SYMBOLS).astype(float)
-    attention = train_attention(AttentionModel.untrained(pairs), windows)
+    encoded = learned_texts.where("ids is not null").select("ids")
+    symbol_of = choose_symbols(encoded, counts[_SUBWORD])
+    after = count_following(encoded, symbol_of)
+    pairs = np.stack([np.bincount(symbol_of, row, minlength=_SYMBOLS) for row in after])
     smoothed = counts[_SUBWORD] + 0.5
-    shares = smoothed / np.bincount(vocabulary.symbol_of, smoothed, minlength=_SYMBOLS)[vocabulary.symbol_of]
-    after = counts[_MEMBER].reshape(_SYMBOLS, -1).astype(float)
-    after[:, 0] = 0
+    shares = smoothed / np.bincount(symbol_of, smoothed, minlength=_SYMBOLS)[symbol_of]
+    windows = settle(taught.select(F.pmod("row", F.lit(_TRAINED_SHARE)).alias("row"), "text").mapInArrow(_training_windows(shared, symbol_of), "symbols binary"))
+    attention = train_attention(AttentionModel.untrained(pairs), windows)
 
     words = counts[_WORD]
     word_logs = np.log10(words + 0.5)
@@ -363,7 +382,7 @@ def score_texts(docs: DataFrame, learned: Column, rank_file: str, text_col: str
     rare_sums = settle(weighed.groupBy(F.col("row").alias("_row")).agg(*(F.sum(name).alias(f"_rare_{name}") for name in ("known", "logs", "copies", "words"))))
     distinct = int(known.sum()) + (ends > 0) + (rare_sums.agg(F.sum("_rare_words")).first()[0] or 0)
 
-    model = spark.sparkContext.broadcast(CorpusModel(known, word_logs, attention, shares, after, pairs))
+    model = spark.sparkContext.broadcast(CorpusModel(known, word_logs, attention, symbol_of, shares, after, pairs))
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     scored = append_columns(docs.withColumn("_row", row), [text_col], "n_tokens bigint, _known bigint, _logs double, score double", lambda: _score(shared, model))
     end_log = float(np.log10(ends + 0.5))
