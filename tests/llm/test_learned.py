@@ -16,7 +16,7 @@ from tidepool.llm.attention import WINDOW, AttentionModel, cut_windows
 from tidepool.llm.language import identify_languages, learn_languages
 from tidepool.llm.neighbours import nearest_neighbours
 from tidepool.llm.queries import document_languages, embedding_neighbours, rank_file
-from tidepool.llm.scoring import score_texts, split_words
+from tidepool.llm.scoring import score_texts, split_words, training_windows
 from tidepool.llm.toxicity import learn_toxicity, score_toxicity
 from tidepool.sources.tables import read_table
 
@@ -146,3 +146,10 @@ def test_every_id_is_counted_in_context(spark, monkeypatch):
     expected = scores()
     monkeypatch.setattr(scoring, "_SAMPLE_DOCS", 0)
     assert scores() == pytest.approx(expected, rel=0.01)
+
+
+def test_all_words_of_all_texts_train_the_attention():
+    sizes = [2, 20, WINDOW + 1, 700, 3_000]
+    texts = [np.arange(1, size + 1, dtype=np.uint16) for size in sizes]
+    taught = [windows[:, 1:][counted] for windows, counted in training_windows((text.tobytes() for text in texts), np.arange(3_001))]
+    assert sorted(np.concatenate(taught)) == sorted(np.concatenate([text[1:] for text in texts]))

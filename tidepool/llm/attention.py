@@ -75,8 +75,11 @@ class AttentionModel:
             found[at : at + len(part)] = self._predict(given.ravel(), wanted, self._read(given)[-1].reshape(-1, DIMS))[-1].reshape(-1, WINDOW)
         return found
 
-    def train(self, windows: np.ndarray, rate: float, seed: int) -> None:
-        """One pass of gradient steps over ``windows``, with rates that fall for each parameter as it is changed."""
+    def train(self, windows: np.ndarray, rate: float, seed: int, counted: np.ndarray | None = None) -> None:
+        """One pass of gradient steps over ``windows``, with rates that fall for each parameter as it is changed.
+
+        Predictions that are not ``counted``, if it is given, teach nothing.
+        """
         t, symbols = self.tables, len(self.next_block)
         squares = {name: np.full_like(table, 1e-6) for name, table in t.items()}
         order = np.random.default_rng(seed).permutation(len(windows))
@@ -91,6 +94,10 @@ class AttentionModel:
             places /= places.sum(axis=1, keepdims=True)
             blocks[each, wanted // PLACES] -= 1
             places[each, wanted % PLACES] -= 1
+            if counted is not None:
+                taught = counted[order[at : at + _WINDOWS_AT_ONCE]].reshape(-1, 1)
+                blocks *= taught
+                places *= taught
             wide = np.zeros((len(each), BLOCKS, PLACES), np.float32)
             wide[each, wanted // PLACES] = places
             wide = wide.reshape(len(each), -1)

@@ -26,7 +26,6 @@ _OWN_SYMBOLS, _GROUPS = 222, 32
 _SYMBOLS = _OWN_SYMBOLS + _GROUPS + 1
 _END = _SYMBOLS - 1
 _ROUNDS, _RATE = 2, 0.05
-_TRAINED_SHARE, _WORDS_PER_WINDOW = 12, 26
 _MERGERS = 64
 _TOKENS_AT_ONCE = 1_000_000
 _MARK = 1 << 24
@@ -176,29 +175,26 @@ def choose_symbols(encoded: DataFrame, counts: np.ndarray) -> np.ndarray:
     return symbol_of
 
 
-def _training_windows(vocabulary: Broadcast, symbol_of: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own: Vocabulary = vocabulary.value
-        for batch in batches:
-            taken: list[bytes] = []
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                words = split_words(text.as_py())
-                for start in range(row * _WORDS_PER_WINDOW, len(words), _TRAINED_SHARE * _WORDS_PER_WINDOW):
-                    symbols = symbol_of[own.read(words[start : start + 2 * _WORDS_PER_WINDOW])[1]]
-                    taken.append(cut_windows(symbols[start > 0 :])[0][0].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(taken, pa.binary())], names=["symbols"])
-
-    return run
+def training_windows(texts: Iterable[bytes], symbol_of: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All windows over packed ``texts`` and which of their predictions count, about a million symbols at once."""
+    waiting, size = [], 0
+    for packed in texts:
+        waiting.append(cut_windows(symbol_of[np.frombuffer(packed, np.min_scalar_type(len(symbol_of) - 1))]))
+        size += waiting[-1][1].size
+        if size > _TOKENS_AT_ONCE:
+            yield tuple(map(np.concatenate, zip(*waiting, strict=True)))
+            waiting, size = [], 0
+    if waiting:
+        yield tuple(map(np.concatenate, zip(*waiting, strict=True)))
 
 
-def _train(model: Broadcast, turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _train(model: Broadcast, symbol_of: Broadcast, turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         own = replace(model.value, tables={name: table.copy() for name, table in model.value.tables.items()})
         seen = 0
-        for batch in batches:
-            windows = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(-1, WINDOW + 1)
-            own.train(windows, _RATE / (turn + 1), seed=task)
+        for windows, counted in training_windows((text.as_buffer() for batch in batches for text in batch.column(0)), symbol_of.value):
+            own.train(windows, _RATE / (turn + 1), seed=task, counted=counted)
             seen += len(windows)
         if seen:
             flat = np.concatenate([table.ravel() for table in own.tables.values()])
@@ -213,15 +209,16 @@ def _average(parts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"windows": [weights.sum()], "tables": [mean.astype(np.float32).tobytes()]})
 
 
-def train_attention(model: AttentionModel, windows: DataFrame) -> AttentionModel:
-    """Train on ``windows`` (packed ``symbols``) in rounds.
+def train_attention(model: AttentionModel, encoded: DataFrame, symbol_of: np.ndarray) -> AttentionModel:
+    """Train on all windows of the ``encoded`` texts in rounds.
 
-    In each round every task starts from the same tables and makes a pass over its own windows; the
+    In each round every task starts from the same tables and makes a pass over its own texts; the
     results are averaged in up to 64 tasks before the driver averages theirs.
     """
+    context = encoded.sparkSession.sparkContext
+    symbols = context.broadcast(symbol_of)
     for turn in range(_ROUNDS):
-        shared = windows.sparkSession.sparkContext.broadcast(model)
-        trained = windows.mapInArrow(_train(shared, turn), "merger bigint, windows bigint, tables binary")
+        trained = encoded.mapInArrow(_train(context.broadcast(model), symbols, turn), "merger bigint, windows bigint, tables binary")
         merged = trained.groupBy("merger").applyInPandas(_average, "windows bigint, tables binary").toPandas()
         if merged.empty:
             break
@@ -341,8 +338,7 @@ def score_texts(docs: DataFrame, learned: Column, rank_file: str, text_col: str
     tokens' own smoothed counts; and ``score``, by causal self-attention over the words' subword ids
     and the end.
 
-    Every learned text is counted, and one in twelve of its windows trains the attention.  Frequent
-    words are counted in place.  The rest are shuffled by a 64-bit hash, once per document and word,
+    Every learned text is counted and trains the attention in full.  Frequent words are counted in place.  The rest are shuffled by a 64-bit hash, once per document and word,
     so nothing that grows with the vocabulary is broadcast.  Null texts are empty and have an end
     only; each repeated row is scored.  Columns of ``docs`` named like an added one are replaced.
     """
@@ -370,8 +366,7 @@ def score_texts(docs: DataFrame, learned: Column, rank_file: str, text_col: str
     pairs = np.stack([np.bincount(symbol_of, row, minlength=_SYMBOLS) for row in after])
     smoothed = counts[_SUBWORD] + 0.5
     shares = smoothed / np.bincount(symbol_of, smoothed, minlength=_SYMBOLS)[symbol_of]
-    windows = settle(taught.select(F.pmod("row", F.lit(_TRAINED_SHARE)).alias("row"), "text").mapInArrow(_training_windows(shared, symbol_of), "symbols binary"))
-    attention = train_attention(AttentionModel.untrained(pairs), windows)
+    attention = train_attention(AttentionModel.untrained(pairs), encoded, symbol_of)
 
     words = counts[_WORD]
     word_logs = np.log10(words + 0.5)
