@@ -335,8 +335,9 @@ def score_texts(docs: DataFrame, learned: Column, rank_file: str, text_col: str
 
     Tokens are words with A-Z lower-cased and one end.  Adds ``n_tokens``; ``n_known``, how many of
     them the learned rows hold; ``train_tokens``, the number of learned tokens; ``base_score``, by the
-    tokens' own smoothed counts; and ``score``, by causal self-attention over the words' subword ids
-    and the end.
+    tokens' own smoothed counts; and ``score``, by causal self-attention over symbols for the words'
+    subword ids and the end.  Only the most frequent ids have a symbol of their own; the others share
+    32, and which of them follows is judged by counts after the symbol before it.
 
     Every learned text is counted and trains the attention in full.  Frequent words are counted in place.  The rest are shuffled by a 64-bit hash, once per document and word,
     so nothing that grows with the vocabulary is broadcast.  Null texts are empty and have an end
