@@ -18,10 +18,12 @@ from tidepool.llm.language import identify_languages, learn_languages
 from tidepool.llm.line_dedup import drop_shared_lines
 from tidepool.llm.neighbours import nearest_neighbours
 from tidepool.llm.packing import pack_documents
+from tidepool.llm.resampling import resample_towards
 from tidepool.llm.scoring import score_texts
 from tidepool.llm.sharding import shard_documents
 from tidepool.llm.simhash import group_near_duplicates
 from tidepool.llm.toxicity import learn_toxicity, score_toxicity
+from tidepool.llm.whitening import identity_error, learn_whitening, quantise, whiten
 from tidepool.sources.tables import read_table
 
 HELD_OUT = 1
@@ -106,3 +108,20 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest document it is linked to."""
     groups = group_near_duplicates(read_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's words, with everyone's weight and score."""
+    return resample_towards(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along its table's four main components, scaled to unit variance."""
+    points = read_table(spark, tables_dir, "embeddings")
+    model, fitted = learn_whitening(points, components=4)
+    made = whiten(quantise(points, model.scale, "embedding").select("vec_id", "x"), model)
+    explained = F.array(*map(F.lit, model.explained.tolist()))
+    return made.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), F.col("deviation").cast("bigint").alias("deviation"),
+        "whitened", explained[F.col("place")].alias("explained"), F.lit(identity_error(fitted, model)).alias("identity_error"),
+    )
