@@ -19,24 +19,34 @@ def append_columns(df: DataFrame, inputs: list[str], fields: str, make_step: Cal
 
     ``make_step`` runs once in each task; the step it returns takes one list per input column and
     returns one sequence per new column, a value for each row.  All other columns pass through as
-    Arrow data; a column of ``df`` with a new column's name is replaced.
+    Arrow data, whatever their names and types; a column of ``df`` with a new column's name, in any
+    case, is replaced.
     """
     ship_package(df.sparkSession)
     new = StructType.fromDDL(fields)
     replaced = {name.lower() for name in new.names}
-    kept = [field for field in df.schema.fields if field.name.lower() not in replaced]
+    kept = [at for at, name in enumerate(df.columns) if name.lower() not in replaced]
+    used = [column_place(df, name) for name in inputs]
+    plain = df.toDF(*(f"c{at}" for at in range(len(df.columns))))  # Spark would read a dot in a name as a path
     types = to_arrow_schema(new).types
-    names = [field.name for field in kept] + new.names
-    kept_names = [field.name for field in kept]
+    schema = StructType([plain.schema.fields[at] for at in kept] + new.fields)
+    names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make_step()
         for batch in batches:
-            made = step(*(batch.column(name).to_pylist() for name in inputs))
+            made = step(*(batch.column(at).to_pylist() for at in used))
             arrays = [pa.array(values, kind) for values, kind in zip(made, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(name) for name in kept_names] + arrays, names=names)
+            yield pa.RecordBatch.from_arrays([batch.column(at) for at in kept] + arrays, names=names)
 
-    return df.mapInArrow(run, StructType(kept + new.fields))
+    return plain.mapInArrow(run, schema).toDF(*(df.columns[at] for at in kept), *new.names)
+
+
+def column_place(df: DataFrame, name: str) -> int:
+    """Where the column ``name`` stands in ``df``; one in other case is taken if none is written alike."""
+    if name in df.columns:
+        return df.columns.index(name)
+    return [own.lower() for own in df.columns].index(name.lower())
 
 
 def settle(df: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from tidepool.llm.language import identify_languages, learn_languages
 from tidepool.llm.line_dedup import drop_shared_lines
 from tidepool.llm.neighbours import nearest_neighbours
 from tidepool.llm.packing import pack_documents
+from tidepool.llm.repeats import drop_repeated_passages
 from tidepool.llm.resampling import resample_towards
 from tidepool.llm.scoring import score_texts
 from tidepool.llm.sharding import shard_documents
@@ -125,3 +126,9 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), F.col("deviation").cast("bigint").alias("deviation"),
         "whitened", explained[F.col("place")].alias("explained"), F.lit(identity_error(fitted, model)).alias("identity_error"),
     )
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document stands elsewhere too, in strings of 200 bytes, and a digest of what stays."""
+    cleaned = drop_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
