@@ -19,7 +19,7 @@ _GRAM = 32
 _WINDOWS_AT_ONCE = 1 << 20
 _PLACE_BITS = 22
 _LONGEST_STRETCH = 1 << 10
-_SHARD_BYTES = 1 << 23
+_SHARD_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _STRETCH = "gram bigint, content bigint, at bigint, size int, places int"
 
@@ -142,7 +142,7 @@ def repeated_spans(texts: list[bytes], times: np.ndarray, length: int) -> Iterat
 
 
 def _sort_shards(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Sorts the stretches of a task in shards of some megabytes.  All stretches of one gram are in one shard, however large."""
+    """Sorts the stretches of a task in shards of about a megabyte.  All stretches of one gram are in one shard, however large."""
 
     def spans(shard: list[tuple]) -> pa.RecordBatch:
         gram, content, times, texts = zip(*shard, strict=True)
