@@ -12,7 +12,7 @@ import pytest
 
 from tidepool.llm import repeats, suffixes
 from tidepool.llm.queries import repeated_passage_removal
-from tidepool.llm.repeats import drop_repeated_passages, repeated_spans
+from tidepool.llm.repeats import covered, drop_repeated_passages, repeated_windows
 from tidepool.llm.suffixes import sort_suffixes
 from tidepool.sources.tables import read_table
 
@@ -86,8 +86,9 @@ def test_repeats_in_odd_rows(spark, monkeypatch):
     assert drop_repeated_passages(docs.where("false")).collect() == []
 
 
-def test_spans_of_single_texts():
-    assert [(i, spans.tolist()) for i, spans in repeated_spans([b"abcdefgh", b"xxabcdeyy", b"twice"], np.array([1, 1, 2]), 4)] == [(0, [[0, 5]]), (1, [[2, 7]]), (2, [[0, 5]])]
+def test_windows_of_single_texts():
+    found = [np.flatnonzero(own).tolist() for own in repeated_windows([b"abcdefgh", b"xxabcdeyy", b"", b"fgh"], 4)]
+    assert found == [[0, 1], [2, 3], [], []] and covered(np.array([0, 1, 5, 10]), 4) == [0, 9, 10, 14] and covered(np.array([]), 4) == []
 
 
 def test_very_long_text_is_cut_part_by_part(monkeypatch):

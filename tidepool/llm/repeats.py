@@ -10,6 +10,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tidepool.llm.batches import append_columns, settle
 from tidepool.llm.suffixes import on_disk, sort_suffixes
@@ -103,22 +105,37 @@ def _list_stretches(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return run
 
 
-def _cut_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for row, samples in zip(batch.column(0).field("text").cast(pa.binary()), batch.column(1), strict=True):
-            text = row.as_py()
-            rows += [(s["gram"], s["content"], s["times"], text[s["at"] : s["at"] + s["size"]]) for s in samples.as_py()]
-        if rows:
-            columns = zip(*rows, strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)], names=["gram", "content", "times", "bytes"])
+_PASSAGE = "home bigint, bytes binary, stretches array<struct<gram: bigint, content: bigint, at: bigint, size: int, times: bigint>>"
+
 
+def _cut_passages(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Joins the stretches of a text that follow each other and have one home, so that their common bytes are sorted once."""
+    schema = to_arrow_schema(StructType.fromDDL(_PASSAGE))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[tuple] = []
+            for row, samples in zip(batch.column(0).field("text").cast(pa.binary()), batch.column(1), strict=True):
+                parts: list[tuple] = []
+                home, start, end = None, 0, 0
+                for sample in sorted(samples.as_py(), key=lambda sample: (sample["home"], sample["at"])):
+                    if sample["home"] != home or sample["at"] != end - length + 1:
+                        home, start = sample["home"], sample["at"]
+                        parts.append((home, start, []))
+                    end = sample["at"] + sample["size"]
+                    parts[-1][2].append(sample | {"at": sample["at"] - start})
+                text = row.as_py()
+                rows += [(home, text[start : start + own[-1]["at"] + own[-1]["size"]], own) for home, start, own in parts]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
+
+    return run
 
-def repeated_spans(texts: list[bytes], times: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The bytes of each text that lie in a string of ``length`` bytes found in two places, as rows of start and end.
 
-    ``times`` says how often each text occurs.  The texts' suffixes are sorted; neighbours that share
-    ``length`` bytes begin with a repeated string.
+def repeated_windows(texts: list[bytes], length: int) -> Iterator[np.ndarray]:
+    """For each text, which of its bytes begin a string of ``length`` bytes that also begins elsewhere in ``texts``.
+
+    The texts' suffixes are sorted; neighbours that share ``length`` bytes begin with such a string.
     """
     with tempfile.TemporaryDirectory(prefix="suffixes-") as folder:
         sizes = np.array([len(text) for text in texts]) + 1
@@ -134,32 +151,42 @@ def repeated_spans(texts: list[bytes], times: np.ndarray, length: int) -> Iterat
             repeated[at[alike]] = True
             repeated[np.concatenate((last, at[:-1]))[alike]] = True
             last = at[-1:]
-    for number, (at, size, often) in enumerate(zip(starts.tolist(), sizes.tolist(), (times > 1).tolist(), strict=True)):
-        found = np.arange(size - length) if often else np.flatnonzero(repeated[at : at + size])
-        if len(found):
-            gaps = np.flatnonzero(np.diff(found) > length)
-            yield number, np.stack((found[np.append(0, gaps + 1)], found[np.append(gaps, len(found) - 1)] + length), axis=1)
+    for at, size in zip(starts.tolist(), sizes.tolist(), strict=True):
+        yield repeated[at : at + size - 1]
+
+
+def covered(windows: np.ndarray, length: int) -> list[int]:
+    """Start and end, in turn, of the runs of bytes that ``windows`` of ``length`` bytes cover."""
+    if not len(windows):
+        return []
+    gaps = np.flatnonzero(np.diff(windows) > length)
+    return np.stack((windows[np.append(0, gaps + 1)], windows[np.append(gaps, len(windows) - 1)] + length), axis=1).ravel().tolist()
 
 
 def _sort_shards(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Sorts the stretches of a task in shards of about a megabyte.  All stretches of one gram are in one shard, however large."""
+    """Sorts the passages of a task in shards of about a megabyte.  All passages of one home are in one shard, however large."""
 
-    def spans(shard: list[tuple]) -> pa.RecordBatch:
-        gram, content, times, texts = zip(*shard, strict=True)
-        rows = [(gram[i], content[i], found.ravel().tolist()) for i, found in repeated_spans(list(texts), np.array(times), length)]
+    def spans(shard: list[tuple[bytes, list[dict]]]) -> pa.RecordBatch:
+        rows = []
+        for repeated, (_, stretches) in zip(repeated_windows([text for text, _ in shard], length), shard, strict=True):
+            for own in stretches:
+                count = own["size"] - length + 1
+                windows = np.arange(count) if own["times"] > 1 else np.flatnonzero(repeated[own["at"] : own["at"] + count])
+                if len(windows):
+                    rows.append((own["gram"], own["content"], covered(windows, length)))
         columns = zip(*rows, strict=True) if rows else ([], [], [])
         return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(columns, (pa.int64(), pa.int64(), pa.list_(pa.int32())), strict=True)], names=["gram", "content", "spans"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard: list[tuple] = []
-        held = 0
+        shard: list[tuple[bytes, list[dict]]] = []
+        held, last = 0, None
         for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if held >= _SHARD_BYTES and row[0] != shard[-1][0]:
+            for home, text, stretches in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if held >= _SHARD_BYTES and home != last:
                     yield spans(shard)
                     shard, held = [], 0
-                shard.append(row)
-                held += len(row[3])
+                shard.append((text, stretches))
+                held, last = held + len(text), home
         if shard:
             yield spans(shard)
 
@@ -191,8 +218,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "do
     inside a character), ``n_bytes`` (before), ``n_removed`` and ``n_spans``, the number of removed runs.
 
     Only stretches of text whose gram occurs again are looked at further (see ``StretchFinder``), each
-    different one once.  Those with one gram go to one task, which sorts their suffixes on its own
-    disk and returns the repeated spans.  Null and empty texts keep nothing; repeated rows and rows
+    different one once.  A gram's home is the first text that holds it, in an order by hash; so what
+    a group of similar texts shares mostly has one home.  Stretches of one home go to one task, which
+    sorts their suffixes on its own disk and returns the repeated spans.  Null and empty texts keep nothing; repeated rows and rows
     with repeated or null ids are texts of their own; very long texts are cut part by part.  Columns
     of ``docs`` named like an added one are replaced.
     """
@@ -201,13 +229,14 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "do
     id_text = F.col(f"`{id_col}`").cast("string")
     source = docs.select(F.struct(text.alias("text"), F.struct("*").alias("row")).alias("doc"), F.xxhash64(id_text, text).alias("doc_a"), F.xxhash64(text, id_text).alias("doc_b"))
     stretches = source.select("doc_a", "doc_b", "doc.text").mapInArrow(_list_stretches(length), f"doc_a bigint, doc_b bigint, {_STRETCH}")
-    again = stretches.groupBy("gram").agg(F.sum("places").alias("n")).where("n > 1").select("gram")
-    found = settle(stretches.join(again, "gram", "left_semi"))
-
-    samples = found.groupBy("gram", "content").agg(*(F.first(c).alias(c) for c in ("doc_a", "doc_b", "at", "size")), F.count("*").alias("times"))
-    of_doc = samples.groupBy("doc_a", "doc_b").agg(F.collect_list(F.struct("gram", "content", "at", "size", "times")).alias("samples"))
-    texts = source.join(of_doc, ["doc_a", "doc_b"]).select("doc", "samples").mapInArrow(_cut_samples, "gram bigint, content bigint, times bigint, bytes binary")
-    repeated = texts.repartition("gram").sortWithinPartitions("gram").mapInArrow(_sort_shards(length), "gram bigint, content bigint, spans array<int>")
+    again = stretches.groupBy("gram").agg(F.sum("places").alias("n"), F.min("doc_a").alias("home")).where("n > 1").select("gram", "home")
+    found = settle(stretches.join(again, "gram"))
+
+    from_first = [F.min_by(c, "doc_a").alias(c) for c in ("doc_b", "at", "size", "home")]
+    samples = found.groupBy("gram", "content").agg(F.min("doc_a").alias("doc_a"), *from_first, F.count("*").alias("times"))
+    of_doc = samples.groupBy("doc_a", "doc_b").agg(F.collect_list(F.struct("gram", "content", "at", "size", "times", "home")).alias("samples"))
+    passages = source.join(of_doc, ["doc_a", "doc_b"]).select("doc", "samples").mapInArrow(_cut_passages(length), _PASSAGE)
+    repeated = passages.repartition("home").sortWithinPartitions("home").mapInArrow(_sort_shards(length), "gram bigint, content bigint, spans array<int>")
 
     spans = found.join(repeated, ["gram", "content"]).select("doc_a", "doc_b", F.transform("spans", lambda edge: edge + F.col("at")).alias("spans"))
     by_doc = spans.groupBy("doc_a", "doc_b").agg(F.flatten(F.collect_set("spans")).alias("spans"))
