@@ -20,7 +20,7 @@ from tidepool.session import ship_package
 _GRAM = 32
 _WINDOWS_AT_ONCE = 1 << 20
 _PLACE_BITS = 22
-_LONGEST_STRETCH = 1 << 10
+_LONGEST_STRETCH = 1 << 8
 _SHARD_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _STRETCH = "gram bigint, content bigint, at bigint, size int, places int"
