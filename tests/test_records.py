@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -79,6 +80,28 @@ def test_full_outer_join_keeps_both_keys(spark):
     assert {tuple(row) for row in out.collect()} == expected
 
 
+def test_full_outer_join_splits_a_hot_key(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    reviews = spark.range(40_000).repartition(8).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("customer_id"), F.sha2(F.col("id").cast("string"), 256).alias("body"))
+    users = spark.range(0, 60_000, 3).repartition(8).select(F.when(F.col("id") < 9, 7).otherwise(F.col("id")).alias("user_id"), F.lit("m").alias("mail"))
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = full_outer_join(reviews, users, "customer_id", "user_id").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    found = Counter((row["customer_id"], row["user_id"]) for row in rows)
+    left, right = ({7: 20_001} | {i: 1 for i in range(1, 40_000, 2) if i != 7}), ({7: 3} | {i: 1 for i in range(9, 60_000, 3)})
+    expected = {(k, k if k in right else None): n * right.get(k, 1) for k, n in left.items()} | {(None, k): n for k, n in right.items() if k not in left}
+    assert found == expected
+    assert len({row["task"] for row in rows if row["customer_id"] == 7}) > 2
+
+
 def test_join_streams_batch_equivalent(spark):
     ts = datetime.datetime(2026, 3, 1)
     left = spark.createDataFrame([(1, "x", ts), (2, "y", ts)], "k int, a string, lt timestamp")
@@ -110,11 +133,12 @@ def test_average_rating_fixture(spark):
     assert average_rating(df.where("false")).first()["avg_star_rating"] is None
 
 
-def test_partition_layout_one_partition_per_key(spark):
-    rows = [("n1", "c1"), ("n2", "c1"), ("n3", "c1"), ("n4", "c1"), ("n5", "c2"), ("n6", None)]
-    df = spark.createDataFrame(rows, "name string, category string")
-    got = {r["category"]: (r["n_rows"], r["n_partitions"]) for r in partition_layout(partition_by_key(df, "category"), "category").collect()}
-    assert got == {"c1": (4, 1), "c2": (1, 1), None: (1, 1)}
+def test_equal_keys_share_a_partition(spark):
+    messages = spark.range(900).select(F.when(F.col("id") % 5 > 0, F.col("id") * F.col("id") % 11).alias("customer_id"), "id").repartition(6)
+    expected = Counter(row["customer_id"] for row in messages.collect())
+    layout = partition_layout(partition_by_key(messages, "customer_id", num_partitions=4), "customer_id").collect()
+    assert {row["customer_id"]: row["n_rows"] for row in layout} == expected and {row["n_partitions"] for row in layout} == {1}
+    assert max(row["n_partitions"] for row in partition_layout(messages, "customer_id").collect()) > 1
 
 
 def test_map_partitions_sees_partition_number(spark):
@@ -147,17 +171,20 @@ def test_registered_udf_keeps_builtin_upper(spark):
         register_string_udf(spark, "upper", upper_unicode)
 
 
-def test_parse_json_records_people_and_broken(spark):
+def test_parsed_records_lose_wrong_fields_only(spark):
     from tidepool.operators.records import parse_json_records
 
-    lines = ['{"name": "Ana", "birth_year": 1990}', '{"name": "Bo", "birth_year": "1985"}', '{"name": ', "", None, '{"name": "Cy", "birth_year": 2000}\n']
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
-    out = {r["i"]: r["record"] for r in parse_json_records(df, "value", "name string, birth_year int", corrupt="_bad").collect()}
-    assert (out[0]["name"], out[0]["birth_year"], out[0]["_bad"]) == ("Ana", 1990, None)
-    assert out[1]["name"] == "Bo" and out[1]["birth_year"] is None
-    assert out[2]["name"] is None and out[2]["_bad"] == '{"name": '
-    assert out[3] is None and out[4] is None
-    assert out[5]["birth_year"] == 2000
+    cases = {
+        '{"review_id":"R7","total_votes":12,"review_date":"2026-03-01T10:00:00"}': ("R7", 12, datetime.datetime(2026, 3, 1, 10)),
+        '{"total_votes":9000000000,"review_id":"R8"}': ("R8", None, None),
+        ' {"review_date":"soon","total_votes":"3","vine":"N"}\n': (None, None, None),
+        '{"review_id":"R9"': (None, None, None),
+        " ": None,
+    }
+    df = spark.createDataFrame([(text,) for text in cases], "value string")
+    rows = parse_json_records(df, "value", "review_id string, total_votes int, review_date timestamp", corrupt="_text").collect()
+    assert {row["value"]: row["record"] and tuple(row["record"])[:3] for row in rows} == cases
+    assert {row["value"]: row["record"]["_text"] for row in rows if row["record"]}['{"review_id":"R9"'] == '{"review_id":"R9"'
 
 
 def test_parse_tsv_records_generic(spark):
@@ -177,23 +204,18 @@ def test_parse_compact_dates(spark):
     assert [row["published"] for row in parse_dates(df, "published").collect()] == [date for _, date in published]
 
 
-def test_scan_json_files_and_flatten(spark, scratch):
+def test_scanned_files_get_the_types_of_their_values(spark, scratch):
     from tidepool.sources.json_lines import infer_json_schema, scan_json
 
-    lines = [
-        '{"data": {"amount": "42.50", "createdAt": "2026-01-01", "percentage": "50%", "status": "active"}, "id": 1, "publishedAt": "20260102"}',
-        '{"data": {"amount": "1.00", "createdAt": "2026-01-03", "percentage": "5%", "status": "pending"}, "id": 2, "publishedAt": "20260104"}',
-        '{"data": {"amount": "7", "createdAt": "2026-01-05", "percentage": "0%", "status": "deleted"}, "id": 3, "publishedAt": "20260106"}',
-    ]
-    path = f"{scratch}/events.json"
-    with open(path, "w") as fh:
-        fh.write("\n".join(lines) + "\n")
-    df = scan_json(spark, path)
-    assert dict(df.dtypes)["id"] == "bigint" and dict(df.dtypes)["publishedAt"] == "string"
-    flat = flatten_struct(df, "data")
-    assert flat.columns == ["amount", "createdAt", "percentage", "status"] and flat.count() == 3
-    texts = spark.createDataFrame([(x,) for x in lines], "value string")
-    assert "createdAt" in infer_json_schema(texts, "value")
+    spark.sql("SELECT CAST(id AS STRING) AS row_key, named_struct('mail', concat('u', id, '@example.org'), 'logins', id * 3, 'tags', array('a')) AS profile FROM range(40)").write.json(f"{scratch}/users")
+    with open(f"{scratch}/users/broken.json", "w") as file:
+        file.write('{"row_key": "41", "profile": {\n')
+    users = scan_json(spark, f"{scratch}/users")
+    assert dict(users.dtypes) == {"_corrupt_record": "string", "profile": "struct<logins:bigint,mail:string,tags:array<string>>", "row_key": "string"}
+    profiles = flatten_struct(users.where("row_key is not null"), "profile")
+    assert profiles.columns == ["logins", "mail", "tags"] and profiles.agg(F.sum("logins")).first()[0] == 3 * sum(range(40))
+    assert scan_json(spark, f"{scratch}/users", "row_key int").where("row_key is null").count() == 41
+    assert "logins: BIGINT" in infer_json_schema(spark.read.text(f"{scratch}/users"), "value")
 
 
 def test_records_udf_as_table_function(spark):

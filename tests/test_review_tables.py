@@ -38,26 +38,6 @@ def test_mail_is_that_of_the_message_time(spark, scratch):
     assert sorted(map(tuple, rows)) == [(1, None, None), (2, "first", 10), (3, "first", 10), (4, None, 20), (5, None, None)]
 
 
-def test_contacts_do_not_depend_on_request_size(spark):
-    import pandas as pd
-
-    class Store:
-        def open(self):
-            return self
-
-        def close(self):
-            pass
-
-        def get_many(self, keys):
-            return {k: v for k, v in {b"1": b"a@b", b"2": None, b"3": b"\xff"}.items() if k in keys}
-
-    arrays = pd.Series([["3", "1", "4"], [], None, ["2", "1"]])
-    want = [[("3", None), ("1", "a@b")], [], None, [("2", None), ("1", "a@b")]]
-    for size in (1, 2, 1000):
-        got = users.contacts_of(Store, size)(arrays)
-        assert [None if a is None else [tuple(c.values()) for c in a] for a in got] == want
-
-
 def test_field_types_of_odd_objects(spark):
     texts = [
         '{"star_rating":"5","star_rating":5,"new":{"a":1},"Vine":null}',
@@ -105,8 +85,9 @@ def test_compaction_keeps_rows_and_months_apart(spark, scratch):
     new = spark.read.parquet(f"{scratch}/new")
     months = {r["month"]: (r["n_rows"], r["n_files"]) for r in compaction.month_files(new).collect()}
     assert months == {dt.date(2026, 3, 1): (2, 1), dt.date(2025, 1, 1): (1, 1), None: (1, 1)}
-    compaction.compact_by_month(new.drop("month"), f"{scratch}/again")
-    assert compaction.month_files(spark.read.parquet(f"{scratch}/again")).count() == 3
+    compaction.compact_by_month(new, f"{scratch}/again")
+    again = compaction.month_files(spark.read.parquet(f"{scratch}/again")).collect()
+    assert {r["month"]: (r["n_rows"], r["n_files"]) for r in again} == months
     assert not compaction.same_rows(old, old.dropDuplicates())
 
 

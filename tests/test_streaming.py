@@ -8,19 +8,16 @@ from __future__ import annotations
 import datetime
 import json
 import os
-import shutil
-import zlib
-from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.session import ship_package
 from tidepool.sources.topic import TOPIC_SCHEMA, archive_topic, read_topic_archive
-from tidepool.sources.user_store import write_keyed_store
 from tidepool.streaming import jobs
-from tidepool.streaming.sinks import AVAILABLE_NOW, await_done, latest_version, run_micro_batches
+from tidepool.streaming.sinks import AVAILABLE_NOW, await_done, latest_version, run_micro_batches, state_partitions, watch_late_rows
 
 T0 = datetime.datetime(2026, 3, 1, 0, 0)
 
@@ -103,6 +100,26 @@ def test_dedup_drops_copies_across_batches(spark, scratch):
     assert got == sorted([(b"1", 0, False), (b"2", 5, False), (b"", 6, True), (b"1", 7, False), (b"", 5, False)])
 
 
+def test_one_late_message_among_many_batches_fails_the_run(spark, scratch):
+    """A hundred batches and more, of which Spark's own report keeps one hundred."""
+    os.makedirs(src := f"{scratch}/src")
+    minutes = [0, 600, 601, 5, *range(602, 706)]
+    schema = pa.schema([("msg_key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition_id", pa.int32()), ("msg_offset", pa.int64()), ("msg_ts", pa.timestamp("us", tz="UTC")), ("ts_type", pa.int32())])
+    for i, minute in enumerate(minutes):
+        row = dict(zip(schema.names, msg(i, b"{}", minute), strict=True))
+        pq.write_table(pa.Table.from_pylist([row], schema=schema), f"{src}/{i:03}.parquet")
+        os.utime(f"{src}/{i:03}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+
+    def run(name, delay):
+        with watch_late_rows(spark) as watch, state_partitions(spark, 1):
+            watch.await_done(jobs.drop_redeliveries(stream_of(spark, src), delay, f"{scratch}/{name}", f"{scratch}/{name}-cp", AVAILABLE_NOW), 300)
+
+    with pytest.raises(ValueError, match="1 rows came later"):
+        run("short", "1 hour")
+    run("long", "11 hours")
+    assert spark.read.parquet(f"{scratch}/long").count() == len(minutes) > 100
+
+
 def test_stream_join_matches_across_batches(spark, scratch):
     js, ts, out, cp = f"{scratch}/j", f"{scratch}/t", f"{scratch}/out", f"{scratch}/cp"
     line = lambda rid: f"US\t1\t{rid}\tP1\t7\tt\tBooks\t5\t1\t2\tN\tY\th\tb\t2026-02-11\n".encode()
@@ -148,35 +165,26 @@ def _cells(path):
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema), f"{path}/cells.parquet")
 
 
-def _user_store(spark, scratch, keys_per_bucket=1):
-    _cells(f"{scratch}/cells")
-    return write_keyed_store(spark.read.parquet(f"{scratch}/cells"), f"{scratch}/store", keys_per_bucket=keys_per_bucket)
-
-
-def test_store_request_reads_only_the_buckets_of_its_keys(spark, scratch):
-    store = _user_store(spark, scratch)
-    wanted = {b"1": b" New@Example.com ", b"2": None, b"03": b"zero@example.com"}
-    assert store.open().get_many([*wanted, b"3"]) == wanted
-    bucket = {key: zlib.crc32(key) % store.buckets for key in wanted}
-    assert len(set(bucket.values())) > 1
-    for key, value in wanted.items():
-        # A copy of the store where reading any other bucket fails.
-        alone = f"{scratch}/only-{key.decode()}"
-        shutil.copytree(f"{scratch}/store/bucket={bucket[key]}", f"{alone}/bucket={bucket[key]}")
-        for other in set(range(store.buckets)) - {bucket[key]}:
-            os.makedirs(f"{alone}/bucket={other}")
-            with open(f"{alone}/bucket={other}/part.parquet", "w") as broken:
-                broken.write("made up: not a Parquet file")
-        assert replace(store, path=f"file://{alone}").get_many([key]) == {key: value}
+class CellStore:
+    """Answers requests by key from the made-up cells, as a client of a real store does."""
+
+    def open(self):
+        return self
+
+    def get_many(self, keys):
+        stored = {b"1": b" New@Example.com ", b"2": None, b"03": b"zero@example.com"}
+        return {key: stored[key] for key in keys if key in stored}
+
+    def close(self):
+        pass
 
 
 def test_enrich_one_row_per_message(spark, scratch):
-    ship_package(spark)
     src, out, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
-    store = _user_store(spark, scratch)
+    _cells(f"{scratch}/cells")
     add_file(spark, src, [msg(0, review("R1", 1)), msg(1, review("R2", 2)), msg(2, review("R3", 3))])
     add_file(spark, src, [msg(3, review("R4", 1)), msg(4, review("R5", 1)), msg(5, b"{}")])
-    await_done(jobs.enrich_reviews(stream_of(spark, src), lambda: store, out, cp, AVAILABLE_NOW), 300)
+    await_done(jobs.enrich_reviews(stream_of(spark, src), spark.read.parquet(f"{scratch}/cells"), out, cp, AVAILABLE_NOW), 300)
     df = spark.read.parquet(out)
     assert df.columns[0] == "customer_id" and df.columns[-2:] == ["current_tsp", "mail"] and len(df.columns) == 17
     got = sorted((r["review_id"], r["mail"]) for r in df.collect())
@@ -187,10 +195,9 @@ def test_lookup_does_not_depend_on_batch_size(spark, scratch):
     from tidepool.sources.user_store import lookup_by_key
 
     ship_package(spark)
-    store = _user_store(spark, scratch)
     keys = spark.createDataFrame([("1",), ("2",), ("3",), ("03",), (None,)], "customer_id string").repartition(3)
     for size in (1, 2, 100):
-        got = sorted((r["customer_id"], r["mail"]) for r in lookup_by_key(keys, "customer_id", lambda: store, "mail", size).collect())
+        got = sorted((r["customer_id"], r["mail"]) for r in lookup_by_key(keys, "customer_id", CellStore, "mail", size).collect())
         assert got == [("03", "zero@example.com"), ("1", " New@Example.com "), ("2", None)]
 
 
@@ -237,16 +244,14 @@ def test_kafka_options():
     assert opts["subscribe"] == "reviews" and opts["startingOffsets"] == "earliest" and opts["maxOffsetsPerTrigger"] == "10"
 
 
-def test_enrich_by_join_equals_lookup(spark, scratch):
-    src, store = f"{scratch}/src", f"{scratch}/store"
-    _cells(store)
-    add_file(spark, src, [msg(0, review("R1", 1)), msg(1, review("R2", 2)), msg(2, review("R3", 3)), msg(3, b"{}")])
-    cells = spark.read.parquet(store)
-    q = jobs.enrich_reviews_by_join(stream_of(spark, src), cells).writeStream.format("parquet").option("path", f"{scratch}/out")
-    q = q.option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start()
-    await_done(q, 300)
-    got = sorted((r["review_id"], r["mail"]) for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert got == [("R1", " New@Example.com "), ("R2", None)]
+def test_enrichment_by_lookup_equals_the_join(spark, scratch):
+    ship_package(spark)
+    _cells(f"{scratch}/cells")
+    add_file(spark, f"{scratch}/src", [msg(i, review(f"R{i}", 1 + i % 4)) for i in range(12)] + [msg(12, b"{}")])
+    messages = spark.read.parquet(f"{scratch}/src")
+    joined = jobs.enrich_reviews_stream(messages, spark.read.parquet(f"{scratch}/cells")).drop("current_tsp")
+    looked_up = jobs.enrich_reviews_by_lookup(messages, CellStore, batch_size=1).drop("current_tsp")
+    assert sorted(map(str, joined.collect())) == sorted(map(str, looked_up.collect())) and joined.count() == 6
 
 
 def test_ingest_stream_with_transform(spark, scratch):
@@ -300,12 +305,11 @@ def test_lookup_cache_size_does_not_change_answers(spark, scratch):
     from tidepool.sources.user_store import lookup_by_key
 
     ship_package(spark)
-    store = _user_store(spark, scratch)
     rows = [(str(k),) for k in [1, 2, 3, 1, 1, 2, 3, 3, 1, 2] * 30]
     keys = spark.createDataFrame(rows, "customer_id string").repartition(2)
     runs = []
     for size in (1, 2, 100_000):
-        got = lookup_by_key(keys, "customer_id", lambda: store, "mail", batch_size=2, cache_size=size)
+        got = lookup_by_key(keys, "customer_id", CellStore, "mail", batch_size=2, cache_size=size)
         runs.append(sorted((r["customer_id"], r["mail"] or "") for r in got.collect()))
     # Keys 1 and 2 have rows (7 of every 10 rows), key 3 has none.
     assert runs[0] == runs[1] == runs[2] and len(runs[0]) == 210

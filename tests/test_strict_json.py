@@ -32,6 +32,16 @@ PAYLOADS = [
     ('{"review_date":"2026-02-31"}', {}),
     ('{"star_rating":"5","total_votes":1,"total_votes":2}', {"total_votes": 2}),
     ('{"star_rating":5.5,"helpful_votes":3000000000,"customer_id":3000000000}', {"customer_id": 3000000000}),
+    ('{"a":1}],"_objects":[{"review_id":"R"}', None),
+    ('{"a":1},{"_last":true}],"x":[{"a":1}', None),
+    ('{"vine":{"a":1,"a":2},"review_id":"R"}', {"review_id": "R"}),
+    ('{"review_id":"R","x":{"a":1,"a":2},"vine":[{"a":{"b":1,"b":2}}],"marketplace":"US"}', {"review_id": "R", "marketplace": "US"}),
+    ('{"vine":{"a":1,"a":2},"review_id":"R"', None),
+    ('{"vine":tru,"review_id":"R"}', None),
+    ('{"vine":01,"review_id":"R"}', None),
+    ('{"vine":"a\\q","review_id":"R"}', None),
+    ('{"vine":{"a":1,"a":2},"x":tru,"review_id":"R"}', None),
+    ('{"vine":{"a":1,"a":2} "review_id":"R"}', None),
     ('{"review_id":"{\\"x\\":1}, ]}","other":{"a":[1,2]}}', {"review_id": '{"x":1}, ]}'}),
 ]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -36,24 +37,37 @@ def strip_line_end(text: Column | str) -> Column:
     return F.regexp_replace(_as_col(text), r"\r?\n\z", "")
 
 
-def _parse_framed(text: Column | str, element: str, is_last: Callable[[Column], Column]) -> Column:
+# Names in the frame around a payload.  Made anew in each Python process, so that no payload can hold them.
+_OBJECTS, _LAST = (f"_{name}_{uuid.uuid4().hex}" for name in ("objects", "last"))
+
+
+def _parse_framed(text: Column | str, element: str, is_last: Callable[[Column], Column], piecewise: Callable[[Callable[[str], Column]], Column] | None = None) -> Column:
     """The text's one JSON object as type ``element``, else null.
 
     The text is parsed once, as the first of two elements of an array whose second is a mark
     (``is_last``), so text after the object, a second object or text that closes the array gives
-    no object.
+    no object.  Spark reports a text as corrupt also if a single value cannot be read, such as an
+    object that repeats a key.  ``piecewise`` then puts the object together from several parses; it
+    gets a function from a type to the parsed object, null if that type cannot be read.
     """
-    wrapped = F.concat(F.lit('{"_objects":['), _as_col(text), F.lit(',{"_last":true}]}'))
-    schema = f"_objects array<{element}>, _corrupt_record string"
+    wrapped = F.concat(F.lit(f'{{"{_OBJECTS}":['), _as_col(text), F.lit(f',{{"{_LAST}":true}}]}}'))
     options = {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     framed = strip_json_whitespace(text)
 
+    def parse(kind: str) -> Column:
+        return F.from_json(wrapped, f"{_OBJECTS} array<{kind}>, _corrupt_record string", options)
+
+    def whole(parsed: Column, last: Callable[[Column], Column]) -> Column:
+        objects = parsed[_OBJECTS]
+        return F.when(parsed["_corrupt_record"].isNull() & (F.size(objects) == 2) & last(F.get(objects, F.lit(1))), F.get(objects, F.lit(0)))
+
     def first(parsed: Column) -> Column:
-        objects = parsed["_objects"]
-        whole = parsed["_corrupt_record"].isNull() & (F.size(objects) == 2) & is_last(F.get(objects, F.lit(1)))
-        return F.when(whole, F.get(objects, F.lit(0)))
+        found = whole(parsed, is_last)
+        if piecewise is None:
+            return found
+        return F.when(parsed["_corrupt_record"].isNull(), found).otherwise(piecewise(lambda kind: whole(parse(kind), lambda mark: mark[_LAST])))
 
-    parsed = F.when(framed.startswith("{") & framed.endswith("}"), F.from_json(wrapped, schema, options))
+    parsed = F.when(framed.startswith("{") & framed.endswith("}"), parse(element))
     return F.get(F.transform(F.array(parsed), first), F.lit(0))
 
 
@@ -61,11 +75,19 @@ def parse_object(text: Column | str, fields: dict[str, str]) -> Column:
     """The ``fields`` (name to type) of a text that is exactly one JSON object, else null.
 
     White space may surround the object; unknown fields are ignored and of repeated ones the last
-    counts.  Declare fields as ``variant`` unless a value of another JSON type makes the whole text
-    invalid.
+    counts.  Declare fields as ``variant`` to keep values of any JSON type.  A field that cannot be
+    read, such as an object that repeats a key, is null on its own: the few texts that hold one are
+    parsed again, field by field.
     """
+    mark = f"{_LAST} boolean"
+    kinds = {name: f"`{name}` {kind}, {mark}" for name, kind in fields.items()}
+
+    def piecewise(parse: Callable[[str], Column]) -> Column:
+        alone = [parse(f"struct<{kind}>")[name].alias(name) for name, kind in kinds.items()]
+        return F.when(parse(f"struct<{mark}>").isNotNull(), F.struct(*alone, F.lit(None).cast("boolean").alias(_LAST)))
+
     inner = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
-    return _parse_framed(text, f"struct<{inner}, _last boolean>", lambda mark: mark["_last"])
+    return _parse_framed(text, f"struct<{inner}, {mark}>", lambda last: last[_LAST], piecewise)
 
 
 def parse_any_object(text: Column | str) -> Column:
@@ -74,7 +96,7 @@ def parse_any_object(text: Column | str) -> Column:
     Of a repeated field only the last value is kept.  An object inside a field that repeats a key makes
     the text invalid unless ``spark.sql.variant.allowDuplicateKeys`` is set.
     """
-    entries = F.map_entries(_parse_framed(text, "map<string, variant>", lambda mark: F.array_contains(F.map_keys(mark), "_last")))
+    entries = F.map_entries(_parse_framed(text, "map<string, variant>", lambda mark: F.array_contains(F.map_keys(mark), _LAST)))
 
     def last_of_each(entries: Column) -> Column:
         names = F.transform(entries, lambda e: e["key"])

@@ -128,6 +128,10 @@ def parse_tsv_records(df: DataFrame, column: str, schema: T.StructType, keep: Se
     return split.select(*keep, *out)
 
 
-def parse_dates(df: DataFrame, column: str, fmt: str = "yyyyMMdd", name: str | None = None) -> DataFrame:
-    """Convert date strings in ``fmt`` to dates; impossible or malformed dates are null, never errors."""
-    return df.withColumn(name or column, F.try_to_date(F.col(column), fmt))
+def parse_dates(df: DataFrame, column: str, fmt: str = "yyyyMMdd", name: str | None = None, pattern: str | None = None) -> DataFrame:
+    """Convert date strings in ``fmt`` to dates; impossible or malformed dates are null, never errors.
+
+    Text that does not match the regular expression ``pattern`` is null too.
+    """
+    date = F.try_to_date(F.col(column), fmt)
+    return df.withColumn(name or column, F.when(F.col(column).rlike(pattern), date) if pattern else date)

@@ -15,6 +15,7 @@ from tidepool.functions.reviews import parse_review_messages, utc_day, valid_rat
 from tidepool.operators.aggregates import average_rating as mean_rating
 from tidepool.operators.aggregates import collect_keys, rank_top
 from tidepool.operators.partitions import partition_by_key, partition_layout
+from tidepool.operators.records import filter_rows, select_fields
 from tidepool.operators.reviews import current_reviews, quarantine_reason, redelivery_groups
 from tidepool.operators.text import count_by_key, top_words_per_group, word_frequency
 from tidepool.sources.tables import read_table
@@ -152,8 +153,8 @@ def review_dedup_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reviews_filter_range(spark: SparkSession, tables_dir: str, min_rating: int = 2, max_total_votes: int = 4) -> DataFrame:
     """Messages with ``star_rating >= min_rating`` and ``total_votes <= max_total_votes`` (nulls fail)."""
     p = parsed(spark, tables_dir, "review_id", "star_rating", "total_votes")
-    kept = p.where((F.col("star_rating") >= min_rating) & (F.col("total_votes") <= max_total_votes))
-    return kept.select("partition_id", "msg_offset", "review_id", "star_rating", "total_votes")
+    kept = filter_rows(p, F.col("star_rating") >= min_rating, F.col("total_votes") <= max_total_votes)
+    return select_fields(kept, ["partition_id", "msg_offset", "review_id", "star_rating", "total_votes"])
 
 
 def late_review_report(spark: SparkSession, tables_dir: str, max_lag_days: int = 30) -> DataFrame:

@@ -8,11 +8,12 @@ digits naming a real date, and a data field that is a number is read as its JSON
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.payload import json_kind, parse_object, strip_json_whitespace
 from tidepool.operators.aggregates import latest_by_key
+from tidepool.operators.records import filter_rows, flatten_struct, parse_dates, select_fields
 from tidepool.sources.json_lines import parse_json_lines
 from tidepool.sources.tables import read_table
 
@@ -26,11 +27,6 @@ def events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "status_events")
 
 
-def compact_date(text: Column) -> Column:
-    """``yyyyMMdd`` text to a date; null for anything else, impossible dates included."""
-    return F.when(text.rlike(COMPACT_DATE), F.try_to_date(text, COMPACT_DATE_FORMAT))
-
-
 # A JSON text up to its next number outside strings, and that number.
 BARE_NUMBER = r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
 
@@ -52,15 +48,9 @@ def parse_events(lines: DataFrame) -> DataFrame:
     id_text = F.try_variant_get(ident, "$", "string")
     valid_id = (json_kind(ident) == "BIGINT") | ((json_kind(ident) == "STRING") & id_text.rlike(r"\A[0-9]+\z"))
     pub_raw = F.when(json_kind(published) == "STRING", F.try_variant_get(published, "$", "string"))
-    return parsed.where(F.col("_e").isNotNull()).select(
-        "line",
-        F.when(valid_id, id_text.try_cast("bigint")).alias("id"),
-        pub_raw.alias("published_raw"),
-        compact_date(pub_raw).alias("published_date"),
-        F.col("_d").getItem("status").alias("status"),
-        F.col("_d").getItem("amount").alias("amount"),
-        F.col("_d").getItem("createdAt").alias("createdAt"),
-    )
+    typed = filter_rows(parsed, F.col("_e").isNotNull()).withColumns({"id": F.when(valid_id, id_text.try_cast("bigint")), "published_raw": pub_raw})
+    fields = select_fields(typed, ["line", "id", "published_raw", "_d.status", "_d.amount", "_d.createdAt"])
+    return parse_dates(fields, "published_raw", COMPACT_DATE_FORMAT, "published_date", pattern=COMPACT_DATE)
 
 
 def latest_events(lines: DataFrame) -> DataFrame:
@@ -102,7 +92,7 @@ def status_events_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = events(spark, tables_dir).where(F.length(strip_json_whitespace("value")) > 0)
     keys = data_keys(lines)
     rows = lines.select(F.when(parse_object("value", {"id": "variant"}).isNotNull(), data_fields("value")).alias("_d"))
-    return rows.select(*[F.col("_d").getItem(k).alias(k) for k in keys])
+    return flatten_struct(rows.select(F.struct(*[F.col("_d").getItem(k).alias(k) for k in keys]).alias("data")), "data")
 
 
 def status_events_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidepool.functions.payload import decode_utf8
 from tidepool.functions.reviews import valid_rating
 from tidepool.operators.joins import full_outer_join
-from tidepool.operators.udfs import apply_records_udf
 from tidepool.plans.reviews import current, parsed
-from tidepool.session import ship_package, work_dir
 from tidepool.sources.tables import read_table
-from tidepool.sources.user_store import bucket_of, current_mail, lookup_by_key, store_row_keys, value_periods, write_keyed_store
+from tidepool.sources.user_store import current_mail, store_row_keys, stored_values, value_periods
 
 # White space removed around a stored mail address before its domain is taken.
 MAIL_PADDING = " \t\r\n"
@@ -70,22 +64,16 @@ def reviewers_users_full_join(spark: SparkSession, tables_dir: str) -> DataFrame
     p = parsed(spark, tables_dir, "customer_id").where(F.col("customer_id").isNotNull())
     left = p.groupBy(_customer_text().alias("review_customer_id")).agg(F.count(F.lit(1)).alias("n_reviews"))
     right = store_row_keys(cells(spark, tables_dir)).withColumnRenamed("row_key", "store_row_key")
-    joined = full_outer_join(left, right, "review_customer_id", "store_row_key")
+    joined = full_outer_join(left, right, "review_customer_id", "store_row_key", unique_keys=True)
     return joined.select("review_customer_id", "store_row_key", "n_reviews")
 
 
-def user_mail_lookup(spark: SparkSession, tables_dir: str, batch_size: int = 1000) -> DataFrame:
-    """Mail of every distinct customer id in the topic, fetched by batched multi-key store reads.
-
-    The distinct ids are dealt to tasks as the store deals its keys to buckets, so that a request of
-    ``batch_size`` keys opens few of them; each task opens one store client and closes it at the end.
-    """
-    ship_package(spark)
-    keys = parsed(spark, tables_dir, "customer_id").where(F.col("customer_id").isNotNull()).select(_customer_text().alias("customer_id")).distinct()
-    store = write_keyed_store(cells(spark, tables_dir), work_dir(spark, "user-store"))
-    bucket = bucket_of(F.col("customer_id"), store.buckets)
-    dealt = keys.repartition(bucket).sortWithinPartitions(bucket, "customer_id")
-    return lookup_by_key(dealt, "customer_id", lambda: store, "mail", batch_size)
+def user_mail_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored mail of every distinct customer id in the topic; ids without a row are left out."""
+    ids = parsed(spark, tables_dir, "customer_id").where("customer_id is not null").select(_customer_text().alias("customer_id")).distinct()
+    users = stored_values(cells(spark, tables_dir))
+    joined = ids.join(users, F.col("customer_id").cast("binary") == users["row_key"])
+    return joined.select("customer_id", F.col("cell_value").cast("string").alias("mail"))
 
 
 def review_enrich_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,52 +89,17 @@ def review_enrich_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select(*reviews.columns, decode_utf8("cell_value").alias("mail"), F.col("since").alias("mail_since"))
 
 
-CONTACT_SCHEMA = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("mail", T.StringType())])
-
-
-def _text_or_none(value: bytes | None) -> str | None:
-    try:
-        return None if value is None else value.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-
-
-def contacts_of(store_factory: Callable[[], object], batch_size: int = 1000) -> Callable[[pd.Series], pd.Series]:
-    """A function from arrays of customer ids to arrays of (customer id, mail) of those the store knows.
-
-    The distinct ids of all arrays in a batch are looked up together, ``batch_size`` in a request.
-    """
-
-    def contacts(arrays: pd.Series) -> pd.Series:
-        store = store_factory().open()
-        try:
-            ids = sorted({i for ids in arrays if ids is not None for i in ids if i is not None})
-            found: dict[bytes, bytes | None] = {}
-            for start in range(0, len(ids), batch_size):
-                found.update(store.get_many([i.encode() for i in ids[start : start + batch_size]]))
-        finally:
-            store.close()
-        mails = {key.decode(): _text_or_none(value) for key, value in found.items()}
-        return pd.Series([None if ids is None else [{"customer_id": i, "mail": mails[i]} for i in ids if i in mails] for ids in arrays])
-
-    return contacts
-
-
 def product_contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored mail address of every known customer who ever reviewed a product, as a recall needs it.
 
-    A product's customers are passed to the SQL function ``customer_contacts`` in one array for each
-    bucket of the store, so no array grows with the product's fame beyond a bucket, and neighbouring
-    tasks read neighbouring buckets.
+    Reviewers are made distinct per product before the join, so a customer who writes very many
+    messages counts once for each product.
     """
-    ship_package(spark)
-    store = write_keyed_store(cells(spark, tables_dir), work_dir(spark, "user-store"))
     pairs = parsed(spark, tables_dir, "product_id", "customer_id").where("product_id is not null and customer_id is not null")
-    pairs = pairs.select("product_id", _customer_text().alias("customer_id"))
-    arrays = pairs.groupBy("product_id", bucket_of(F.col("customer_id"), store.buckets).alias("bucket")).agg(F.collect_set("customer_id").alias("customer_ids"))
-    dealt = arrays.repartitionByRange("bucket", "product_id")
-    found = apply_records_udf(spark, dealt, "customer_ids", contacts_of(lambda: store), CONTACT_SCHEMA, "customer_contacts", "contacts")
-    return found.select("product_id", F.inline("contacts"))
+    pairs = pairs.select("product_id", _customer_text().alias("customer_id")).distinct()
+    users = stored_values(cells(spark, tables_dir))
+    joined = pairs.join(users, F.col("customer_id").cast("binary") == users["row_key"])
+    return joined.select("product_id", "customer_id", decode_utf8("cell_value").alias("mail"))
 
 
 # Row keys that a customer id written as plain decimal text can equal.

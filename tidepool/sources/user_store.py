@@ -6,19 +6,15 @@ Two ways to read it:
   cell_value``): ``current_cells`` keeps the newest version of each cell with one aggregation.
 * Looked up, when it can only be read by key: ``lookup_by_key`` sends one multi-key request per
   batch of distinct keys from inside each task, with one store client opened and closed per task.
-  ``KeyedFileStore`` is a client over a cell table that ``write_keyed_store`` laid out by key;
   ``HBaseStore`` talks to HBase through its Thrift gateway when ``happybase`` is installed.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,57 +57,6 @@ def value_periods(cells: DataFrame, family: str = MAIL_FAMILY, qualifier: str =
     return starts.withColumn("until", F.lead("since").over(Window.partitionBy("row_key").orderBy("since")))
 
 
-def bucket_of(key: Column, buckets: int) -> Column:
-    """The bucket that a key (text or bytes) is stored in."""
-    return (F.crc32(key) % buckets).cast("int")
-
-
-@dataclass
-class KeyedFileStore:
-    """Store client over files written by ``write_keyed_store``, answering multi-key reads.
-
-    ``get_many`` returns the value of each requested key that has a row, None when the row lacks the
-    cell.  Keys without a row are absent.  Only the buckets of the requested keys are read.
-    """
-
-    path: str
-    buckets: int
-
-    def open(self) -> KeyedFileStore:
-        return self
-
-    def get_many(self, keys: Sequence[bytes]) -> dict[bytes, bytes | None]:
-        import pyarrow.dataset as ds
-        from pyarrow import fs
-
-        files, root = fs.FileSystem.from_uri(self.path)
-        by_bucket: dict[int, list[bytes]] = defaultdict(list)
-        for key in keys:
-            by_bucket[crc32(key) % self.buckets].append(key)
-        found: dict[bytes, bytes | None] = {}
-        for bucket, own in by_bucket.items():
-            folder = f"{root}/bucket={bucket}"
-            if files.get_file_info(folder).type != fs.FileType.NotFound:
-                rows = ds.dataset(folder, filesystem=files, format="parquet").to_table(filter=ds.field("row_key").isin(pa.array(own, pa.binary())))
-                found.update(zip(rows["row_key"].to_pylist(), rows["cell_value"].to_pylist(), strict=True))
-        return found
-
-    def close(self) -> None:
-        pass
-
-
-def write_keyed_store(cells: DataFrame, path: str, family: str = MAIL_FAMILY, qualifier: str = MAIL_QUALIFIER, keys_per_bucket: int = 50_000) -> KeyedFileStore:
-    """Write the newest values of one cell to ``path``, laid out for reads by key, and return a client.
-
-    Keys are hashed into buckets of about ``keys_per_bucket``, one file each, in key order.  ``path``
-    is a new folder that all executors see.
-    """
-    buckets = 1 + cells.agg(F.approx_count_distinct("row_key")).first()[0] // keys_per_bucket
-    rows = stored_values(cells, family, qualifier).where("row_key is not null").withColumn("bucket", bucket_of(F.col("row_key"), buckets))
-    rows.repartition("bucket").sortWithinPartitions("bucket", "row_key").write.partitionBy("bucket").parquet(path)
-    return KeyedFileStore(path if ":" in path else f"file://{path}", buckets)
-
-
 class HBaseStore:
     """Store client for HBase through its Thrift gateway (requires ``happybase``)."""
 

@@ -30,9 +30,11 @@ def compact_by_month(table: DataFrame, path: str, bytes_per_file: int = BYTES_PE
 
     A month is written by as many tasks as its share of the old files' size asks for, so neither a
     small month gives many files nor a large one a single long task.  Raises if the rows differ.
+    ``table`` may itself be a compacted one; its ``month`` column is made anew.
     """
+    columns = [c for c in table.columns if c != "month"]
     month = F.trunc(utc_day("review_date"), "month")
-    rows = table.select("*", month.alias("month"))
+    rows = table.select(*columns, month.alias("month"), F.col("_metadata.file_path").alias("_file"))
     files = table.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"), month.alias("month"))
     per_file = files.groupBy("file", "size", "month").agg(F.count(F.lit(1)).alias("n"))
     total = per_file.groupBy("file", "size").agg(F.sum("n").alias("n")).agg(F.sum("size").alias("size"), F.sum("n").alias("n")).first()
@@ -41,11 +43,11 @@ def compact_by_month(table: DataFrame, path: str, bytes_per_file: int = BYTES_PE
     months = per_file.groupBy("month").agg(F.greatest(F.lit(1), F.floor(F.sum("n") * row_size / bytes_per_file)).alias("_files"))
     months = months.withColumnRenamed("month", "_month")
     spread = rows.join(F.broadcast(months), F.col("month").eqNullSafe(F.col("_month")))
-    part = F.pmod(F.xxhash64("review_id", "review_date", "customer_id"), F.col("_files"))
-    dealt = spread.withColumn("_part", part).repartition("month", "_part").drop("_month", "_files", "_part")
+    part = F.pmod(F.xxhash64("review_id", "review_date", "customer_id", "_file"), F.col("_files"))  # rows of nulls differ by file only
+    dealt = spread.withColumn("_part", part).repartition("month", "_part").drop("_month", "_files", "_part", "_file")
     dealt.write.partitionBy("month").parquet(path)
     written = table.sparkSession.read.parquet(path)
-    if not same_rows(table, written.select(*table.columns)):
+    if not same_rows(table.select(*columns), written.select(*columns)):
         raise ValueError(f"the rows written to {path} differ from the table's")
 
 

@@ -18,6 +18,7 @@ from tidepool.functions.payload import decode_utf8
 from tidepool.functions.reviews import REVIEW_FIELDS, REVIEW_SCHEMA, parse_review_lines, parse_review_messages
 from tidepool.functions.text import split_words
 from tidepool.operators.aggregates import latest_by_key
+from tidepool.operators.joins import join_streams
 from tidepool.operators.reviews import VERSION_ORDER
 from tidepool.sources.user_store import MAIL_FAMILY, MAIL_QUALIFIER, lookup_by_key, stored_values
 from tidepool.streaming.sinks import append_by_batch, append_parquet, for_each_batch, restate_table
@@ -112,10 +113,10 @@ def copy_topic(stream: DataFrame, table_path: str, checkpoint: str, trigger: str
     return append_parquet(stream.select(*TOPIC_COLUMNS), table_path, checkpoint, trigger)
 
 
-def enrich_reviews_stream(stream: DataFrame, store_factory: Callable[[], object], batch_size: int = 1000) -> DataFrame:
-    """Reviews of known customers with their stored mail, looked up in batches of distinct ids.
+def enrich_reviews_by_lookup(stream: DataFrame, store_factory: Callable[[], object], batch_size: int = 1000) -> DataFrame:
+    """Reviews of known customers with their mail from a store that can only be read by key.
 
-    Output: ``customer_id``, the other 14 fields, ``current_tsp`` and ``mail``.  Rows of customers
+    Distinct ids are looked up in batches.  Output: ``customer_id``, the other 14 fields, ``current_tsp`` and ``mail``.  Rows of customers
     without a stored row are dropped; a known customer without a mail cell gets a null mail.
     """
     reviews = typed_reviews_stream(stream).where(F.col("customer_id").isNotNull())
@@ -123,10 +124,10 @@ def enrich_reviews_stream(stream: DataFrame, store_factory: Callable[[], object]
     return lookup_by_key(ordered, "customer_id", store_factory, "mail", batch_size)
 
 
-def enrich_reviews_by_join(stream: DataFrame, cells: DataFrame) -> DataFrame:
-    """Enrichment as a stream-static join, for a store that can be scanned as a cell table.
+def enrich_reviews_stream(stream: DataFrame, cells: DataFrame) -> DataFrame:
+    """Reviews of known customers with their stored mail, as a join of the stream with the cell table.
 
-    Same output as ``enrich_reviews_stream``.  The static side holds one row per stored row key
+    Same output as ``enrich_reviews_by_lookup``.  The static side holds one row per stored row key
     with its newest mail; Spark re-reads it every micro-batch, so store changes are picked up.
     """
     users = stored_values(cells).select(F.col("row_key").cast("string").alias("row_key"), F.col("cell_value").cast("string").alias("mail"))
@@ -135,8 +136,9 @@ def enrich_reviews_by_join(stream: DataFrame, cells: DataFrame) -> DataFrame:
     return joined.select("customer_id", *[c for c in REVIEW_FIELDS if c != "customer_id"], INGEST_TIME, "mail")
 
 
-def enrich_reviews(stream: DataFrame, store_factory: Callable[[], object], sink: str, checkpoint: str, trigger: str | None = INGEST_TRIGGER) -> StreamingQuery:
-    return append_parquet(enrich_reviews_stream(stream, store_factory), sink, checkpoint, trigger)
+def enrich_reviews(stream: DataFrame, cells: DataFrame, sink: str, checkpoint: str, trigger: str | None = INGEST_TRIGGER) -> StreamingQuery:
+    """Append every known customer's reviews with their stored mail to a Parquet table."""
+    return append_parquet(enrich_reviews_stream(stream, cells), sink, checkpoint, trigger)
 
 
 def collect_keys_stream(df: DataFrame, time: str, column: str, name: str | None = None, delay: str = "0 seconds") -> DataFrame:
@@ -234,13 +236,8 @@ def join_review_topics_stream(json_stream: DataFrame, tsv_stream: DataFrame, wit
     left = parse_review_messages(json_stream, keep=("partition_id", "msg_offset", "msg_ts"), fields=["review_id"]).where(F.col("review_id").isNotNull())
     left = left.select("review_id", F.col("partition_id").alias("json_partition"), F.col("msg_offset").alias("json_offset"), F.col("msg_ts").alias("json_ts"))
     right = tsv_review_ids(tsv_stream).where(F.col("review_id").isNotNull())
-    right = right.select(F.col("review_id").alias("tsv_review_id"), F.col("partition_id").alias("tsv_partition"), F.col("msg_offset").alias("tsv_offset"), F.col("msg_ts").alias("tsv_ts"))
-    cond = left["review_id"] == right["tsv_review_id"]
-    if within is not None:
-        left = left.withWatermark("json_ts", within)
-        right = right.withWatermark("tsv_ts", within)
-        cond = cond & F.expr(f"tsv_ts BETWEEN json_ts - INTERVAL {within} AND json_ts + INTERVAL {within}")
-    joined = left.join(right, cond, "inner")
+    right = right.select("review_id", F.col("partition_id").alias("tsv_partition"), F.col("msg_offset").alias("tsv_offset"), F.col("msg_ts").alias("tsv_ts"))
+    joined = join_streams(left, right, "review_id", within, "json_ts", "tsv_ts")
     return joined.select("review_id", "json_partition", "json_offset", "tsv_partition", "tsv_offset")
 
 

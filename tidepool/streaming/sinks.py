@@ -7,13 +7,14 @@ takes a checkpoint folder; a query restarted on the same checkpoint continues wh
 
 from __future__ import annotations
 
-import json
+import threading
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 AVAILABLE_NOW = "available-now"
 
@@ -68,12 +69,57 @@ def await_done(query: StreamingQuery, timeout_s: float | None = None) -> Streami
     return query
 
 
-def fail_if_late(query: StreamingQuery) -> StreamingQuery:
-    """Raise if the reported micro-batches of ``query`` dropped rows behind the watermark."""
-    late = sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress for state in json.loads(progress.json)["stateOperators"])
-    if late:
-        raise ValueError(f"{late} rows came later than the watermark allows; choose a longer delay")
-    return query
+class LateRows(StreamingQueryListener):
+    """Sees every micro-batch of a session's queries and stops a query that dropped rows behind its watermark.
+
+    Spark itself drops such rows without an error and keeps the figures of the last batches only.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.dropped: dict[str, int] = {}
+        self.ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        late = sum(state.numRowsDroppedByWatermark for state in event.progress.stateOperators)
+        if late:
+            run = str(event.progress.runId)
+            self.dropped[run] = self.dropped.get(run, 0) + late
+            query = self.spark.streams.get(str(event.progress.id))
+            if query is not None:
+                threading.Thread(target=query.stop, daemon=True).start()  # a listener must not wait for the query
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+    def await_done(self, query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
+        """Wait for ``query`` as ``await_done`` does, and raise if any of its micro-batches dropped late rows."""
+        await_done(query, timeout_s)
+        if not self.ended[str(query.runId)].wait(60):  # reports come in order, this one last
+            raise TimeoutError("the last reports of the query did not arrive, so late rows may be missed")
+        if late := self.dropped.get(str(query.runId)):
+            raise ValueError(f"{late} rows came later than the watermark allows; choose a longer delay")
+        return query
+
+
+@contextmanager
+def watch_late_rows(spark: SparkSession) -> Iterator[LateRows]:
+    """Queries started inside this block stop at rows that come later than their watermark allows.
+
+    Wait for them with the yielded object's ``await_done``, which raises an error in that case.
+    """
+    watch = LateRows(spark)
+    spark.streams.addListener(watch)
+    try:
+        yield watch
+    finally:
+        spark.streams.removeListener(watch)
 
 
 def append_parquet(df: DataFrame, path: str, checkpoint: str, trigger: str | None, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
