@@ -19,14 +19,12 @@ from tidepool.llm.sharding import shard_documents
 from tidepool.llm.tokens import TextEncoder
 from tidepool.sources.tables import read_table
 
-ODD_TEXTS = ["", " ", "a", " a  b\n\nc ", "it's we'll so　no", "x\x1c y\x85 z", "<|endoftext|> 12,345.6", "é ü\n ß\t\tß", "🙂 🙂🙂 \r\n end", "w" * 3000, "tab\there  ", "日本 語 です。 ok"]
+ODD_TEXTS = ["", " ", "a", " a  b\n\nc ", "it's we'll so　no", "x\x1c y\x85 z", "<|endoftext|> 12,345.6", "a <|endoftext|> b", "<|endoftext|><|endoftext|>x  <|endoftext|>", "<|endoftext| <|ENDOFTEXT|>", "é ü\n ß\t\tß", "🙂 🙂🙂 \r\n end", "w" * 3000, "tab\there  ", "日本 語 です。 ok"]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_ids_are_those_of_the_tokenizer(spark, data_root, tokenizer):

@@ -11,6 +11,7 @@ import tiktoken
 
 #: How these vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_TOKEN = "<|endoftext|>"
 _SPACE_RUN = re.compile(r"\s\s|^\s|\s$")
 
 
@@ -29,16 +30,24 @@ class _Pieces(dict):
 
 
 class TextEncoder:
-    """Encodes whole texts to packed little-endian 32-bit ids; special tokens' names are ordinary text."""
+    """Encodes whole texts to packed little-endian 32-bit ids.
+
+    The name of the end token, wherever a text holds it, is that token: the id after the last rank.
+    """
 
     def __init__(self, rank_file: str, remembered: int = 400_000):
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.pieces = _Pieces(self.encoding, remembered)
+        self.end_id = np.array([len(ranks)], "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text``.
+        """The ids of ``text``."""
+        return self.end_id.join(map(self._encode_ordinary, text.split(END_TOKEN)))
+
+    def _encode_ordinary(self, text: str) -> bytes:
+        """The ids of a text without the end token.
 
         The split pattern never joins what stands before a single blank with what follows it, so
         such pieces are encoded alone and looked up when they come again.
