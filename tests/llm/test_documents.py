@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tidepool.llm.components import connected_components
 from tidepool.llm.decontamination import find_benchmark_passages
 from tidepool.llm.line_dedup import drop_shared_lines
-from tidepool.llm.queries import benchmark_passages, near_duplicate_groups, shared_line_removal
+from tidepool.llm.queries import benchmark_passages, near_duplicate_groups, rank_file, shared_line_removal
+from tidepool.llm.scoring import score_texts
 from tidepool.llm.simhash import GrayIndex, group_near_duplicates
 from tidepool.sources.tables import read_table
 
@@ -145,3 +146,16 @@ def test_components_of_chains_and_stars(spark):
     random.shuffle(links)
     found = dict(connected_components(spark.createDataFrame(links, "u long, v long")).collect())
     assert found == {i: 1 for i in range(2, 61)} | {i: 200 for i in range(201, 260)}
+
+
+def test_columns_of_any_name_and_type_pass_through(spark):
+    rows = [(i, f"{LONG}\nown words {i}", {"k": i}, i, -i) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` map<string,int>, N_LINES int, other int")
+    cleaned = drop_shared_lines(docs)
+    assert cleaned.columns == ["doc_id", "text", "a.b", "other", "n_lines", "n_dropped"]
+    assert [(row.text, row["a.b"], row.other) for row in cleaned.orderBy("other").collect()] == [(f"{LONG}\nown words 5" if i == 5 else f"own words {i}", {"k": i}, -i) for i in range(5, -1, -1)]
+    twice = docs.toDF("doc_id", "text", "a.b", "Other", "other")
+    scored = score_texts(twice, F.col("doc_id") < 4, rank_file())
+    assert scored.columns == [*twice.columns, "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    assert sorted(row["a.b"]["k"] for row in scored.collect()) == list(range(6))
+    assert score_texts(docs.where("false"), F.lit(True), rank_file()).collect() == []

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-WINDOW = 64
-OVERLAP = 16
-DIMS = 16
+WINDOW = 48
+OVERLAP = 8
+DIMS = 8
 BLOCKS = PLACES = 16
-_WINDOWS_AT_ONCE = 32
+_WINDOWS_AT_ONCE = 64
 _OPEN = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 _ONES = np.ones(WINDOW, np.float32)
 _SCALE = np.float32(DIMS**-0.5)
@@ -40,7 +40,7 @@ class AttentionModel:
         blocks = chances.sum(axis=2)
         shapes = {"query": (symbols, DIMS), "key": (symbols, DIMS), "value": (symbols, DIMS), "query_place": (WINDOW, DIMS), "key_place": (WINDOW, DIMS)}
         tables = {name: random.normal(0, 0.3, shape).astype(np.float32) for name, shape in shapes.items()}
-        tables |= {"to_block": np.zeros((DIMS, BLOCKS), np.float32), "to_place": np.zeros((DIMS, BLOCKS * PLACES), np.float32)}
+        tables |= {"to_block": np.zeros((DIMS, BLOCKS), np.float32), "to_place": np.zeros((BLOCKS, DIMS, PLACES), np.float32)}
         return cls(np.log(blocks / blocks.sum(axis=1, keepdims=True)).astype(np.float32), np.log(chances / blocks[:, :, None]).astype(np.float32), tables)
 
     def _read(self, given: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -55,16 +55,28 @@ class AttentionModel:
         total = (weights @ _ONES)[:, :, None]
         return query, key, value, weights, total, weights @ value / total
 
-    def _predict(self, given: np.ndarray, wanted: np.ndarray, read: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Scores of all blocks and of the places in the wanted one, as exponentials, and the wanted ones' log probability."""
-        each, block, place = np.arange(len(wanted)), wanted // PLACES, wanted % PLACES
+    def _predict(self, given: np.ndarray, wanted: np.ndarray, read: np.ndarray) -> tuple:
+        """Scores of all blocks and of the places in the wanted one, as exponentials, and the wanted ones' log probability.
+
+        Places are worked out block by block, in the order that is returned, with each block's slice of
+        it and what was read there.
+        """
+        block = wanted // PLACES
+        order = np.argsort(block, kind="stable")
+        edges = np.searchsorted(block[order], np.arange(BLOCKS + 1))
+        parts = [slice(start, end) for start, end in zip(edges[:-1], edges[1:], strict=True)]
         blocks = read @ self.tables["to_block"] + self.next_block.take(given, axis=0)
-        places = (read @ self.tables["to_place"]).reshape(-1, PLACES).take(each * BLOCKS + block, axis=0)
-        places += self.next_place.reshape(-1, PLACES).take(given.astype(np.int64) * BLOCKS + block, axis=0)
-        own = blocks[each, block] + places[each, place]
+        own = blocks[np.arange(len(wanted)), block]
+        sorted_read = read.take(order, axis=0)
+        places = self.next_place.reshape(-1, PLACES).take(given[order].astype(np.int64) * BLOCKS + block[order], axis=0)
+        for part, table in zip(parts, self.tables["to_place"], strict=True):
+            places[part] += sorted_read[part] @ table
+        own[order] += places[np.arange(len(order)), wanted[order] % PLACES]
         np.exp(blocks, out=blocks)
         np.exp(places, out=places)
-        return blocks, places, own - np.log((blocks @ _ONES[:BLOCKS]) * (places @ _ONES[:PLACES]))
+        own -= np.log(blocks @ _ONES[:BLOCKS])
+        own[order] -= np.log(places @ _ONES[:PLACES])
+        return blocks, places, own, order, parts, sorted_read
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """For rows of ``WINDOW + 1`` symbols, the natural log probability of each but the first, given those before."""
@@ -72,7 +84,7 @@ class AttentionModel:
         for at in range(0, len(windows), _WINDOWS_AT_ONCE):
             part = windows[at : at + _WINDOWS_AT_ONCE]
             given, wanted = part[:, :-1], part[:, 1:].ravel()
-            found[at : at + len(part)] = self._predict(given.ravel(), wanted, self._read(given)[-1].reshape(-1, DIMS))[-1].reshape(-1, WINDOW)
+            found[at : at + len(part)] = self._predict(given.ravel(), wanted, self._read(given)[-1].reshape(-1, DIMS))[2].reshape(-1, WINDOW)
         return found
 
     def train(self, windows: np.ndarray, rate: float, seed: int, counted: np.ndarray | None = None) -> None:
@@ -89,27 +101,33 @@ class AttentionModel:
             query, key, value, weights, total, read = self._read(given)
             weights /= total
             flat, each = read.reshape(-1, DIMS), np.arange(len(wanted))
-            blocks, places, _ = self._predict(given.ravel(), wanted, flat)
-            blocks /= blocks.sum(axis=1, keepdims=True)
-            places /= places.sum(axis=1, keepdims=True)
+            blocks, places, _, by_block, parts, sorted_read = self._predict(given.ravel(), wanted, flat)
+            blocks /= (blocks @ _ONES[:BLOCKS])[:, None]
+            places /= (places @ _ONES[:PLACES])[:, None]
             blocks[each, wanted // PLACES] -= 1
-            places[each, wanted % PLACES] -= 1
+            places[each, wanted[by_block] % PLACES] -= 1
             if counted is not None:
                 taught = counted[order[at : at + _WINDOWS_AT_ONCE]].reshape(-1, 1)
                 blocks *= taught
-                places *= taught
-            wide = np.zeros((len(each), BLOCKS, PLACES), np.float32)
-            wide[each, wanted // PLACES] = places
-            wide = wide.reshape(len(each), -1)
-            to_read = ((blocks @ t["to_block"].T + wide @ t["to_place"].T) / len(each)).reshape(read.shape)
+                places *= taught[by_block]
+            from_places, to_place = np.empty_like(flat), np.empty_like(t["to_place"])
+            for own, table, slope in zip(parts, t["to_place"], to_place, strict=True):
+                from_places[own] = places[own] @ table.T
+                slope[:] = sorted_read[own].T @ places[own]
+            to_read = blocks @ t["to_block"].T
+            to_read[by_block] += from_places
+            to_read = (to_read / len(each)).reshape(read.shape)
             to_weights = to_read @ value.transpose(0, 2, 1)
-            to_scores = weights * (to_weights - (to_weights * weights).sum(axis=2, keepdims=True))
+            to_scores = to_weights
+            to_scores -= (to_read * read).sum(axis=2, keepdims=True)  # what the weights' changes have in common
+            to_scores *= weights
             to_query, to_key, to_value = to_scores @ key * _SCALE, to_scores.transpose(0, 2, 1) @ query, weights.transpose(0, 2, 1) @ to_read
-            which = np.zeros((given.size, symbols), np.float32)
-            which[each, given.ravel()] = 1
-            by_symbol = which.T @ np.concatenate([to_query, to_key, to_value], axis=2).reshape(-1, 3 * DIMS)
+            by_symbol = np.zeros((symbols, 3 * DIMS), np.float32)
+            sorted_ = np.argsort(given, axis=None, kind="stable")
+            met, first = np.unique(given.ravel()[sorted_], return_index=True)
+            by_symbol[met] = np.add.reduceat(np.concatenate([to_query, to_key, to_value], axis=2).reshape(-1, 3 * DIMS).take(sorted_, axis=0), first)
             slopes = dict(zip(("query", "key", "value"), np.split(by_symbol, 3, axis=1), strict=True))
-            slopes |= {"query_place": to_query.sum(axis=0), "key_place": to_key.sum(axis=0), "to_block": flat.T @ blocks / len(each), "to_place": flat.T @ wide / len(each)}
+            slopes |= {"query_place": to_query.sum(axis=0), "key_place": to_key.sum(axis=0), "to_block": flat.T @ blocks / len(each), "to_place": to_place / len(each)}
             for name, slope in slopes.items():
                 squares[name] += slope**2
                 t[name] -= np.float32(rate) * slope / np.sqrt(squares[name])

@@ -49,6 +49,12 @@ def column_place(df: DataFrame, name: str) -> int:
     return [own.lower() for own in df.columns].index(name.lower())
 
 
+def at_places(df: DataFrame, places: list[int]) -> DataFrame:
+    """The columns of ``df`` at ``places``, in that order; names may hold dots or differ in case only."""
+    plain = df.toDF(*(f"c{at}" for at in range(len(df.columns))))
+    return plain.select(*(f"c{at}" for at in places)).toDF(*(df.columns[at] for at in places))
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder, so that lost executors cost no earlier step."""
     context = df.sparkSession.sparkContext

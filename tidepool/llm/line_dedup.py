@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.batches import append_columns, settle
+from tidepool.llm.batches import append_columns, at_places, settle
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -56,10 +56,11 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 5, min_chars: int =
     Only line hashes are shuffled to be counted; a line's documents are first counted per task, so
     a line found everywhere does not gather in one task.  Rows with the same id count as one
     document; a null id is never counted and loses nothing; a null text has one empty line and
-    stays null.  Columns of ``docs`` named like an added one are replaced.
+    stays null.  Very long texts are compared whole; an empty table stays empty.  Columns of ``docs``
+    named like an added one, in any case, are replaced.
     """
     lines = (
-        append_columns(docs.select(F.col(id_col).alias("holder"), F.col(text_col).alias("text")).where("holder is not null"), ["text"], "keys array<binary>", lambda: _find_keys(min_chars))
+        append_columns(docs.select(F.col(f"`{id_col}`").alias("holder"), F.col(f"`{text_col}`").alias("text")).where("holder is not null"), ["text"], "keys array<binary>", lambda: _find_keys(min_chars))
         .select("holder", F.explode("keys").alias("key"))
     )
     counted = lines.groupBy("key").agg(F.count_distinct("holder").alias("n"), F.max("holder").alias("keeper"))
@@ -71,7 +72,11 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 5, min_chars: int =
         .groupBy(F.col("holder").alias("_line_holder"))
         .agg(F.collect_set("key").alias("_dropped_keys"))
     )
-    joined = docs.join(dropped, docs[id_col] == dropped["_line_holder"], "left").drop("_line_holder")
+    joined = docs.join(dropped, F.col(f"`{id_col}`") == dropped["_line_holder"], "left").drop("_line_holder")
     fields = f"`{text_col}` string, n_lines bigint, n_dropped bigint"
     cleaned = append_columns(joined, [text_col, "_dropped_keys"], fields, lambda: _drop_lines(min_chars))
-    return cleaned.select(*(c for c in docs.columns if c not in ("n_lines", "n_dropped")), "n_lines", "n_dropped")
+    # The new text comes after all other columns and goes to its old place; the keys between them go.
+    others = [at for at, name in enumerate(cleaned.columns[:-4])]
+    place = [name for name in docs.columns if name.lower() not in ("n_lines", "n_dropped")].index(text_col)
+    new = len(cleaned.columns) - 3
+    return at_places(cleaned, [*others[:place], new, *others[place:], new + 1, new + 2])

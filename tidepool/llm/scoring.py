@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -25,7 +26,7 @@ _COMMON_WORDS = 200_000
 _OWN_SYMBOLS, _GROUPS = 222, 32
 _SYMBOLS = _OWN_SYMBOLS + _GROUPS + 1
 _END = _SYMBOLS - 1
-_ROUNDS, _RATE = 2, 0.05
+_RATE = 0.05
 _MERGERS = 64
 _TOKENS_AT_ONCE = 1_000_000
 _MARK = 1 << 24
@@ -188,13 +189,13 @@ def training_windows(texts: Iterable[bytes], symbol_of: np.ndarray) -> Iterator[
         yield tuple(map(np.concatenate, zip(*waiting, strict=True)))
 
 
-def _train(model: Broadcast, symbol_of: Broadcast, turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _train(model: Broadcast, symbol_of: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         own = replace(model.value, tables={name: table.copy() for name, table in model.value.tables.items()})
         seen = 0
         for windows, counted in training_windows((text.as_buffer() for batch in batches for text in batch.column(0)), symbol_of.value):
-            own.train(windows, _RATE / (turn + 1), seed=task, counted=counted)
+            own.train(windows, _RATE, seed=task, counted=counted)
             seen += len(windows)
         if seen:
             flat = np.concatenate([table.ravel() for table in own.tables.values()])
@@ -210,24 +211,21 @@ def _average(parts: pd.DataFrame) -> pd.DataFrame:
 
 
 def train_attention(model: AttentionModel, encoded: DataFrame, symbol_of: np.ndarray) -> AttentionModel:
-    """Train on all windows of the ``encoded`` texts in rounds.
+    """Train on all windows of the ``encoded`` texts.
 
-    In each round every task starts from the same tables and makes a pass over its own texts; the
-    results are averaged in up to 64 tasks before the driver averages theirs.
+    Every task starts from the same tables and makes a pass over its own texts; the results are
+    averaged in up to 64 tasks before the driver averages theirs.
     """
     context = encoded.sparkSession.sparkContext
-    symbols = context.broadcast(symbol_of)
-    for turn in range(_ROUNDS):
-        trained = encoded.mapInArrow(_train(context.broadcast(model), symbols, turn), "merger bigint, windows bigint, tables binary")
-        merged = trained.groupBy("merger").applyInPandas(_average, "windows bigint, tables binary").toPandas()
-        if merged.empty:
-            break
-        flat, at, tables = np.frombuffer(_average(merged)["tables"][0], np.float32), 0, {}
-        for name, table in model.tables.items():
-            tables[name] = flat[at : at + table.size].reshape(table.shape).copy()
-            at += table.size
-        model = replace(model, tables=tables)
-    return model
+    trained = encoded.mapInArrow(_train(context.broadcast(model), context.broadcast(symbol_of)), "merger bigint, windows bigint, tables binary")
+    merged = trained.groupBy("merger").applyInPandas(_average, "windows bigint, tables binary").toPandas()
+    if merged.empty:
+        return model
+    flat, at, tables = np.frombuffer(_average(merged)["tables"][0], np.float32), 0, {}
+    for name, table in model.tables.items():
+        tables[name] = flat[at : at + table.size].reshape(table.shape).copy()
+        at += table.size
+    return replace(model, tables=tables)
 
 
 def _rare_words(vocabulary: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -341,12 +339,17 @@ def score_texts(docs: DataFrame, learned: Column, rank_file: str, text_col: str
 
     Every learned text is counted and trains the attention in full.  Frequent words are counted in place.  The rest are shuffled by a 64-bit hash, once per document and word,
     so nothing that grows with the vocabulary is broadcast.  Null texts are empty and have an end
-    only; each repeated row is scored.  Columns of ``docs`` named like an added one are replaced.
+    only; each repeated row is scored, and very long texts are scored window by window.  If nothing is
+    learned, all words are unknown.  Columns of ``docs`` named like an added one are replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    row = F.xxhash64(*docs.columns)
-    source = docs.select(row.alias("row"), F.coalesce(learned, F.lit(False)).alias("learned"), F.col(text_col).alias("text"))
+    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    marked = docs.withColumns({"_learned": F.coalesce(learned, F.lit(False)), "_text": F.col(f"`{text_col}`")}).drop(*added)
+    names = [name.lower() for name in marked.columns]
+    hashed = [f"`{field.name}`" for field in marked.schema if names.count(field.name.lower()) == 1 and not re.search("map<|variant", field.dataType.simpleString())]
+    whole = marked.select(F.struct("*").alias("_whole"), F.xxhash64(*hashed).alias("_row"), "_learned", "_text")
+    source = whole.select(F.col("_row").alias("row"), F.col("_learned").alias("learned"), F.col("_text").alias("text"))
     taught = source.where("learned")
     n_taught = taught.count()
     sample = taught.where(F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < 1_000_000 * _SAMPLE_DOCS / max(1, n_taught))
@@ -379,15 +382,14 @@ def score_texts(docs: DataFrame, learned: Column, rank_file: str, text_col: str
     distinct = int(known.sum()) + (ends > 0) + (rare_sums.agg(F.sum("_rare_words")).first()[0] or 0)
 
     model = spark.sparkContext.broadcast(CorpusModel(known, word_logs, attention, symbol_of, shares, after, pairs))
-    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    scored = append_columns(docs.withColumn("_row", row), [text_col], "n_tokens bigint, _known bigint, _logs double, score double", lambda: _score(shared, model))
+    scored = append_columns(whole.drop("_learned"), ["_text"], "n_tokens bigint, _known bigint, _logs double, score double", lambda: _score(shared, model))
     end_log = float(np.log10(ends + 0.5))
     all_log = float(np.log10(train_tokens + 0.5 * (distinct + 1)))
     return scored.join(rare_sums, "_row").select(
-        *(name for name in docs.columns if name not in added),
+        "_whole.*",
         "n_tokens",
         (F.col("_known") + (F.col("_rare_known") / F.col("_rare_copies")).cast("bigint") + int(ends > 0)).alias("n_known"),
         F.lit(train_tokens).cast("bigint").alias("train_tokens"),
         (F.col("_logs") + F.col("_rare_logs") / F.col("_rare_copies") + end_log - F.col("n_tokens") * all_log).alias("base_score"),
         "score",
-    )
+    ).drop("_learned", "_text")
