@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.payload import decode_utf8
 from tidepool.functions.reviews import valid_rating
 from tidepool.operators.joins import full_outer_join
+from tidepool.operators.records import parse_dates
 from tidepool.plans.reviews import current, parsed
+from tidepool.session import work_dir
 from tidepool.sources.tables import read_table
-from tidepool.sources.user_store import current_mail, store_row_keys, stored_values, value_periods
+from tidepool.sources.user_store import MAIL_FAMILY, current_mail, store_row_keys, stored_values, value_periods
 
 # White space removed around a stored mail address before its domain is taken.
 MAIL_PADDING = " \t\r\n"
@@ -125,3 +127,24 @@ def user_mail_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     broken = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
     return m.select("row_key", F.explode(broken).alias("rule"))
+
+
+def user_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every user as a typed row with the time it held, written as a table.
+
+    A row begins with each stored change of mail, name or creation date and carries on what did not
+    change, so the user as of any time is the one row whose period holds that time.  Texts that are not
+    UTF-8 and dates that do not exist are null, never an older value.
+    """
+    names = ["mail", "name", "created"]
+    changes = cells(spark, tables_dir).where((F.col("family") == MAIL_FAMILY) & F.col("qualifier").isin(names))
+    # A value lies in a struct, so that a change to nothing readable differs from no change.
+    stored = [F.max(F.when(F.col("qualifier") == name, F.struct("cell_value"))).alias(name) for name in names]
+    by_time = Window.partitionBy("row_key").orderBy("cell_ts")
+    versions = changes.groupBy("row_key", "cell_ts").agg(*stored).select(
+        "row_key", F.col("cell_ts").alias("valid_from"), F.lead("cell_ts").over(by_time).alias("valid_to"),
+        *(decode_utf8(F.last(name, ignorenulls=True).over(by_time)["cell_value"]).alias(name) for name in names),
+    )
+    path = work_dir(spark, "user-profile-history")
+    parse_dates(versions, "created", "yyyy-MM-dd", pattern=r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z").write.parquet(path)
+    return spark.read.parquet(path)

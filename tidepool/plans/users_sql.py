@@ -73,3 +73,19 @@ FROM (SELECT DISTINCT product_id, CAST(customer_id AS VARCHAR) AS customer_id FR
 LEFT JOIN ({USER_MAIL_LATEST_SQL}) m ON p.customer_id = m.row_key
 WHERE p.customer_id IN ({_KEYS})
 """
+
+
+def _as_of(name: str) -> str:
+    return f"(SELECT arg_max(c.cell_value, c.cell_ts) FROM changes c WHERE c.row_key = t.row_key AND c.qualifier = '{name}' AND c.cell_ts <= t.cell_ts)"
+
+
+USER_PROFILE_HISTORY_SQL = f"""
+WITH changes AS (SELECT DISTINCT row_key, qualifier, cell_ts, cell_value FROM user_cells WHERE family = 'f1' AND qualifier IN ('mail', 'name', 'created')),
+  stored AS (
+    SELECT row_key, cell_ts, {_as_of("mail")} AS mail, {_as_of("name")} AS name, {_as_of("created")} AS created
+    FROM (SELECT DISTINCT row_key, cell_ts FROM changes) t),
+  texts AS (SELECT row_key, cell_ts, TRY(decode(mail)) AS mail, TRY(decode(name)) AS name, TRY(decode(created)) AS created FROM stored)
+SELECT row_key, cell_ts AS valid_from, lead(cell_ts) OVER (PARTITION BY row_key ORDER BY cell_ts) AS valid_to, mail, name,
+  CASE WHEN regexp_full_match(created, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(created AS DATE) END AS created
+FROM texts
+"""
