@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from tidepool.llm.batches import settle
 
 _KEY_DIGITS = 32
 _DIGITS_PER_ROUND = 3
-_TASKS_PER_SHARD = 16
+_LEAST_TASKS, _BYTES_PER_TASK = 16, 512_000_000
 
 
 def _sort_key(id_col: str, text_col: str) -> Column:
@@ -63,13 +64,15 @@ def shard_documents(docs: DataFrame, shards: int, overhead: int = 16, id_col: st
     texts stay together unless their group has to be parted to keep the sizes equal.  ``slot``
     numbers a shard's rows from 0 without gaps.
 
-    Splitters are found on keys and sizes alone; the documents themselves move once, in several
-    tasks for each shard.  Null texts count ``overhead`` only; repeated rows share a shard; an empty
+    Splitters are found on keys and sizes alone; the documents themselves move once, in at least 16
+    tasks for each shard and at most about 500 MB in each.  One number for each task is broadcast.  Null texts count ``overhead`` only; repeated rows share a shard; an empty
     table stays empty.  Columns of ``docs`` named like an added one are replaced.
     """
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint") + overhead
-    key, part = _sort_key(id_col, text_col), F.pmod(F.xxhash64(id_col, text_col), F.lit(_TASKS_PER_SHARD))
-    keyed = settle(docs.select(key.alias("key"), size.alias("size"), part.alias("part")))
+    key, dealt = _sort_key(id_col, text_col), F.xxhash64(id_col, text_col)
+    keyed = settle(docs.select(key.alias("key"), size.alias("size"), dealt.alias("dealt")))
+    total = keyed.agg(F.sum("size")).first()[0] or 0
+    tasks = F.lit(max(_LEAST_TASKS, math.ceil(total / shards / _BYTES_PER_TASK)))
     splitters = find_splitters(keyed, shards)
 
     def shard_of(column: Column) -> Column:
@@ -77,9 +80,9 @@ def shard_documents(docs: DataFrame, shards: int, overhead: int = 16, id_col: st
             return F.lit(0)
         return F.size(F.filter(F.array(*map(F.lit, splitters)), lambda splitter: splitter <= column))
 
-    counts = keyed.groupBy(shard_of(F.col("key")).alias("_shard"), F.col("part").alias("_part")).agg(F.count("*").alias("_rows"))
+    counts = keyed.groupBy(shard_of(F.col("key")).alias("_shard"), F.pmod("dealt", tasks).alias("_part")).agg(F.count("*").alias("_rows"))
     first = counts.selectExpr("_shard", "_part", "sum(_rows) over (partition by _shard order by _part) - _rows as _first")
-    placed = docs.withColumns({"size": size, "_key": key, "_shard": shard_of(key), "_part": part})
+    placed = docs.withColumns({"size": size, "_key": key, "_shard": shard_of(key), "_part": F.pmod(dealt, tasks)})
     numbered = placed.selectExpr("*", "row_number() over (partition by _shard, _part order by _key) - 1 as _row")
     joined = numbered.join(F.broadcast(first), ["_shard", "_part"])
     return joined.withColumns({"shard": F.col("_shard"), "slot": (F.col("_first") + F.col("_row")).cast("bigint")}).drop("_key", "_shard", "_part", "_row", "_first")

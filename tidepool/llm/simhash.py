@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ _HASH_SEED = 42
 _FANOUT = 16
 _QUERIES_AT_ONCE = 512
 _PAIRS_AT_ONCE = 1_000_000
+_CODES_PER_TASK = 2_000_000
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -130,11 +132,13 @@ def similar_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
 
     A fingerprint is cut into ``max_bits + 1`` segments.  Two that differ in ``max_bits`` bits agree
     in one segment at least, so each is sent once per segment, turned to begin with it, to the task
-    that segment's value belongs to.  There a Gray-order index finds the near ones.  Each task
+    that segment's value belongs to; tasks hold about two million fingerprints each.  There a Gray-order index finds the near ones.  Each task
     returns a spanning set of links, not all pairs.  As equal fingerprints are merged before, a
     fingerprint has a bounded number of neighbours, however many documents are alike.
     """
     ship_package(prints.sparkSession)
+    copies = prints.count() * (max_bits + 1)
+    partitions = max(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(copies / _CODES_PER_TASK))
     cuts = [BITS * i // (max_bits + 1) for i in range(max_bits + 2)]
     code = F.col("fingerprint")
     turned = [
@@ -144,7 +148,7 @@ def similar_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     sent = (
         prints.select("node", F.explode(F.array(*turned)).alias("copy"))
         .select("node", "copy.*")
-        .repartition("segment", F.expr(f"shiftrightunsigned(turned, {BITS} - width)"))
+        .repartition(partitions, "segment", F.expr(f"shiftrightunsigned(turned, {BITS} - width)"))
         .select("node", "turned")
     )
     kind = prints.schema["node"].dataType.simpleString()
