@@ -38,6 +38,15 @@ def test_mail_is_that_of_the_message_time(spark, scratch):
     assert sorted(map(tuple, rows)) == [(1, None, None), (2, "first", 10), (3, "first", 10), (4, None, 20), (5, None, None)]
 
 
+def test_reports_never_broadcast_the_user_store(spark, scratch):
+    spark.createDataFrame([message(1, at(1), '{"customer_id":1,"product_id":"P","review_id":"A"}')], ENVELOPE).write.parquet(f"{scratch}/review_messages.parquet")
+    spark.createDataFrame([(b"1", "f1", "mail", at(1), b"x")], CELLS).write.parquet(f"{scratch}/user_cells.parquet")
+    for report in (users.review_enrich_as_of, users.customer_review_summary, users.user_mail_lookup, users.product_contact_list, users.enrichment_misses):
+        found = report(spark, scratch)
+        assert len(found.collect()) == (report is not users.enrichment_misses)
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_field_types_of_odd_objects(spark):
     texts = [
         '{"star_rating":"5","star_rating":5,"new":{"a":1},"Vine":null}',

@@ -14,6 +14,9 @@ from tidepool.session import work_dir
 from tidepool.sources.tables import read_table
 from tidepool.sources.user_store import MAIL_FAMILY, current_mail, store_row_keys, stored_values, value_periods
 
+# Joins with the user store name the sort-merge join.  Its exported file is far smaller than its rows, so that Spark would
+# otherwise send a store of many users to the driver and to every task.
+
 # White space removed around a stored mail address before its domain is taken.
 MAIL_PADDING = " \t\r\n"
 
@@ -49,7 +52,7 @@ def customer_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = current(spark, tables_dir, "customer_id", "star_rating").where(F.col("customer_id").isNotNull())
     per_customer = cur.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_reviews"), F.avg(valid_rating()).alias("avg_rating"))
     mail = current_mail(cells(spark, tables_dir))
-    joined = per_customer.join(mail, _customer_text() == mail["row_key"], "left")
+    joined = per_customer.join(mail.hint("merge"), _customer_text() == mail["row_key"], "left")
     return joined.select("customer_id", "n_reviews", "avg_rating", "mail")
 
 
@@ -58,7 +61,7 @@ def enrichment_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = parsed(spark, tables_dir, "customer_id").select("customer_id")
     per_customer = p.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_messages"))
     known = store_row_keys(cells(spark, tables_dir))
-    return per_customer.join(known, _customer_text() == known["row_key"], "left_anti")
+    return per_customer.join(known.hint("merge"), _customer_text() == known["row_key"], "left_anti")
 
 
 def reviewers_users_full_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +77,7 @@ def user_mail_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored mail of every distinct customer id in the topic; ids without a row are left out."""
     ids = parsed(spark, tables_dir, "customer_id").where("customer_id is not null").select(_customer_text().alias("customer_id")).distinct()
     users = stored_values(cells(spark, tables_dir))
-    joined = ids.join(users, F.col("customer_id").cast("binary") == users["row_key"])
+    joined = ids.join(users.hint("merge"), F.col("customer_id").cast("binary") == users["row_key"])
     return joined.select("customer_id", F.col("cell_value").cast("string").alias("mail"))
 
 
@@ -87,7 +90,7 @@ def review_enrich_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = parsed(spark, tables_dir).where(F.col("customer_id").isNotNull()).drop("parse_ok")
     periods = value_periods(cells(spark, tables_dir))
     held = (F.col("since").isNull() | (F.col("since") <= F.col("msg_ts"))) & (F.col("until").isNull() | (F.col("msg_ts") < F.col("until")))
-    joined = reviews.join(periods, (_customer_text().cast("binary") == F.col("row_key")) & held, "inner")
+    joined = reviews.join(periods.hint("merge"), (_customer_text().cast("binary") == F.col("row_key")) & held, "inner")
     return joined.select(*reviews.columns, decode_utf8("cell_value").alias("mail"), F.col("since").alias("mail_since"))
 
 
@@ -100,7 +103,7 @@ def product_contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = parsed(spark, tables_dir, "product_id", "customer_id").where("product_id is not null and customer_id is not null")
     pairs = pairs.select("product_id", _customer_text().alias("customer_id")).distinct()
     users = stored_values(cells(spark, tables_dir))
-    joined = pairs.join(users, F.col("customer_id").cast("binary") == users["row_key"])
+    joined = pairs.join(users.hint("merge"), F.col("customer_id").cast("binary") == users["row_key"])
     return joined.select("product_id", "customer_id", decode_utf8("cell_value").alias("mail"))
 
 
