@@ -191,6 +191,13 @@ def test_enrich_one_row_per_message(spark, scratch):
     assert got == [("R1", " New@Example.com "), ("R2", None), ("R4", " New@Example.com "), ("R5", " New@Example.com ")]
 
 
+def test_enrichment_never_broadcasts_the_user_store(spark, scratch):
+    _cells(f"{scratch}/cells")
+    messages = spark.createDataFrame([msg(0, review("R1", 1))], TOPIC_SCHEMA)
+    joined = jobs.enrich_reviews_stream(messages, spark.read.parquet(f"{scratch}/cells"))
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lookup_does_not_depend_on_batch_size(spark, scratch):
     from tidepool.sources.user_store import lookup_by_key
 
