@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidepool.llm import scoring
+from tidepool.llm import scoring, toxicity
 from tidepool.llm.attention import WINDOW, AttentionModel, cut_windows
 from tidepool.llm.language import identify_languages, learn_languages
 from tidepool.llm.neighbours import nearest_neighbours
@@ -48,6 +48,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert score_toxicity(table, nothing).where("predicted = 1").count() == 0
 
 
+def test_toxicity_counts_every_labelled_text(spark):
+    # Invented words: each toxic text has one of its own, seen nowhere else in training but in its copy.
+    rows = [(i, f"plain text {'zz' + str(i // 8) if i % 8 < 2 else 'more'}", "aa", int(i % 8 < 2)) for i in range(8_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").repartition(4)
+    coded = table.select("lang", F.col("toxic").alias("label"), F.col("lang").alias("language"), F.udf(lambda text: toxicity.pack_codes(toxicity.word_codes(text)), "binary")("text").alias("codes"))
+    counts = toxicity.add_over_tasks(coded, toxicity._count_words)
+    assert counts["label 0"][-1] == 6_000 and counts["label 1"][-1] == 2_000 and counts["language aa"].sum() == 24_000
+    model = learn_toxicity(table, table.select("doc_id", "toxic"))
+    found = score_toxicity(table, model).where("predicted = toxic").count()
+    assert found > 0.99 * len(rows)
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     found = document_languages(spark, tables).join(read_table(spark, tables, "documents").select("doc_id", "lang"), "doc_id")
