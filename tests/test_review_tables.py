@@ -86,6 +86,16 @@ def test_phrases_are_found_in_the_written_index(spark, scratch):
     assert "EqualTo(word,tea)" in plan
 
 
+def test_index_entries_are_made_without_gathering_words(spark):
+    body = " ".join(["b", "", "a1", "A", "7"] * 2_000)
+    found = search.index_words(spark.createDataFrame([("R", body)], "review_id string, review_body string"))
+    assert {r["word"]: r["positions"] for r in found.collect()} == {
+        "a": [i for i in range(10_000) if i % 5 in (2, 3)], "b": list(range(0, 10_000, 5)),
+    }
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
+
+
 def test_compaction_keeps_rows_and_months_apart(spark, scratch):
     rows = [("A", at(1), 1), ("A", at(1), 1), ("B", dt.datetime(2025, 1, 31, 23, tzinfo=dt.timezone.utc), None), (None, None, 3)]
     spark.createDataFrame(rows, "review_id string, review_date timestamp, customer_id bigint").repartition(4).write.parquet(f"{scratch}/old")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import split_words
@@ -12,14 +12,35 @@ from tidepool.plans.reviews import current
 from tidepool.session import work_dir
 
 
+def word_positions(words: Column) -> Column:
+    """The distinct words of an array, but for the empty one, each with its ascending ``positions``.
+
+    Words are sorted within the array, so that equal ones are neighbours and a long text costs little more per word.
+    """
+
+    def cut(placed: Column, starts: Column) -> Column:
+        def entry(start: Column, i: Column) -> Column:
+            end = F.coalesce(F.get(starts, i + 1), F.size(placed))
+            return F.struct(F.get(placed, start)["word"].alias("word"), F.slice(placed, start + 1, end - start)["position"].alias("positions"))
+
+        return F.transform(starts, entry)
+
+    def group(placed: Column) -> Column:
+        places = F.transform(placed, lambda _, i: i)
+        starts = F.filter(places, lambda i: (i == 0) | (F.get(placed, i)["word"] != F.get(placed, i - 1)["word"]))
+        return F.get(F.transform(F.array(starts), lambda found: cut(placed, found)), F.lit(0))
+
+    placed = F.filter(F.transform(words, lambda word, i: F.struct(word.alias("word"), i.alias("position"))), lambda entry: entry["word"] != "")
+    return F.get(F.transform(F.array(F.array_sort(placed)), group), F.lit(0))
+
+
 def index_words(reviews: DataFrame) -> DataFrame:
     """``word``, ``review_id`` and the word's ascending ``positions`` in ``review_body`` (from 0).
 
-    Input partitioned by ``review_id`` is not shuffled again.
+    ``reviews`` holds each ``review_id`` once, so that a review's entries are made from its row alone,
+    without gathering words again.
     """
-    tokens = reviews.select("review_id", F.posexplode(split_words("review_body")).alias("position", "word")).where("word <> ''")
-    found = tokens.groupBy("review_id", "word").agg(F.array_sort(F.collect_list("position")).alias("positions"))
-    return found.select("word", "review_id", "positions")
+    return reviews.select("review_id", F.inline(word_positions(split_words("review_body")))).select("word", "review_id", "positions")
 
 
 def write_index(index: DataFrame, path: str) -> None:
