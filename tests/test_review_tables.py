@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tidepool.plans import search, topics, users
+from tidepool.plans import model, search, topics, users
 from tidepool.streaming import compaction, jobs
 from tidepool.streaming.sinks import AVAILABLE_NOW, await_done
 
@@ -96,6 +96,14 @@ def test_index_entries_are_made_without_gathering_words(spark):
     assert "Aggregate" not in plan and "Exchange" not in plan
 
 
+def test_reviews_are_parsed_once_for_the_rating_model(spark, scratch):
+    texts = [json.dumps({"review_id": f"R{i}", "star_rating": 1 + i % 2 * 4, "review_body": ["bad", "good"][i % 2]}) for i in range(60)]
+    spark.createDataFrame([message(i, at(1), text) for i, text in enumerate(texts)], ENVELOPE).write.parquet(f"{scratch}/review_messages.parquet")
+    found = model.rating_from_text_model(spark, scratch)
+    assert "from_json" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == found.where("star_rating = predicted_rating").count() == 60
+
+
 def test_compaction_keeps_rows_and_months_apart(spark, scratch):
     rows = [("A", at(1), 1), ("A", at(1), 1), ("B", dt.datetime(2025, 1, 31, 23, tzinfo=dt.timezone.utc), None), (None, None, 3)]
     spark.createDataFrame(rows, "review_id string, review_date timestamp, customer_id bigint").repartition(4).write.parquet(f"{scratch}/old")

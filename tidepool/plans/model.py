@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import split_words
 from tidepool.plans.reviews import current
+from tidepool.session import work_dir
 
 NUM_FEATURES = 1 << 16
 HELD_OUT_PERCENT = 20
@@ -45,8 +46,13 @@ def train_rating_model(labelled: DataFrame) -> PipelineModel:
 
 def rating_from_text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rated current review with its true and predicted rating and whether it was held out of
-    training: ``review_id, star_rating, predicted_rating, held_out``."""
-    data = labelled_reviews(spark, tables_dir)
+    training: ``review_id, star_rating, predicted_rating, held_out``.
+
+    The labelled reviews are written once, since word weights, training and prediction each read them.
+    """
+    path = work_dir(spark, "labelled-reviews")
+    labelled_reviews(spark, tables_dir).write.parquet(path)
+    data = spark.read.parquet(path)
     model = train_rating_model(data)
     scored = model.transform(data)
     return scored.select(
