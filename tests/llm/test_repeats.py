@@ -66,6 +66,13 @@ def test_a_text_larger_than_the_queue_memory(scratch):
     assert sorted(order) == list(range(len(text))) and heads == sorted(heads, reverse=True)
 
 
+def test_few_suffixes_are_sorted_without_files():
+    text = b"a passage, and again: a passage"
+    symbols = np.append(np.frombuffer(text, np.uint8).astype(np.uint16) + 1, 0)
+    [(order, common)] = sort_suffixes(symbols, 200, "/no/such/folder")
+    assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:], reverse=True) and common.max() == len(b"a passage")
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_repeated_passages_like_plain_version(spark, data_root, folder):
     tables = os.path.join(data_root, folder)

@@ -6,6 +6,9 @@ follow a falling one are sorted first, by numbering the stretches between them a
 strings of these numbers the same way.  All others are induced: whoever meets the suffixes in order
 also meets their predecessors, sorted by all but the first symbol, and puts them into a queue by that
 symbol.
+
+Collections that fit in memory are sorted there instead, by their suffixes' first few symbols and then
+by twice as many each time.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ _SYMBOL, _LATER, _CARRIED = np.uint64(33), np.uint64(1 << 32), np.uint64(16)
 _BLOCK = 1 << 16
 _STEP = 1 << 13
 _HELD = 1 << 22
+#: Two ranks and a position of so many suffixes fit in 63 bits.
+_PLACE_BITS = 21
 
 
 def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -293,13 +298,64 @@ def _number(symbols: np.ndarray, rising: np.ndarray, stars: np.ndarray, starred:
     return numbers, different == n_active
 
 
+def _sort_in_memory(symbols: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray]:
+    """What ``sort_suffixes`` gives, as one batch, for fewer than 2^21 symbols.
+
+    Suffixes are ranked by their first symbols; the ranks of a suffix and of a later one of its string
+    then rank it by up to twice as many.  All ranks are kept, as they tell how far neighbours agree.
+    """
+    n = len(symbols)
+    cap = min(cap, n)
+    ends = np.flatnonzero(symbols == 0)
+    left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(n)
+    places, mask = np.arange(n, dtype=np.uint64), np.uint64((1 << _PLACE_BITS) - 1)
+    width = int(symbols.max()).bit_length() or 1
+    size = min(cap, max(1, (64 - _PLACE_BITS) // width))
+    heads = np.zeros(n, np.uint64)
+    for offset in range(size):
+        heads <<= np.uint64(width)
+        heads[: n - offset] |= np.where(left[: n - offset] > offset, symbols[offset:], 0).astype(np.uint64)
+    ranks: list[tuple[int, np.ndarray]] = []
+    while True:
+        ordered = np.sort(heads << np.uint64(_PLACE_BITS) | places)
+        order = (ordered & mask).astype(np.int64)
+        ordered >>= np.uint64(_PLACE_BITS)
+        differs = ordered[1:] != ordered[:-1]
+        rank = np.zeros(n, np.uint32)
+        rank[order[1:]] = np.cumsum(differs, dtype=np.uint32)
+        if size == cap:
+            break
+        ranks.append((size, rank))
+        offset = min(size, cap - size)
+        heads = rank.astype(np.uint64) << np.uint64(_PLACE_BITS)
+        heads[: n - offset] |= np.where(left[: n - offset] > offset, rank[offset:], 0)
+        size += offset
+
+    order, differs = order[len(ends) :][::-1], differs[len(ends) :][::-1]
+    common = np.full(len(order), cap)
+    common[:1] = 0
+    apart = np.flatnonzero(differs) + 1
+    a, b = order[apart], order[apart - 1]
+    alike = np.zeros(len(apart), np.int64)
+    for size, rank in reversed(ranks):
+        alike += size * (rank[np.minimum(a + alike, n - 1)] == rank[np.minimum(b + alike, n - 1)])
+    common[apart] = _extend(symbols, a, b, np.minimum(alike, np.minimum(left[a], left[b])), cap)
+    equal = np.flatnonzero(~differs) + 1
+    common[equal] = np.minimum(left[order[equal]], cap)
+    return order, common
+
+
 def sort_suffixes(symbols: np.ndarray, cap: int, folder: str, held: int = _HELD) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of all suffixes but the final 0s', from the largest to the smallest, in batches.
 
     Each comes with the length, up to ``cap``, of its common prefix with the one before.  Suffixes
     that share ``cap`` symbols stand together, in any order.  All that grows with ``symbols`` lies in
-    files in ``folder``; queues keep about ``held`` tuples in memory.
+    files in ``folder``; queues keep about ``held`` tuples in memory, and so few symbols are sorted there.
     """
+    if len(symbols) <= held and len(symbols) < 1 << _PLACE_BITS:
+        if symbols.any():
+            yield _sort_in_memory(symbols, cap)
+        return
     rising = _rising(symbols, folder)
     starred = _starred(symbols, rising, folder)
     stars = _places(starred, folder)
