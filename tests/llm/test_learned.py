@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,3 +166,17 @@ def test_all_words_of_all_texts_train_the_attention():
     texts = [np.arange(1, size + 1, dtype=np.uint16) for size in sizes]
     taught = [windows[:, 1:][counted] for windows, counted in training_windows((text.tobytes() for text in texts), np.arange(3_001))]
     assert sorted(np.concatenate(taught)) == sorted(np.concatenate([text[1:] for text in texts]))
+
+
+def test_rare_words_are_weighed_alike_in_any_number_of_partitions():
+    rows = [(word, doc, 1, doc != 3) for doc in range(4) for word in range(-2, doc + 2)] + [(10 + doc, doc, 0, doc != 3) for doc in range(4)]
+
+    def weighed(parts):
+        batches = [pa.RecordBatch.from_pylist([dict(zip(("word", "row", "n", "learned"), row, strict=True)) for row in rows if row[0] % parts == i]) for i in range(parts)]
+        return [row for batch in batches for made in scoring._weigh_rare_words(iter([batch])) for row in made.to_pylist()]
+
+    for parts in (1, 3):
+        found = weighed(parts)
+        assert len(found) == len(rows)
+        assert sum(row["words"] for row in found) == 6 and sum(row["known"] for row in found if row["row"] == 3) == 6
+        assert sum(row["logs"] for row in found if row["row"] == 0) == pytest.approx(4 * math.log10(3.5))

@@ -252,7 +252,10 @@ def _rare_words(vocabulary: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], I
 
 
 def _weigh_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Corpus counts of the words in one partition, as sums for each document and the number of learned words."""
+    """What each word of a document adds to its sums, given the word's count in the learned texts, and 1 for each learned word once.
+
+    Equal words are in one partition.  There is a row for each word of a document, however many partitions there are.
+    """
     parts = [batch for batch in batches if batch.num_rows]
     if not parts:
         return
@@ -263,12 +266,10 @@ def _weigh_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     sums = np.add.reduceat((n * learned)[order].astype(np.int64), first)
     count = np.empty(len(word), np.int64)
     count[order] = np.repeat(sums, np.diff(first, append=len(word)))
-    by_row = np.argsort(row, kind="stable")
-    start = np.flatnonzero(np.diff(row[by_row], prepend=row[by_row[0]] - 1))
-    added = [np.add.reduceat(values[by_row], start) for values in (n * (count > 0), n * np.log10(count + 0.5), (n == 0).astype(np.int64))]
-    words = np.zeros(len(start), np.int64)
-    words[0] = np.count_nonzero(sums)
-    yield pa.RecordBatch.from_arrays([pa.array(row[by_row][start]), *(pa.array(values.astype(kind)) for values, kind in zip((*added, words), (np.int64, float, np.int64, np.int64), strict=True))], names=["row", "known", "logs", "copies", "words"])
+    words = np.zeros(len(word), np.int64)
+    words[order[first]] = sums > 0
+    added = (n * (count > 0)).astype(np.int64), n * np.log10(count + 0.5), (n == 0).astype(np.int64), words
+    yield pa.RecordBatch.from_arrays([pa.array(values) for values in (row, *added)], names=["row", "known", "logs", "copies", "words"])
 
 
 @dataclass
