@@ -6,6 +6,7 @@ import math
 import os
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from tidepool.llm.language import identify_languages, learn_languages
 from tidepool.llm.neighbours import nearest_neighbours
 from tidepool.llm.queries import document_languages, embedding_neighbours, rank_file
 from tidepool.llm.scoring import score_texts, split_words, training_windows
+from tidepool.llm.tokens import text_encoder
 from tidepool.llm.toxicity import learn_toxicity, score_toxicity
 from tidepool.sources.tables import read_table
 
@@ -146,6 +148,20 @@ def test_token_counts_and_base_scores(spark, data_root):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_words_are_encoded_once_however_often_they_occur(monkeypatch):
+    # Made-up texts: few different words, odd white space at their edges, and texts without words.
+    texts = ["Ab  cd\u00a0 \u00a0ef\x0b", None, " ", "\u00a0 \u00a0 cd 's it's\x1cAB É", *["ab cd zzgrump"] * 500]
+    encoding = text_encoder(rank_file()).encoding
+    alone = [[scoring.choose_vocabulary([], rank_file()).end, *(i for word in split_words(text) for i in encoding.encode_ordinary(" " + word.decode()))] for text in texts]
+    encoded = []
+    monkeypatch.setattr(scoring, "encode_words", lambda words, ranks, own=scoring.encode_words: encoded.extend(words) or own(words, ranks))
+    vocabulary = scoring.choose_vocabulary(["cd cd ab"], rank_file())
+    numbers, ids, edges = vocabulary.read(scoring.Words.of(pa.array(texts)))
+    assert [ids[start : end - 1].tolist() for start, end in pairwise(edges)] == alone and set(ids[edges[1:] - 1]) == {vocabulary.end}
+    assert numbers.tolist() == [vocabulary.words.get(word, 0) for text in texts for word in split_words(text)]
+    assert sorted(encoded) == sorted({word for text in texts for word in split_words(text)})
+
+
 def test_every_id_is_counted_in_context(spark, monkeypatch):
     # Made-up texts in which each word is always followed by the same one.
     rng = random.Random(7)

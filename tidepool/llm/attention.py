@@ -78,13 +78,17 @@ class AttentionModel:
         own[order] -= np.log(places @ _ONES[:PLACES])
         return blocks, places, own, order, parts, sorted_read
 
-    def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """For rows of ``WINDOW + 1`` symbols, the natural log probability of each but the first, given those before."""
-        found = np.empty((len(windows), WINDOW), np.float32)
+    def log_probabilities(self, windows: np.ndarray, counted: np.ndarray | None = None) -> np.ndarray:
+        """For rows of ``WINDOW + 1`` symbols, the natural log probability of each but the first, given those before.
+
+        Those that are not ``counted``, if it is given, are 0.
+        """
+        found = np.zeros((len(windows), WINDOW), np.float32)
         for at in range(0, len(windows), _WINDOWS_AT_ONCE):
-            part = windows[at : at + _WINDOWS_AT_ONCE]
-            given, wanted = part[:, :-1], part[:, 1:].ravel()
-            found[at : at + len(part)] = self._predict(given.ravel(), wanted, self._read(given)[-1].reshape(-1, DIMS))[2].reshape(-1, WINDOW)
+            part, own = windows[at : at + _WINDOWS_AT_ONCE], found[at : at + _WINDOWS_AT_ONCE].reshape(-1)
+            given, wanted, asked = part[:, :-1], part[:, 1:].ravel(), _places(part, counted, slice(at, at + _WINDOWS_AT_ONCE))
+            read = self._read(given)[-1].reshape(-1, DIMS)
+            own[asked] = self._predict(given.ravel()[asked], wanted[asked], read.take(asked, axis=0))[2]
         return found
 
     def train(self, windows: np.ndarray, rate: float, seed: int, counted: np.ndarray | None = None) -> None:
@@ -97,50 +101,62 @@ class AttentionModel:
         order = np.random.default_rng(seed).permutation(len(windows))
         for at in range(0, len(order), _WINDOWS_AT_ONCE):
             part = windows[order[at : at + _WINDOWS_AT_ONCE]]
-            given, wanted = part[:, :-1], part[:, 1:].ravel()
+            given, size = part[:, :-1], part[:, 1:].size
             query, key, value, weights, total, read = self._read(given)
-            weights /= total
-            flat, each = read.reshape(-1, DIMS), np.arange(len(wanted))
-            blocks, places, _, by_block, parts, sorted_read = self._predict(given.ravel(), wanted, flat)
+            asked = _places(part, counted, order[at : at + _WINDOWS_AT_ONCE])
+            wanted, flat, each = part[:, 1:].ravel()[asked], read.reshape(-1, DIMS).take(asked, axis=0), np.arange(len(asked))
+            blocks, places, _, by_block, parts, sorted_read = self._predict(given.ravel()[asked], wanted, flat)
             blocks /= (blocks @ _ONES[:BLOCKS])[:, None]
             places /= (places @ _ONES[:PLACES])[:, None]
             blocks[each, wanted // PLACES] -= 1
             places[each, wanted[by_block] % PLACES] -= 1
-            if counted is not None:
-                taught = counted[order[at : at + _WINDOWS_AT_ONCE]].reshape(-1, 1)
-                blocks *= taught
-                places *= taught[by_block]
             from_places, to_place = np.empty_like(flat), np.empty_like(t["to_place"])
             for own, table, slope in zip(parts, t["to_place"], to_place, strict=True):
                 from_places[own] = places[own] @ table.T
                 slope[:] = sorted_read[own].T @ places[own]
-            to_read = blocks @ t["to_block"].T
-            to_read[by_block] += from_places
-            to_read = (to_read / len(each)).reshape(read.shape)
-            to_weights = to_read @ value.transpose(0, 2, 1)
-            to_scores = to_weights
-            to_scores -= (to_read * read).sum(axis=2, keepdims=True)  # what the weights' changes have in common
+            to_flat = blocks @ t["to_block"].T
+            to_flat[by_block] += from_places
+            to_read = np.zeros((size, DIMS), np.float32)
+            to_read[asked] = to_flat
+            to_read = to_read.reshape(read.shape) / (total * np.float32(size))  # the weights are not yet divided by their total
+            to_scores = to_read @ value.transpose(0, 2, 1)
+            to_scores -= ((to_read * read) @ _ONES[:DIMS])[:, :, None]  # what the weights' changes have in common
             to_scores *= weights
             to_query, to_key, to_value = to_scores @ key * _SCALE, to_scores.transpose(0, 2, 1) @ query, weights.transpose(0, 2, 1) @ to_read
-            by_symbol = np.zeros((symbols, 3 * DIMS), np.float32)
-            sorted_ = np.argsort(given, axis=None, kind="stable")
-            met, first = np.unique(given.ravel()[sorted_], return_index=True)
-            by_symbol[met] = np.add.reduceat(np.concatenate([to_query, to_key, to_value], axis=2).reshape(-1, 3 * DIMS).take(sorted_, axis=0), first)
-            slopes = dict(zip(("query", "key", "value"), np.split(by_symbol, 3, axis=1), strict=True))
-            slopes |= {"query_place": to_query.sum(axis=0), "key_place": to_key.sum(axis=0), "to_block": flat.T @ blocks / len(each), "to_place": to_place / len(each)}
+            cells = (given.reshape(-1, 1) * np.int64(DIMS) + np.arange(DIMS)).ravel()
+            by_symbol = {"query": to_query, "key": to_key, "value": to_value}
+            slopes = {name: np.bincount(cells, slope.ravel(), symbols * DIMS).reshape(-1, DIMS).astype(np.float32) for name, slope in by_symbol.items()}
+            slopes |= {"query_place": to_query.sum(axis=0), "key_place": to_key.sum(axis=0), "to_block": flat.T @ blocks / size, "to_place": to_place / size}
             for name, slope in slopes.items():
                 squares[name] += slope**2
                 t[name] -= np.float32(rate) * slope / np.sqrt(squares[name])
 
 
+def _places(part: np.ndarray, counted: np.ndarray | None, rows: slice | np.ndarray) -> np.ndarray:
+    """Which predictions in a ``part`` of windows, the ``rows`` of all, are asked for."""
+    return np.arange(len(part) * WINDOW) if counted is None else np.flatnonzero(counted[rows])
+
+
+def count_windows(size: int | np.ndarray) -> int | np.ndarray:
+    """How many windows ``cut_windows`` makes of so many symbols."""
+    return -(-np.maximum(1, size - 1 - OVERLAP) // (WINDOW - OVERLAP))
+
+
 def cut_windows(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Overlapping windows over a text's symbols, and which of their predictions count, so that each symbol but the first counts once.
 
     From the second window on, the first ``OVERLAP`` symbols are there to be read only.
     """
-    step = WINDOW - OVERLAP
-    starts = np.arange(0, max(1, len(symbols) - 1 - OVERLAP), step)
-    places = starts[:, None] + np.arange(WINDOW + 1)
-    counted = places[:, 1:] < len(symbols)
-    counted[1:, :OVERLAP] = False
-    return symbols[np.minimum(places, len(symbols) - 1)], counted
+    return cut_texts(symbols, np.array([0, len(symbols)]))[:2]
+
+
+def cut_texts(symbols: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``cut_windows`` makes of each text between two ``edges``, and the text of each window."""
+    made = count_windows(np.diff(edges))
+    text = np.repeat(np.arange(len(made)), made)
+    turn = np.arange(len(text)) - np.repeat(np.cumsum(made) - made, made)
+    places = (edges[text] + turn * (WINDOW - OVERLAP))[:, None] + np.arange(WINDOW + 1)
+    last = edges[text + 1][:, None] - 1
+    counted = places[:, 1:] <= last
+    counted[turn > 0, :OVERLAP] = False
+    return symbols[np.minimum(places, last)], counted, text

@@ -7,16 +7,18 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
+from itertools import pairwise, repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.attention import BLOCKS, WINDOW, AttentionModel, cut_windows
+from tidepool.llm.attention import BLOCKS, WINDOW, AttentionModel, count_windows, cut_texts
 from tidepool.llm.batches import append_columns, settle
 from tidepool.llm.tokens import text_encoder
 from tidepool.session import ship_package
@@ -29,8 +31,7 @@ _END = _SYMBOLS - 1
 _RATE = 0.05
 _MERGERS = 64
 _TOKENS_AT_ONCE = 1_000_000
-_MARK = 1 << 24
-_REMEMBERED_WORDS = 500_000
+_BYTES_AT_ONCE = 4_000_000
 _SMOOTHING = 5
 _WORD, _SUBWORD, _TOTAL = range(3)
 
@@ -40,18 +41,64 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-class _WordTable(dict):
-    """For each word, packed in 32-bit integers: its number, marked, and the ids of a blank and the word."""
+@dataclass(eq=False)
+class Words:
+    """The words of several texts: each different one once, which of them stands at each place, and where each text's places begin and end."""
+
+    different: list[bytes]
+    places: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Words:
+        """The words that ``split_words`` finds in each text."""
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+        coded = lists.flatten().dictionary_encode()
+        different, places = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        edges = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+        if b"" in different:  # beside white space at the ends of a text
+            empty = different.index(b"")
+            filled = places != empty
+            places, edges = places[filled], np.concatenate([[0], np.cumsum(filled)])[edges]
+            places = places - (places > empty)
+            del different[empty]
+        return cls(different, places, edges)
+
+    @property
+    def text(self) -> np.ndarray:
+        """The text of each place."""
+        return np.repeat(np.arange(len(self.edges) - 1), np.diff(self.edges))
+
+
+def few_at_once(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in slices of a few million bytes, or of one longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        done = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, done + _BYTES_AT_ONCE, side="right")))
+        yield texts.slice(start, end - start)
+        start = end
+
+
+@lru_cache(maxsize=1)
+def _opens_word(rank_file: str) -> np.ndarray:
+    """For each subword id, whether it begins with a blank."""
+    encoding = text_encoder(rank_file).encoding
+    return np.array([encoding.decode_single_token_bytes(i).startswith(b" ") for i in range(encoding.n_vocab)])
 
-    def __init__(self, numbers: dict[bytes, int], rank_file: str):
-        super().__init__()
-        self.numbers, self.encoding = numbers, text_encoder(rank_file).encoding
 
-    def __missing__(self, word: bytes) -> bytes:
-        packed = np.array([_MARK + self.numbers.get(word, 0), *self.encoding.encode_ordinary(" " + word.decode())], "<u4").tobytes()
-        if len(self) < _REMEMBERED_WORDS:
-            self[word] = packed
-        return packed
+def encode_words(words: list[bytes], rank_file: str) -> tuple[np.ndarray, np.ndarray]:
+    """The subword ids of all ``words``, each after a blank, and where each word's ids begin.
+
+    Words are encoded together.  Only white space beyond ASCII at the start of a word could be joined
+    with what stands before the blank, so such a word begins a text of its own.
+    """
+    encoding = text_encoder(rank_file).encoding
+    cuts = [i for i, word in enumerate(words) if i == 0 or (word[0] > 127 and word.decode()[0].isspace())]
+    parts = [encoding.encode_to_numpy(" " + b" ".join(words[start:end]).decode(), disallowed_special=()) for start, end in pairwise([*cuts, len(words)])]
+    ids = np.concatenate([np.zeros(0, np.uint32), *parts])
+    return ids, np.flatnonzero(_opens_word(rank_file)[ids])
 
 
 @dataclass(eq=False)
@@ -66,19 +113,22 @@ class Vocabulary:
         """The id that stands for both ends of a text, one more than the largest subword id."""
         return text_encoder(self.rank_file).encoding.n_vocab
 
-    def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each word, 0 for a rare one, and the subword ids of all between two ends."""
-        packed = np.frombuffer(b"".join(map(_word_table(self).__getitem__, words)), "<u4")
-        numbered = packed >= _MARK
-        subwords = packed[~numbered]
-        ids = np.full(len(subwords) + 2, self.end, np.min_scalar_type(self.end))
-        ids[1:-1] = subwords
-        return packed[numbered] - _MARK, ids
+    def read(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of each word, 0 for a rare one; the subword ids of all texts, each between two ends; and where each text's ids begin and end."""
+        encoded, starts = encode_words(words.different, self.rank_file)
+        encoded, starts = np.append(encoded, self.end).astype(np.min_scalar_type(self.end)), np.append(starts, len(encoded))
+        texts = len(words.edges) - 1
+        entries = np.full(len(words.places) + 2 * texts, len(starts) - 1)
+        entries[np.arange(len(words.places)) + 2 * words.text + 1] = words.places
+        taken = np.diff(starts, append=len(encoded))[entries]
+        ends = np.concatenate([[0], np.cumsum(taken)])
+        at = np.repeat(starts[entries] - ends[:-1], taken)
+        at += np.arange(len(at))
+        return self.number(words)[words.places], encoded[at], ends[words.edges + 2 * np.arange(texts + 1)]
 
-
-@lru_cache(maxsize=1)
-def _word_table(vocabulary: Vocabulary) -> _WordTable:
-    return _WordTable(vocabulary.words, vocabulary.rank_file)
+    def number(self, words: Words) -> np.ndarray:
+        """The number of each different word, 0 for a rare one."""
+        return np.fromiter(map(self.words.get, words.different, repeat(0)), np.int64, len(words.different))
 
 
 def group_by_context(contexts: np.ndarray, groups: int, seed: int = 1) -> np.ndarray:
@@ -105,26 +155,15 @@ def _encode(vocabulary: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Itera
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own: Vocabulary = vocabulary.value
         counts = {_WORD: np.zeros(len(own.words) + 1, np.int64), _SUBWORD: np.zeros(own.end + 1, np.int64), _TOTAL: np.zeros(2, np.int64)}
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def add() -> pa.RecordBatch:
-            for kind, found in zip((_WORD, _SUBWORD), zip(*waiting, strict=True), strict=False):
-                counts[kind] += np.bincount(np.concatenate(found), minlength=len(counts[kind]))
-            packed = pa.array([ids.tobytes() for _, ids in waiting], pa.binary())
-            waiting.clear()
-            return pa.RecordBatch.from_arrays([pa.nulls(len(packed), pa.int32()), pa.nulls(len(packed), pa.int32()), pa.nulls(len(packed), pa.int64()), packed], names=names)
-
-        names, size = ["kind", "key", "n", "ids"], 0
+        names = ["kind", "key", "n", "ids"]
         for batch in batches:
-            for text in batch.column(0):
-                words = split_words(text.as_py())
-                waiting.append(own.read(words))
-                counts[_TOTAL] += len(words), 1
-                size += len(waiting[-1][1])
-                if size > _TOKENS_AT_ONCE:
-                    yield add()
-                    size = 0
-        yield add()
+            for texts in few_at_once(batch.column(0)):
+                numbers, ids, edges = own.read(Words.of(texts))
+                for kind, found in ((_WORD, numbers), (_SUBWORD, ids)):
+                    counts[kind] += np.bincount(found, minlength=len(counts[kind]))
+                counts[_TOTAL] += len(numbers), len(texts)
+                packed = pa.array([ids[start:end].tobytes() for start, end in pairwise(edges)], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(packed), pa.int32()), pa.nulls(len(packed), pa.int32()), pa.nulls(len(packed), pa.int64()), packed], names=names)
         for kind, found in counts.items():
             used = np.flatnonzero(found)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), kind, np.int32)), pa.array(used.astype(np.int32)), pa.array(found[used]), pa.nulls(len(used), pa.binary())], names=names)
@@ -139,7 +178,7 @@ def _count_following(symbol_of: Broadcast) -> Callable[[Iterator[pa.RecordBatch]
         for batch in batches:
             for packed in batch.column(0):
                 ids = np.frombuffer(packed.as_buffer(), np.min_scalar_type(len(symbols) - 1))
-                np.add.at(counts, symbols[ids[:-1]] * len(symbols) + ids[1:], 1)
+                np.add.at(counts, symbols[ids[:-1]] * len(symbols) + ids[1:], np.ones(len(ids) - 1, np.int32))  # of one type, which is faster
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used].astype(np.int64))], names=["key", "n"])
 
@@ -178,15 +217,20 @@ def choose_symbols(encoded: DataFrame, counts: np.ndarray) -> np.ndarray:
 
 def training_windows(texts: Iterable[bytes], symbol_of: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All windows over packed ``texts`` and which of their predictions count, about a million symbols at once."""
-    waiting, size = [], 0
+    kind, waiting, size = np.dtype(np.min_scalar_type(len(symbol_of) - 1)), [], 0
+
+    def cut() -> tuple[np.ndarray, np.ndarray]:
+        edges = np.concatenate([[0], np.cumsum([len(packed) // kind.itemsize for packed in waiting])])
+        return cut_texts(symbol_of[np.frombuffer(b"".join(waiting), kind)], edges)[:2]
+
     for packed in texts:
-        waiting.append(cut_windows(symbol_of[np.frombuffer(packed, np.min_scalar_type(len(symbol_of) - 1))]))
-        size += waiting[-1][1].size
+        waiting.append(packed)
+        size += count_windows(len(packed) // kind.itemsize) * WINDOW
         if size > _TOKENS_AT_ONCE:
-            yield tuple(map(np.concatenate, zip(*waiting, strict=True)))
+            yield cut()
             waiting, size = [], 0
     if waiting:
-        yield tuple(map(np.concatenate, zip(*waiting, strict=True)))
+        yield cut()
 
 
 def _train(model: Broadcast, symbol_of: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -194,7 +238,7 @@ def _train(model: Broadcast, symbol_of: Broadcast) -> Callable[[Iterator[pa.Reco
         task = TaskContext.get().partitionId()
         own = replace(model.value, tables={name: table.copy() for name, table in model.value.tables.items()})
         seen = 0
-        for windows, counted in training_windows((text.as_buffer() for batch in batches for text in batch.column(0)), symbol_of.value):
+        for windows, counted in training_windows((text for batch in batches for text in batch.column(0).to_pylist()), symbol_of.value):
             own.train(windows, _RATE, seed=task, counted=counted)
             seen += len(windows)
         if seen:
@@ -232,21 +276,23 @@ def _rare_words(vocabulary: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], I
     """Hashes of the words that have no number, counted in each document; and a row without occurrences for the document itself."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = vocabulary.value.words
         for batch in batches:
-            rows, learned, texts = (batch.column(i) for i in range(3))
-            found = []
-            for text in texts:
-                hashes = [xxhash.xxh3_64_intdigest(word) for word in split_words(text.as_py()) if word not in common]
-                found.append(np.unique(np.array(hashes, np.uint64), return_counts=True))
-            sizes = [len(words) + 1 for words, _ in found]
-            own = rows.to_numpy()
-            words = np.concatenate([part for row, (words, _) in zip(own, found, strict=True) for part in (words.view(np.int64), [row])] or [np.zeros(0, np.int64)])
-            counts = np.concatenate([part for _, n in found for part in (n, [0])] or [np.zeros(0, np.int64)])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words.astype(np.int64)), pa.array(np.repeat(own, sizes)), pa.array(counts.astype(np.int32)), pa.array(np.repeat(learned.to_numpy(zero_copy_only=False), sizes))],
-                names=["word", "row", "n", "learned"],
-            )
+            start = 0
+            for texts in few_at_once(batch.column(2)):
+                row, learned = (batch.column(i).slice(start, len(texts)).to_numpy(zero_copy_only=False) for i in range(2))
+                start += len(texts)
+                words = Words.of(texts)
+                rare = vocabulary.value.number(words) == 0
+                hashes = np.zeros(len(rare), np.uint64)
+                hashes[rare] = [xxhash.xxh3_64_intdigest(words.different[i]) for i in np.flatnonzero(rare).tolist()]
+                found = rare[words.places]
+                pairs, counts = np.unique(words.text[found] * len(rare) + words.places[found], return_counts=True)
+                text, word = np.divmod(pairs, max(1, len(rare)))
+                text = np.concatenate([text, np.arange(len(texts))])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([hashes[word].view(np.int64), row])), pa.array(row[text]), pa.array(np.concatenate([counts, np.zeros(len(texts), np.int64)]).astype(np.int32)), pa.array(learned[text])],
+                    names=["word", "row", "n", "learned"],
+                )
 
     return run
 
@@ -287,44 +333,29 @@ class CorpusModel:
     after: np.ndarray
     pairs: np.ndarray
 
-    def share_log(self, ids: np.ndarray, symbols: np.ndarray) -> float:
-        """The log probability of a text's ``ids`` when their ``symbols`` are known (both with the ends)."""
+    def share_logs(self, ids: np.ndarray, symbols: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """The log probability of each text's ``ids`` when their ``symbols`` are known (both with the ends)."""
         grouped = np.flatnonzero((symbols[1:] >= _OWN_SYMBOLS) & (symbols[1:] < _END))
         own, before, after = ids[grouped + 1], symbols[grouped], symbols[grouped + 1]
         counts = self.after[before, own] + _SMOOTHING * self.shares[own]
-        return float(np.log(counts / (self.pairs[before, after] + _SMOOTHING)).sum())
+        text = np.searchsorted(edges, grouped + 1, side="right") - 1
+        return np.bincount(text, np.log(counts / (self.pairs[before, after] + _SMOOTHING)), len(edges) - 1)
 
 
 def _score(vocabulary: Broadcast, model: Broadcast) -> Callable[[list], tuple]:
     own, known_words = model.value, vocabulary.value
 
     def step(texts: list) -> tuple:
-        n_tokens, known, logs, scores = [], [], [], np.zeros(len(texts))
-        waiting: list[tuple[int, np.ndarray, np.ndarray]] = []
-
-        def add() -> None:
-            if waiting:
-                windows, counted = (np.concatenate([entry[i] for entry in waiting]) for i in (1, 2))
-                which = np.repeat([entry[0] for entry in waiting], [len(entry[1]) for entry in waiting])
-                np.add.at(scores, which, np.where(counted, own.attention.log_probabilities(windows), 0).sum(axis=1, dtype=np.float64))
-                waiting.clear()
-
-        size = 0
-        for i, text in enumerate(texts):
-            words = split_words(text)
-            numbers, ids = known_words.read(words)
-            n_tokens.append(len(words) + 1)
-            known.append(int(own.known[numbers].sum()))
-            logs.append(float(own.word_logs[numbers].sum()))
+        made = []
+        for part in few_at_once(pa.array(texts, pa.string())):
+            words = Words.of(part)
+            numbers, ids, edges = known_words.read(words)
+            known, logs = (np.bincount(words.text, values[numbers], len(part)) for values in (own.known, own.word_logs))
             symbols = own.symbol_of[ids]
-            scores[i] += own.share_log(ids, symbols)
-            waiting.append((i, *cut_windows(symbols)))
-            size += len(ids)
-            if size > _TOKENS_AT_ONCE // 10:
-                add()
-                size = 0
-        add()
-        return n_tokens, known, logs, scores / np.log(10)
+            windows, counted, text = cut_texts(symbols, edges)
+            read = np.bincount(text, own.attention.log_probabilities(windows, counted).sum(axis=1, dtype=np.float64), len(part))
+            made.append((np.diff(words.edges) + 1, known.astype(np.int64), logs, (read + own.share_logs(ids, symbols, edges)) / np.log(10)))
+        return tuple(map(np.concatenate, zip(*made, strict=True))) if made else ([], [], [], [])
 
     return step
 
