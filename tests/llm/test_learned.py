@@ -191,6 +191,9 @@ def test_rare_words_are_weighed_alike_in_any_number_of_partitions():
         batches = [pa.RecordBatch.from_pylist([dict(zip(("word", "row", "n", "learned"), row, strict=True)) for row in rows if row[0] % parts == i]) for i in range(parts)]
         return [row for batch in batches for made in scoring._weigh_rare_words(iter([batch])) for row in made.to_pylist()]
 
+    once = [(7, 0, 1, True), (8, 1, 2, False), (9, 0, 1, True), (9, 1, 1, False)]  # only the last word stands in two documents
+    made = next(scoring._weigh_rare_words(iter([pa.RecordBatch.from_pylist([dict(zip(("word", "row", "n", "learned"), row, strict=True)) for row in once])]))).to_pylist()
+    assert [(row["known"], row["logs"]) == (row["alone_known"], row["alone_logs"]) for row in made] == [True, True, True, False]
     for parts in (1, 3):
         found = weighed(parts)
         assert len(found) == len(rows)

@@ -300,6 +300,7 @@ def _rare_words(vocabulary: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], I
 def _weigh_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What each word of a document adds to its sums, given the word's count in the learned texts, and 1 for each learned word once.
 
+    Also what it would add if it stood nowhere else: counted once in a learned document, never in another.
     Equal words are in one partition.  There is a row for each word of a document, however many partitions there are.
     """
     parts = [batch for batch in batches if batch.num_rows]
@@ -315,7 +316,8 @@ def _weigh_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     words = np.zeros(len(word), np.int64)
     words[order[first]] = sums > 0
     added = (n * (count > 0)).astype(np.int64), n * np.log10(count + 0.5), (n == 0).astype(np.int64), words
-    yield pa.RecordBatch.from_arrays([pa.array(values) for values in (row, *added)], names=["row", "known", "logs", "copies", "words"])
+    alone = n.astype(np.int64) * learned, n * np.log10(learned + 0.5)
+    yield pa.RecordBatch.from_arrays([pa.array(values) for values in (row, *added, *alone)], names=["row", "known", "logs", "copies", "words", "alone_known", "alone_logs"])
 
 
 @dataclass
@@ -345,12 +347,14 @@ class CorpusModel:
 def _score(vocabulary: Broadcast, model: Broadcast) -> Callable[[list], tuple]:
     own, known_words = model.value, vocabulary.value
 
-    def step(texts: list) -> tuple:
-        made = []
+    def step(texts: list, learned: list) -> tuple:
+        made, start = [], 0
         for part in few_at_once(pa.array(texts, pa.string())):
             words = Words.of(part)
             numbers, ids, edges = known_words.read(words)
             known, logs = (np.bincount(words.text, values[numbers], len(part)) for values in (own.known, own.word_logs))
+            rare, taught = np.bincount(words.text, numbers == 0, len(part)), np.array(learned[start : start + len(part)], float)
+            known, logs, start = known + rare * taught, logs + rare * np.log10(taught + 0.5), start + len(part)
             symbols = own.symbol_of[ids]
             windows, counted, text = cut_texts(symbols, edges)
             read = np.bincount(text, own.attention.log_probabilities(windows, counted).sum(axis=1, dtype=np.float64), len(part))
@@ -409,12 +413,15 @@ def score_texts(docs: DataFrame, learned: Column, rank_file: str, text_col: str
     word_logs[0], known = 0, words > 0
     known[0] = False
     rare = source.select("row", "learned", "text").mapInArrow(_rare_words(shared), "word bigint, row bigint, n int, learned boolean")
-    weighed = rare.repartition("word").mapInArrow(_weigh_rare_words, "row bigint, known bigint, logs double, copies bigint, words bigint")
-    rare_sums = settle(weighed.groupBy(F.col("row").alias("_row")).agg(*(F.sum(name).alias(f"_rare_{name}") for name in ("known", "logs", "copies", "words"))))
+    weighed = rare.repartition("word").mapInArrow(_weigh_rare_words, "row bigint, known bigint, logs double, copies bigint, words bigint, alone_known bigint, alone_logs double")
+    more = weighed.withColumns({"known": F.col("known") - F.col("alone_known"), "logs": F.col("logs") - F.col("alone_logs")})
+    # Scoring takes each rare word to stand nowhere else, so only the others are returned to their documents.
+    more = more.withColumn("_row", F.when((F.col("known") != 0) | (F.col("logs") != 0) | (F.col("copies") != 0), F.col("row")))
+    rare_sums = settle(more.groupBy("_row").agg(*(F.sum(name).alias(f"_rare_{name}") for name in ("known", "logs", "copies", "words"))))
     distinct = int(known.sum()) + (ends > 0) + (rare_sums.agg(F.sum("_rare_words")).first()[0] or 0)
 
     model = spark.sparkContext.broadcast(CorpusModel(known, word_logs, attention, symbol_of, shares, after, pairs))
-    scored = append_columns(whole.drop("_learned"), ["_text"], "n_tokens bigint, _known bigint, _logs double, score double", lambda: _score(shared, model))
+    scored = append_columns(whole, ["_text", "_learned"], "n_tokens bigint, _known bigint, _logs double, score double", lambda: _score(shared, model))
     end_log = float(np.log10(ends + 0.5))
     all_log = float(np.log10(train_tokens + 0.5 * (distinct + 1)))
     return scored.join(rare_sums, "_row").select(
